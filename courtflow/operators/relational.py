@@ -78,3 +78,18 @@ def distinct_keys(df: DataFrame, column: str, filter_column: str | None = None,
     if filter_column is not None:
         df = filter_in(df, filter_column, values)
     return df.select(column).where(F.col(column).isNotNull()).distinct()
+
+
+def one_row_per_key(batch: DataFrame, key: str) -> DataFrame:
+    """Merge rows that share a key, keeping the smallest of the differing rows.
+
+    The choice is deterministic, so loading the same feed again keeps the
+    same row.  ``min`` is a partial aggregate: a key repeated many times is
+    reduced inside each task before the shuffle.
+    """
+    others = [c for c in batch.columns if c != key]
+    return (
+        batch.groupBy(key)
+        .agg(F.min(F.struct(*others)).alias("_r"))
+        .select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
+    )

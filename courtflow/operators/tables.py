@@ -248,15 +248,19 @@ def build_games(
     series_cutoff: int = 2001,
     time_cutoff: int = 2003,
     latest_only: bool = True,
+    final_only: bool = False,
 ) -> DataFrame:
-    """The games table: one row per competitive game, latest landing first.
+    """The games table: one row per competitive game, from its latest landing.
 
     With ``latest_only=False`` every landing is kept (with ``landed_at``), so a
-    loader can replay the landings in order.
+    loader can replay the landings in order.  With ``final_only`` only games
+    whose latest landing is final (status 3) are kept.
     """
     comp = schedule.where(is_competitive(F.col("game_id"), F.col("game_status")))
     if latest_only:
         comp = latest_landing(comp)
+    if final_only:
+        comp = comp.where(F.col("game_status") == 3)
     rows = game_rows(comp, time_cutoff)
     with_series = attach_series(rows, series_games, series_cutoff)
     cols = [F.col(c) for c in GAMES_COLUMNS]

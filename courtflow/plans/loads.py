@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtflow.operators import plays as plays_ops
 from courtflow.operators import repairs, tables
-from courtflow.operators.relational import pending_games
+from courtflow.operators.relational import one_row_per_key, pending_games
 from courtflow.schemas import LOAD_ORDER, WRITE_TIME
 from courtflow.sources.feeds import Feeds
 from courtflow.sources.warehouse import Warehouse
@@ -55,6 +55,23 @@ def load_games(feeds: Feeds, wh: Warehouse, mode: str = "append") -> DataFrame:
     return wh.read("games")
 
 
+def refresh_games(feeds: Feeds, wh: Warehouse) -> DataFrame:
+    """Replay the schedule's landings so each stored game shows its latest state.
+
+    Rows landed before a game's latest landing are loaded in append mode,
+    then the latest landing is upserted, so a game stored while in progress
+    is replaced by its final state.
+    """
+    comp = feeds.schedule.where(tables.is_competitive(F.col("game_id"), F.col("game_status")))
+    latest_at = comp.groupBy("game_id").agg(F.max("landed_at").alias("_latest"))
+    marked = comp.join(latest_at, "game_id")
+    earlier = marked.where(F.col("landed_at") < F.col("_latest")).drop("_latest")
+    latest = marked.where(F.col("landed_at") == F.col("_latest")).drop("_latest")
+    wh.load(tables.build_games(earlier, feeds.series_games), "games", "append")
+    wh.load(tables.build_games(latest, feeds.series_games), "games", "upsert")
+    return wh.read("games")
+
+
 def repair_stored_games(wh: Warehouse) -> None:
     for t in ("teams", "standings"):
         wh.create(t)
@@ -91,21 +108,6 @@ def load_draft(feeds: Feeds, wh: Warehouse, mode: str = "append") -> DataFrame:
     return wh.read("draft")
 
 
-def one_row_per_key(batch: DataFrame, key: str) -> DataFrame:
-    """Merge rows that share a key, keeping the smallest of the differing rows.
-
-    The choice is deterministic, so loading the same feed again keeps the
-    same row.  ``min`` is a partial aggregate: a key repeated many times is
-    reduced inside each task before the shuffle.
-    """
-    others = [c for c in batch.columns if c != key]
-    return (
-        batch.groupBy(key)
-        .agg(F.min(F.struct(*others)).alias("_r"))
-        .select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
-    )
-
-
 def load_transactions(feeds: Feeds, wh: Warehouse, mode: str = "append") -> DataFrame:
     """Load movements; repeated movements hash to one id and are stored once."""
     wh.load(one_row_per_key(tables.build_transactions(feeds.movements), "transaction_id"), "transactions", mode)
