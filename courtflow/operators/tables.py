@@ -11,7 +11,7 @@ falls back to a sort-merge join otherwise).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtflow.functions.lookups import game_type_map, state_zone_map
@@ -169,13 +169,12 @@ def localize_game_times(schedule: DataFrame, cutoff: int = 2003) -> DataFrame:
 def latest_landing(schedule: DataFrame) -> DataFrame:
     """Each game's most recently landed schedule row.
 
-    ``max_by`` is a partial aggregate, so each task keeps one row per game
-    before the exchange and the shuffle carries at most one row per game and
-    task.
+    A top-1 window per game: Spark plans it as a window group limit, which
+    keeps one row per game inside each task before the exchange, and columns
+    a caller does not use are pruned from the scan.
     """
-    cols = [c for c in schedule.columns if c != "game_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("landed_at"))
-    return schedule.groupBy("game_id").agg(latest.alias("r")).select("game_id", "r.*")
+    w = Window.partitionBy("game_id").orderBy(F.col("landed_at").desc())
+    return schedule.withColumn("_landing", F.row_number().over(w)).where(F.col("_landing") == 1).drop("_landing")
 
 
 def series_lookup(series_games: DataFrame) -> DataFrame:
