@@ -27,6 +27,46 @@ def _finding(df: DataFrame, table: str, key: str, rule: str, column: str) -> Dat
     )
 
 
+def _row_findings(batch: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """NOT NULL, width and foreign-key findings in one pass over ``batch``.
+
+    Each foreign key becomes a left join against the parent's distinct keys
+    with a found flag; parents are dimension tables, so Spark broadcasts
+    them when they are under the size threshold and the batch is not
+    shuffled for them.  Every rule is then a CASE expression, and the
+    findings of a row are exploded from one array.
+    """
+    spec = TABLES[table]
+    key = spec.key
+    flagged = batch
+    checks: list[tuple[F.Column, str, str]] = []
+    for i, fk in enumerate(spec.foreign_keys):
+        if fk.parent not in parents or fk.column not in batch.columns:
+            continue
+        found = f"_fk{i}"
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_pk{i}")).distinct()
+        keys = keys.withColumn(found, F.lit(True))
+        flagged = flagged.join(keys, F.col(fk.column) == F.col(f"_pk{i}"), "left")
+        checks.append((F.col(fk.column).isNotNull() & F.col(found).isNull(), "foreign_key", fk.column))
+    for col in spec.columns:
+        if col.name not in batch.columns:
+            continue
+        if col.not_null:
+            checks.append((F.col(col.name).isNull(), "not_null", col.name))
+        if col.width is not None:
+            checks.append((F.coalesce(F.length(col.name) > col.width, F.lit(False)), "width", col.name))
+    if not checks:
+        return flagged.sparkSession.createDataFrame([], ", ".join(f"{c} string" for c in RESULT_COLUMNS))
+    found_rules = F.array(
+        *[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))) for cond, rule, column in checks]
+    )
+    hits = flagged.select(
+        F.col(key).cast("string").alias("key_value"),
+        F.explode(F.filter(found_rules, lambda x: x.isNotNull())).alias("f"),
+    )
+    return hits.select(F.lit(table).alias("table_name"), "key_value", "f.rule", "f.column_name")
+
+
 def check_constraints(batches: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of ``batches`` that break a declared rule.
 
@@ -34,26 +74,14 @@ def check_constraints(batches: Mapping[str, DataFrame], parents: Mapping[str, Da
     names to the tables that foreign keys point at.  Rules: ``duplicate_key``
     (a key occurs more than once), ``not_null``, ``foreign_key`` (a non-null
     reference with no parent row) and ``width`` (text longer than declared).
+    Each batch is read twice: once for the key count, once for all row rules.
     """
     findings: list[DataFrame] = []
     for table, batch in batches.items():
-        spec = TABLES[table]
-        key = spec.key
+        key = TABLES[table].key
         dups = batch.groupBy(key).count().where(F.col("count") > 1)
         findings.append(_finding(dups, table, key, "duplicate_key", key))
-        for col in spec.columns:
-            if col.not_null:
-                findings.append(_finding(batch.where(F.col(col.name).isNull()), table, key, "not_null", col.name))
-            if col.width is not None and col.name in batch.columns:
-                too_long = batch.where(F.length(col.name) > col.width)
-                findings.append(_finding(too_long, table, key, "width", col.name))
-        for fk in spec.foreign_keys:
-            if fk.parent not in parents:
-                continue
-            parent_keys = parents[fk.parent].select(F.col(fk.parent_column).alias("_parent_key")).distinct()
-            child = batch.where(F.col(fk.column).isNotNull())
-            orphans = child.join(parent_keys, F.col(fk.column) == F.col("_parent_key"), "left_anti")
-            findings.append(_finding(orphans, table, key, "foreign_key", fk.column))
+        findings.append(_row_findings(batch, table, parents))
     out = findings[0]
     for f in findings[1:]:
         out = out.unionByName(f)
