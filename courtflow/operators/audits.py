@@ -310,3 +310,39 @@ def repeated_play_rows(raw_plays: DataFrame) -> DataFrame:
         .select("game_id", "row_pos", F.lit("replayed").alias("kind"), F.lit(2).cast("bigint").alias("copies"))
     )
     return again.unionByName(replayed)
+
+
+def final_score_mismatches(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """Games whose last carried play-by-play score differs from the official score.
+
+    The carried score reads ``away - home``.  Unlike ``score_mismatches`` this
+    also catches a team with no makes and scores that were typed into the
+    feed rather than summed.  Only games present in both tables are checked.
+    """
+    last = plays.groupBy("game_id").agg(F.max_by("score", "play_id").alias("final_score"))
+    parts = F.split(F.col("final_score"), " - ")
+    parsed = last.select(
+        "game_id",
+        F.get(parts, 1).try_cast("int").alias("plays_home"),
+        F.get(parts, 0).try_cast("int").alias("plays_away"),
+    )
+    g = games.select("game_id", "home_score", "away_score")
+    differs = ~F.col("home_score").eqNullSafe(F.col("plays_home")) | ~F.col("away_score").eqNullSafe(F.col("plays_away"))
+    return parsed.join(g, "game_id", "inner").where(differs).select(
+        "game_id", "home_score", "away_score", "plays_home", "plays_away"
+    )
+
+
+def event_counts(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """Events and games per season and event name: a coverage check of the classifier.
+
+    A rising share of empty names in a season points at feed wording the text
+    rules do not know yet.
+    """
+    g = games.select("game_id", "season")
+    return (
+        plays.join(g, "game_id", "inner")
+        .groupBy("season", "event_name")
+        .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("game_id").alias("games"))
+        .orderBy("season", "event_name")
+    )

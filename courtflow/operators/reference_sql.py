@@ -171,6 +171,21 @@ QUERIES_OVER_EVENTS_AND_GAMES = {
                CAST(sum(coalesce(pts, 0)) AS BIGINT) AS pts
         FROM box b JOIN games g ON g.game_id = b.game_id
         GROUP BY g.season, g.game_type, b.player_id""",
+    "final_score_mismatches": """
+        WITH last AS (
+            SELECT game_id, arg_max(score, play_id) AS final_score FROM events GROUP BY game_id
+        ), parsed AS (
+            SELECT game_id, TRY_CAST(split_part(final_score, ' - ', 2) AS INTEGER) AS plays_home,
+                   TRY_CAST(split_part(final_score, ' - ', 1) AS INTEGER) AS plays_away
+            FROM last
+        )
+        SELECT p.game_id, g.home_score, g.away_score, p.plays_home, p.plays_away
+        FROM parsed p JOIN games g ON g.game_id = p.game_id
+        WHERE g.home_score IS DISTINCT FROM p.plays_home OR g.away_score IS DISTINCT FROM p.plays_away""",
+    "event_counts": """
+        SELECT g.season, e.event_name, count(*) AS events, count(DISTINCT e.game_id) AS games
+        FROM events e JOIN games g ON g.game_id = e.game_id
+        GROUP BY g.season, e.event_name ORDER BY g.season, e.event_name""",
     "join_plays_games": """
         SELECT e.play_id, e.game_id, e.event_name, e.event_value, e.team_id,
                g.season, g.game_type, g.home_team_id, g.away_team_id

@@ -143,6 +143,14 @@ def run_score_mismatches(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.score_mismatches(built_plays(spark, feed_dir), built_games(spark, feed_dir))
 
 
+def run_final_score_mismatches(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audits.final_score_mismatches(built_plays(spark, feed_dir), built_games(spark, feed_dir))
+
+
+def run_event_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audits.event_counts(built_plays(spark, feed_dir), built_games(spark, feed_dir))
+
+
 def run_unclassified_events(spark: SparkSession, feed_dir: str, season: int = 2005) -> DataFrame:
     return audits.unclassified_events(built_plays(spark, feed_dir), built_games(spark, feed_dir), season)
 

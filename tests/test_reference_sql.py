@@ -32,6 +32,8 @@ JOBS = {
     "play_coverage": jobs.run_play_coverage,
     "season_player_totals": jobs.run_season_player_totals,
     "join_plays_games": jobs.run_join_plays_games,
+    "final_score_mismatches": jobs.run_final_score_mismatches,
+    "event_counts": jobs.run_event_counts,
     "lineup_play_gaps": jobs.run_lineup_play_gaps,
     "build_games": jobs.run_build_games,
     "game_counts": jobs.run_game_counts,
