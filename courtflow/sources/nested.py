@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def flatten_records(payloads: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of the record array at ``path`` (``record_pos`` from 0)."""
+def flatten_records(
+    payloads: DataFrame, path: str, keep: list[str] | None = None, offset: str | None = None
+) -> DataFrame:
+    """One row per element of the record array at ``path`` (``record_pos`` from 0).
+
+    A long response may arrive as pages; ``offset`` names the payload column
+    that holds a page's first position, so ``record_pos`` counts from the
+    start of the whole response rather than of the page.
+    """
     keep = list(keep or [])
-    return payloads.select(*keep, F.posexplode(F.col(path)).alias("record_pos", "_r")).select(
-        *keep, F.col("record_pos").cast("int"), "_r.*"
+    exploded = payloads.select(
+        *keep,
+        (F.col(offset) if offset else F.lit(0)).alias("_offset"),
+        F.posexplode(F.col(path)).alias("_pos", "_r"),
     )
+    return exploded.select(*keep, (F.col("_offset") + F.col("_pos")).cast("int").alias("record_pos"), "_r.*")
 
 
 def flatten_schedule_payloads(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -40,8 +50,11 @@ def flatten_movements(responses: DataFrame) -> DataFrame:
     """Player-movement responses to typed rows (one per record, ids as integers).
 
     ``responses`` has a ``year`` and a ``records`` array of movement structs.
+    When a year's response is sent in pages, each page also has a
+    ``first_pos`` column (its first record's position within the year).
     """
-    flat = flatten_records(responses, "records", keep=["year"])
+    offset = "first_pos" if "first_pos" in responses.columns else None
+    flat = flatten_records(responses, "records", keep=["year"], offset=offset)
     return coerce_float_ids(flat, ["team_id", "player_id"]).select(
         F.col("year").cast("int"),
         "record_pos",

@@ -48,6 +48,18 @@ def test_flatten_records_keeps_position_and_repeats(spark):
     assert flatten_records(df, "records", ["year"]).count() == 2
 
 
+def test_paged_records_count_from_the_response_start(spark):
+    rec = "struct<transaction_type:string,transaction_date:string,transaction_description:string," \
+          "groupsort:string,team_id:double,player_id:double>"
+    one = ("Signing", "2018-07-01T00:00:00", "d", "g", None, 5.0)
+    df = spark.createDataFrame(
+        [(2018, 0, 0, [one, one]), (2018, 1, 2, [one]), (2019, 0, 0, [one])],
+        f"year int, page long, first_pos long, records array<{rec}>",
+    )
+    got = sorted((r.year, r.record_pos, r.team_id, r.player_id) for r in flatten_movements(df).collect())
+    assert got == [(2018, 0, None, 5), (2018, 1, None, 5), (2018, 2, None, 5), (2019, 0, None, 5)]
+
+
 def test_jdbc_round_trip(spark, sf001):
     back = jobs.jdbc_roundtrip(spark, sf001)
     games = jobs.built_games(spark, sf001).select(*back.columns)
