@@ -8,7 +8,7 @@ overloading a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtflow.operators.relational import distinct_keys, filter_in
@@ -337,12 +337,53 @@ def event_counts(plays: DataFrame, games: DataFrame) -> DataFrame:
     """Events and games per season and event name: a coverage check of the classifier.
 
     A rising share of empty names in a season points at feed wording the text
-    rules do not know yet.
+    rules do not know yet.  Plays are first reduced to one row per game and
+    event name, so the join with games sees a few dozen rows per game.
     """
+    per_game = plays.groupBy("game_id", "event_name").agg(F.count(F.lit(1)).alias("n"))
     g = games.select("game_id", "season")
     return (
-        plays.join(g, "game_id", "inner")
+        per_game.join(g, "game_id", "inner")
         .groupBy("season", "event_name")
-        .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("game_id").alias("games"))
+        .agg(F.sum("n").cast("bigint").alias("events"), F.count_distinct("game_id").alias("games"))
         .orderBy("season", "event_name")
     )
+
+
+def player_lineup_minutes(plays: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Lineup rows with zero or NULL seconds for players who have plays in that game.
+
+    The counterpart of ``lineup_play_gaps``: there the lineup row is missing,
+    here it exists but says the player did not play.  Plays are counted per
+    game and player before the join, and a lineup key logged twice (the same
+    player under both teams) is reported once per lineup row.
+    """
+    counts = (
+        plays.where(F.col("player_id").isNotNull())
+        .groupBy("game_id", "player_id")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    idle = lineups.where(F.col("seconds").isNull() | (F.col("seconds") == 0)).select(
+        "lineup_id", "game_id", "player_id", "team_id", "seconds"
+    )
+    return idle.join(counts, ["game_id", "player_id"], "inner").select(
+        "lineup_id", "game_id", "player_id", "team_id", "seconds", "plays"
+    )
+
+
+def series_game_order(games: DataFrame) -> DataFrame:
+    """Playoff games whose number within the series disagrees with their date order.
+
+    Games are ordered within a series by start time (unknown times last),
+    then by game id; ``date_order`` counts from 1.  A game with no number is
+    reported too.  Games without a series are left out before the window, so
+    every window partition is one series of a few games.
+    """
+    in_series = games.where(F.col("series_id").isNotNull()).select(
+        "series_id", "game_id", "game_time", "series_game"
+    )
+    order = Window.partitionBy("series_id").orderBy(F.col("game_time").asc_nulls_last(), "game_id")
+    ranked = in_series.withColumn("date_order", F.row_number().over(order).cast("smallint"))
+    return ranked.where(~F.col("series_game").eqNullSafe(F.col("date_order"))).select(
+        "series_id", "game_id", "game_time", "series_game", "date_order"
+    )

@@ -186,6 +186,15 @@ QUERIES_OVER_EVENTS_AND_GAMES = {
         SELECT g.season, e.event_name, count(*) AS events, count(DISTINCT e.game_id) AS games
         FROM events e JOIN games g ON g.game_id = e.game_id
         GROUP BY g.season, e.event_name ORDER BY g.season, e.event_name""",
+    "player_lineup_minutes": f"""
+        WITH lineups AS ({LINEUPS_SQL}),
+        counts AS (
+            SELECT game_id, player_id, count(*) AS plays FROM events
+            WHERE player_id IS NOT NULL GROUP BY game_id, player_id
+        )
+        SELECT l.lineup_id, l.game_id, l.player_id, l.team_id, l.seconds, c.plays
+        FROM lineups l JOIN counts c ON c.game_id = l.game_id AND c.player_id = l.player_id
+        WHERE l.seconds IS NULL OR l.seconds = 0""",
     "join_plays_games": """
         SELECT e.play_id, e.game_id, e.event_name, e.event_value, e.team_id,
                g.season, g.game_type, g.home_team_id, g.away_team_id
@@ -201,6 +210,12 @@ QUERIES_OVER_EVENTS_AND_GAMES = {
 
 QUERIES_OVER_GAMES = {
     "build_games": "SELECT * FROM games",
+    "series_game_order": """
+        SELECT series_id, game_id, game_time, series_game,
+               CAST(row_number() OVER (PARTITION BY series_id ORDER BY game_time ASC NULLS LAST, game_id)
+                    AS SMALLINT) AS date_order
+        FROM games WHERE series_id IS NOT NULL
+        QUALIFY series_game IS DISTINCT FROM date_order""",
     "game_counts": """
         SELECT season, game_type, count(DISTINCT game_id) AS games FROM games
         GROUP BY season, game_type ORDER BY season, game_type""",

@@ -151,6 +151,15 @@ def run_event_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.event_counts(built_plays(spark, feed_dir), built_games(spark, feed_dir))
 
 
+def run_player_lineup_minutes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    lineups = tables.build_lineups(Feeds(spark, feed_dir).game_logs)
+    return audits.player_lineup_minutes(built_plays(spark, feed_dir), lineups)
+
+
+def run_series_game_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audits.series_game_order(built_games(spark, feed_dir))
+
+
 def run_unclassified_events(spark: SparkSession, feed_dir: str, season: int = 2005) -> DataFrame:
     return audits.unclassified_events(built_plays(spark, feed_dir), built_games(spark, feed_dir), season)
 

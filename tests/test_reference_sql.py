@@ -34,6 +34,8 @@ JOBS = {
     "join_plays_games": jobs.run_join_plays_games,
     "final_score_mismatches": jobs.run_final_score_mismatches,
     "event_counts": jobs.run_event_counts,
+    "player_lineup_minutes": jobs.run_player_lineup_minutes,
+    "series_game_order": jobs.run_series_game_order,
     "lineup_play_gaps": jobs.run_lineup_play_gaps,
     "build_games": jobs.run_build_games,
     "game_counts": jobs.run_game_counts,
