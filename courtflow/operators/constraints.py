@@ -18,26 +18,16 @@ from courtflow.schemas import TABLES
 RESULT_COLUMNS = ("table_name", "key_value", "rule", "column_name")
 
 
-def _finding(df: DataFrame, table: str, key: str, rule: str, column: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"),
-        F.col(key).cast("string").alias("key_value"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-    )
-
-
-def _row_findings(batch: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """NOT NULL, width and foreign-key findings in one pass over ``batch``.
+def _rules(batch: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, list]:
+    """``batch`` with a found flag per foreign key, and the row rules to test.
 
     Each foreign key becomes a left join against the parent's distinct keys
     with a found flag; parents are dimension tables, so Spark broadcasts
     them when they are under the size threshold and the batch is not
-    shuffled for them.  Every rule is then a CASE expression, and the
-    findings of a row are exploded from one array.
+    shuffled for them.  Rules are ``(condition, rule, column)``, each pair
+    of rule and column listed once.
     """
     spec = TABLES[table]
-    key = spec.key
     flagged = batch
     checks: list[tuple[F.Column, str, str]] = []
     for i, fk in enumerate(spec.foreign_keys):
@@ -55,34 +45,62 @@ def _row_findings(batch: DataFrame, table: str, parents: Mapping[str, DataFrame]
             checks.append((F.col(col.name).isNull(), "not_null", col.name))
         if col.width is not None:
             checks.append((F.coalesce(F.length(col.name) > col.width, F.lit(False)), "width", col.name))
-    if not checks:
-        return flagged.sparkSession.createDataFrame([], ", ".join(f"{c} string" for c in RESULT_COLUMNS))
-    found_rules = F.array(
-        *[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))) for cond, rule, column in checks]
+    seen: set[tuple[str, str]] = set()
+    unique = []
+    for cond, rule, column in checks:
+        if (rule, column) not in seen:
+            seen.add((rule, column))
+            unique.append((cond, rule, column))
+    return flagged, unique
+
+
+def table_findings(batch: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Every rule break of one batch, in one pass over it.
+
+    Each row gets a bit mask of the row rules it breaks; one aggregation per
+    key then yields the number of copies of the key (``duplicate_key`` when
+    above one) and the OR of the masks.  The aggregate is two numbers per
+    key, so map-side combining bounds it even when one key is repeated in a
+    large share of the rows, and an expensive batch (parsed plays) is
+    computed once rather than once per kind of rule.
+    """
+    key = TABLES[table].key
+    flagged, checks = _rules(batch, table, parents)
+    if len(checks) > 62:
+        raise ValueError(f"{table}: too many rules for one bit mask")
+    mask = F.lit(0).cast("long")
+    for bit, (cond, _, _) in enumerate(checks):
+        mask = mask + F.when(cond, F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
+    per_key = (
+        flagged.select(F.col(key).cast("string").alias("key_value"), mask.alias("_mask"))
+        .groupBy("key_value")
+        .agg(F.count(F.lit(1)).alias("_copies"), F.bit_or("_mask").alias("_mask"))
     )
-    hits = flagged.select(
-        F.col(key).cast("string").alias("key_value"),
-        F.explode(F.filter(found_rules, lambda x: x.isNotNull())).alias("f"),
+
+    def finding(rule: str, column: str) -> F.Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+
+    candidates = [F.when(F.col("_copies") > 1, finding("duplicate_key", key))]
+    candidates += [
+        F.when(F.col("_mask").bitwiseAND(F.lit(1 << bit)) != 0, finding(rule, column))
+        for bit, (_, rule, column) in enumerate(checks)
+    ]
+    hits = per_key.where((F.col("_copies") > 1) | (F.col("_mask") != 0)).select(
+        "key_value", F.explode(F.filter(F.array(*candidates), lambda x: x.isNotNull())).alias("f")
     )
     return hits.select(F.lit(table).alias("table_name"), "key_value", "f.rule", "f.column_name")
 
 
 def check_constraints(batches: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows of ``batches`` that break a declared rule.
+    """Rows of ``batches`` that break a declared rule, one row per (table, key, rule, column).
 
     ``batches`` maps table names to built batches; ``parents`` maps table
     names to the tables that foreign keys point at.  Rules: ``duplicate_key``
     (a key occurs more than once), ``not_null``, ``foreign_key`` (a non-null
     reference with no parent row) and ``width`` (text longer than declared).
-    Each batch is read twice: once for the key count, once for all row rules.
     """
-    findings: list[DataFrame] = []
-    for table, batch in batches.items():
-        key = TABLES[table].key
-        dups = batch.groupBy(key).count().where(F.col("count") > 1)
-        findings.append(_finding(dups, table, key, "duplicate_key", key))
-        findings.append(_row_findings(batch, table, parents))
+    findings = [table_findings(batch, table, parents) for table, batch in batches.items()]
     out = findings[0]
     for f in findings[1:]:
         out = out.unionByName(f)
-    return out.distinct()
+    return out

@@ -59,14 +59,22 @@ PLAYS_COLUMNS = (
 )
 
 
-def distinct_raw_plays(raw: DataFrame) -> DataFrame:
+def distinct_raw_plays(raw: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Raw play rows with exact repeats counted once, clustered by game.
 
     A game landed twice, or a partial landing followed by the full one, gives
     rows that repeat exactly.  Hash-partitioning by ``game_id`` first lets the
     de-duplication and every later per-game window reuse one exchange.
+    ``games`` (a ``game_id`` column, too long to broadcast) keeps only those
+    games: a shuffled hash semi join does the ``game_id`` exchange itself, so
+    the raw rows still move once and the hash table per task holds only that
+    task's share of the ids.
     """
-    return raw.repartition("game_id").dropDuplicates()
+    if games is None:
+        clustered = raw.repartition("game_id")
+    else:
+        clustered = raw.join(games.select("game_id").hint("shuffle_hash"), "game_id", "left_semi")
+    return clustered.dropDuplicates()
 
 
 _EVENT_ARRAY = (
@@ -87,7 +95,7 @@ def _event(h, v, n, p1, p1t, p2, p2t) -> Column:
     )
 
 
-def split_events(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def split_events(raw: DataFrame, dedupe: bool = True, games: DataFrame | None = None) -> DataFrame:
     """Split each raw row into zero, one or two events.
 
     The first matching case applies:
@@ -107,8 +115,12 @@ def split_events(raw: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Returns one row per event with ``sub_pos`` (0 or 1) and ``text``, the
     first present of the event's home, visitor and neutral descriptions.
+    ``games`` optionally keeps only those games (see ``distinct_raw_plays``).
     """
-    src = distinct_raw_plays(raw) if dedupe else raw
+    if dedupe:
+        src = distinct_raw_plays(raw, games)
+    else:
+        src = raw if games is None else raw.join(games.select("game_id"), "game_id", "left_semi")
     h, v, n = F.col("homedescription"), F.col("visitordescription"), F.col("neutraldescription")
     p1, p1t = F.col("player1_id"), F.col("player1_team_id")
     p2, p2t = F.col("player2_id"), F.col("player2_team_id")
@@ -518,6 +530,9 @@ def plays_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def build_plays(raw_plays: DataFrame) -> DataFrame:
-    """The plays table: split, numbered, score-filled, attributed and classified."""
-    return plays_from_events(split_events(raw_plays))
+def build_plays(raw_plays: DataFrame, games: DataFrame | None = None) -> DataFrame:
+    """The plays table: split, numbered, score-filled, attributed and classified.
+
+    ``games`` (a ``game_id`` column) optionally keeps only those games.
+    """
+    return plays_from_events(split_events(raw_plays, games=games))

@@ -123,10 +123,25 @@ def load_lineups(
     return wh.read("lineups")
 
 
-def plays_for_games(raw_plays: DataFrame, game_ids: DataFrame) -> DataFrame:
-    """Parsed plays of the chosen games only; the filter runs before parsing."""
-    chosen = raw_plays.join(game_ids.select("game_id").distinct(), "game_id", "left_semi")
-    return plays_ops.build_plays(chosen)
+# Most game ids broadcast to every task when choosing the games to parse: a
+# million ids of about ten characters is a hashed relation of a few tens of MB.
+BROADCAST_GAME_IDS = 1_000_000
+
+
+def plays_for_games(raw_plays: DataFrame, game_ids: DataFrame, broadcast_limit: int = BROADCAST_GAME_IDS) -> DataFrame:
+    """Parsed plays of the chosen games only.
+
+    The chosen ids are staged with ``checkpoint()`` (so the count and the
+    join see the same games) and counted.  Up to ``broadcast_limit`` ids are
+    broadcast and drop other games' raw rows before the ``game_id`` shuffle,
+    so a daily load or a resumed load moves only the rows it parses.  A
+    longer list (a first load of many seasons) is joined after that shuffle,
+    co-partitioned by ``game_id``, so the raw rows still move only once.
+    """
+    ids = game_ids.select("game_id").distinct().checkpoint(eager=True)
+    if ids.count() <= broadcast_limit:
+        return plays_ops.build_plays(raw_plays.join(F.broadcast(ids), "game_id", "left_semi"))
+    return plays_ops.build_plays(raw_plays, games=ids)
 
 
 def load_plays(feeds: Feeds, wh: Warehouse, start: int = 2001, end: int = 2020) -> DataFrame:

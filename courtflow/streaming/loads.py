@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtflow.operators import plays as plays_ops
 from courtflow.operators import tables
 from courtflow.operators.relational import one_row_per_key
+from courtflow.plans.loads import plays_for_games
 from courtflow.sources.warehouse import Warehouse
 
 
@@ -43,8 +43,9 @@ def stream_plays(
     wh.create("plays")
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        known = batch.join(wh.read("games").select("game_id"), "game_id", "left_semi")
-        parsed = plays_ops.build_plays(known)
+        batch_games = batch.select("game_id").distinct()
+        known = batch_games.join(wh.read("games").select("game_id"), "game_id", "left_semi")
+        parsed = plays_for_games(batch, known)
         wh.upsert(parsed, "plays", replace_by="game_id", check_unique=False)
 
     source = (

@@ -107,3 +107,23 @@ def test_load_plays_resumes_without_duplicates(spark, sf001):
     cols = ["play_id", "event_name", "event_detail"]
     assert sorted(resumed.select(*cols).collect()) == sorted(once.select(*cols).collect())
     assert resumed.groupBy("play_id").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_chosen_games_parse_like_a_filter_of_all_plays(spark, sf01, limit):
+    from courtflow.operators.plays import build_plays
+
+    raw = Feeds(spark, sf01).plays
+    ids = raw.select("game_id").distinct().where(F.substring("game_id", -1, 1).isin("1", "4", "7"))
+    got = loads.plays_for_games(raw, ids, broadcast_limit=limit)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    expected = build_plays(raw).join(ids, "game_id", "left_semi").select(*got.columns)
+    assert sorted(got.collect()) == sorted(expected.collect())
+    feed_scans = plan.count("feed_plays.parquet")
+    assert feed_scans == 1
+    if limit == 0:
+        # One exchange of raw rows by game id (the join's), one of the ids.
+        assert "ShuffledHashJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+        assert "REPARTITION_BY_COL" not in plan
+    else:
+        assert "BroadcastExchange" in plan and plan.count("Exchange hashpartitioning") == 1
