@@ -97,10 +97,14 @@ class Warehouse:
         cols = [*spec.column_names, WRITE_TIME]
         writer_df = df.select(*cols)
         if spec.partitioned_by_game:
+            # Range partitioning gives each task a contiguous run of games of
+            # one season (a large season is split over many tasks), so a task
+            # writes about one file, and files do not overlap in game_id,
+            # which keeps min/max pruning on game_id sharp.
             writer_df = writer_df.withColumn(GAME_SEASON, game_season(F.col("game_id")))
             writer = (
-                writer_df.repartition(GAME_SEASON, "game_id")
-                .sortWithinPartitions("game_id")
+                writer_df.repartitionByRange(GAME_SEASON, "game_id")
+                .sortWithinPartitions(GAME_SEASON, "game_id")
                 .write.partitionBy(GAME_SEASON)
             )
         else:
