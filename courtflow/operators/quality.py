@@ -42,10 +42,14 @@ def bad_schedule_rows(schedule: DataFrame) -> DataFrame:
     return _report(schedule.where(utc_bad | home_missing), "feed_schedule", "game_id", "bad_time")
 
 
+def is_unknown_foul() -> F.Column:
+    """A built play named ``Foul`` whose type could not be read."""
+    return F.coalesce((F.col("event_name") == "Foul") & F.col("event_detail").isNull(), F.lit(False))
+
+
 def unknown_foul_plays(plays: DataFrame) -> DataFrame:
     """Built plays named ``Foul`` whose type could not be read."""
-    bad = plays.where((F.col("event_name") == "Foul") & F.col("event_detail").isNull())
-    return _report(bad, "feed_plays", "play_id", "unknown_foul")
+    return _report(plays.where(is_unknown_foul()), "feed_plays", "play_id", "unknown_foul")
 
 
 def quarantine_rows(players: DataFrame, schedule: DataFrame, plays: DataFrame) -> DataFrame:

@@ -357,11 +357,13 @@ def quarantine_and_load(spark: SparkSession, feed_dir: str, warehouse_root: str
 
     The report is written to the ``quarantine`` side folder of the warehouse;
     players and games are loaded without their quarantined rows, and plays
-    without quarantined plays.
+    without quarantined plays.  Plays are parsed once: the parse is staged
+    with ``checkpoint()`` in the shared checkpoint folder, the report reads
+    its unknown fouls from there, and the load drops them by the same rule.
     """
     wh = _warehouse(spark, warehouse_root)
     f = Feeds(spark, feed_dir)
-    parsed = built_plays(spark, feed_dir)
+    parsed = built_plays(spark, feed_dir).checkpoint(eager=True)
     report = quality.quarantine_rows(f.players, f.schedule, parsed)
     side = f"{wh.root}/quarantine"
     report.write.mode("overwrite").parquet(side)
@@ -374,7 +376,7 @@ def quarantine_and_load(spark: SparkSession, feed_dir: str, warehouse_root: str
     schedule = f.schedule.join(rejected("feed_schedule"), F.col("game_id") == F.col("row_key"), "left_anti")
     wh.load(tables.build_players(players), "players")
     wh.load(tables.build_games(schedule, f.series_games), "games")
-    good_plays = parsed.join(rejected("feed_plays"), F.col("play_id") == F.col("row_key"), "left_anti")
+    good_plays = parsed.where(~quality.is_unknown_foul())
     stored_games = wh.read("games").select("game_id")
     wh.load(good_plays.join(stored_games, "game_id", "left_semi"), "plays", check_unique=False)
     return stored_report
