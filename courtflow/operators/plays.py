@@ -238,6 +238,12 @@ def _game_order() -> Window:
     return Window.partitionBy("game_id").orderBy("row_pos", "row_tiebreak", "sub_pos")
 
 
+def play_id(game_id: Column, pos: Column) -> Column:
+    """The game id followed by the position as at least four digits (``%04d``)."""
+    text = pos.cast("string")
+    return F.concat(game_id, F.when(pos < 10000, F.lpad(text, 4, "0")).otherwise(text))
+
+
 def sequence_events(events: DataFrame) -> DataFrame:
     """Add the per-game ordered columns in one window pass.
 
@@ -245,8 +251,12 @@ def sequence_events(events: DataFrame) -> DataFrame:
       game id followed by that position as four digits;
     - ``carried_score``: the event's own score when present, else the last
       present score earlier in the game, else ``0 - 0``;
-    - ``prev_*``: the preceding event's text and players; the first event of
+    - ``prev``: the preceding event's text and players; the first event of
       a game takes the game's last event, as the original parser did.
+
+    All window functions share one partitioning and ordering and are
+    computed in one select, so Spark evaluates them in a single window
+    operator over one sorted, buffered game.
     """
     w = _game_order()
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -257,20 +267,19 @@ def sequence_events(events: DataFrame) -> DataFrame:
         F.col("player1_team_id").alias("p1_team_id"),
         F.col("player2_id").alias("p2_id"),
     )
-    pos = F.row_number().over(w) - 1
-    return (
-        events.withColumn("play_pos", pos)
-        .withColumn("play_id", F.format_string("%s%04d", F.col("game_id"), F.col("play_pos")))
-        .withColumn(
-            "carried_score",
-            F.coalesce(F.last(text_or_null(F.col("score")), ignorenulls=True).over(upto), F.lit("0 - 0")),
-        )
-        .withColumn(
-            "prev",
-            F.when(F.col("play_pos") == 0, F.last(prev_struct).over(whole)).otherwise(
-                F.lag(prev_struct).over(w)
-            ),
-        )
+    windowed = events.select(
+        "*",
+        (F.row_number().over(w) - 1).alias("play_pos"),
+        F.last(text_or_null(F.col("score")), ignorenulls=True).over(upto).alias("_last_score"),
+        F.lag(prev_struct).over(w).alias("_lag"),
+        F.last(prev_struct).over(whole).alias("_game_last"),
+    )
+    return windowed.select(
+        *events.columns,
+        "play_pos",
+        play_id(F.col("game_id"), F.col("play_pos")).alias("play_id"),
+        F.coalesce(F.col("_last_score"), F.lit("0 - 0")).alias("carried_score"),
+        F.when(F.col("play_pos") == 0, F.col("_game_last")).otherwise(F.col("_lag")).alias("prev"),
     )
 
 

@@ -100,3 +100,10 @@ def test_games_plan_reads_only_needed_columns(spark, sf01):
 
 def test_environment_names_the_data(data_root):
     assert os.path.isdir(os.path.join(data_root, "sf0.01"))
+
+
+def test_play_id_pads_like_printf(spark):
+    positions = [0, 7, 42, 999, 9999, 10000, 123456]
+    df = spark.createDataFrame([("0021900001", p) for p in positions], "game_id string, pos int")
+    got = [r[0] for r in df.select(plays.play_id(F.col("game_id"), F.col("pos"))).collect()]
+    assert got == ["0021900001%04d" % p for p in positions]
