@@ -59,7 +59,7 @@ PLAYS_COLUMNS = (
 )
 
 
-def distinct_raw_plays(raw: DataFrame, games: DataFrame | None = None) -> DataFrame:
+def distinct_raw_plays(raw: DataFrame, games: DataFrame | None = None, by_range: bool = False) -> DataFrame:
     """Raw play rows with exact repeats counted once, clustered by game.
 
     A game landed twice, or a partial landing followed by the full one, gives
@@ -68,10 +68,13 @@ def distinct_raw_plays(raw: DataFrame, games: DataFrame | None = None) -> DataFr
     ``games`` (a ``game_id`` column, too long to broadcast) keeps only those
     games: a shuffled hash semi join does the ``game_id`` exchange itself, so
     the raw rows still move once and the hash table per task holds only that
-    task's share of the ids.
+    task's share of the ids.  ``by_range`` clusters by ranges of ``game_id``
+    instead of hashes: each task then holds a contiguous run of games, which
+    a loader can write without another exchange.  The ranges are sampled
+    from the raw scan, before any parsing work.
     """
     if games is None:
-        clustered = raw.repartition("game_id")
+        clustered = raw.repartitionByRange("game_id") if by_range else raw.repartition("game_id")
     else:
         clustered = raw.join(games.select("game_id").hint("shuffle_hash"), "game_id", "left_semi")
     return clustered.dropDuplicates()
@@ -95,7 +98,9 @@ def _event(h, v, n, p1, p1t, p2, p2t) -> Column:
     )
 
 
-def split_events(raw: DataFrame, dedupe: bool = True, games: DataFrame | None = None) -> DataFrame:
+def split_events(
+    raw: DataFrame, dedupe: bool = True, games: DataFrame | None = None, by_range: bool = False
+) -> DataFrame:
     """Split each raw row into zero, one or two events.
 
     The first matching case applies:
@@ -115,10 +120,11 @@ def split_events(raw: DataFrame, dedupe: bool = True, games: DataFrame | None =
 
     Returns one row per event with ``sub_pos`` (0 or 1) and ``text``, the
     first present of the event's home, visitor and neutral descriptions.
-    ``games`` optionally keeps only those games (see ``distinct_raw_plays``).
+    ``games`` optionally keeps only those games and ``by_range`` picks range
+    clustering (see ``distinct_raw_plays``).
     """
     if dedupe:
-        src = distinct_raw_plays(raw, games)
+        src = distinct_raw_plays(raw, games, by_range)
     else:
         src = raw if games is None else raw.join(games.select("game_id"), "game_id", "left_semi")
     h, v, n = F.col("homedescription"), F.col("visitordescription"), F.col("neutraldescription")
@@ -539,9 +545,10 @@ def plays_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def build_plays(raw_plays: DataFrame, games: DataFrame | None = None) -> DataFrame:
+def build_plays(raw_plays: DataFrame, games: DataFrame | None = None, by_range: bool = False) -> DataFrame:
     """The plays table: split, numbered, score-filled, attributed and classified.
 
-    ``games`` (a ``game_id`` column) optionally keeps only those games.
+    ``games`` (a ``game_id`` column) optionally keeps only those games;
+    ``by_range`` clusters the result by contiguous ranges of games.
     """
-    return plays_from_events(split_events(raw_plays, games=games))
+    return plays_from_events(split_events(raw_plays, games=games, by_range=by_range))

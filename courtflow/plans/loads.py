@@ -128,20 +128,30 @@ def load_lineups(
 BROADCAST_GAME_IDS = 1_000_000
 
 
-def plays_for_games(raw_plays: DataFrame, game_ids: DataFrame, broadcast_limit: int = BROADCAST_GAME_IDS) -> DataFrame:
-    """Parsed plays of the chosen games only.
+def parse_games(
+    raw_plays: DataFrame, game_ids: DataFrame, broadcast_limit: int = BROADCAST_GAME_IDS
+) -> tuple[DataFrame, bool]:
+    """Parsed plays of the chosen games, and whether they come clustered by game range.
 
     The chosen ids are staged with ``checkpoint()`` (so the count and the
     join see the same games) and counted.  Up to ``broadcast_limit`` ids are
-    broadcast and drop other games' raw rows before the ``game_id`` shuffle,
-    so a daily load or a resumed load moves only the rows it parses.  A
-    longer list (a first load of many seasons) is joined after that shuffle,
-    co-partitioned by ``game_id``, so the raw rows still move only once.
+    broadcast and drop other games' raw rows before the parser's exchange,
+    so a daily load or a resumed load moves only the rows it parses; that
+    exchange is then by ranges of ``game_id``, so the result can be written
+    without another shuffle.  A longer list (a first load of many seasons)
+    is joined by the parser's shuffled hash join, so the raw rows still move
+    only once, and the writer arranges the ranges itself.
     """
     ids = game_ids.select("game_id").distinct().checkpoint(eager=True)
     if ids.count() <= broadcast_limit:
-        return plays_ops.build_plays(raw_plays.join(F.broadcast(ids), "game_id", "left_semi"))
-    return plays_ops.build_plays(raw_plays, games=ids)
+        chosen = raw_plays.join(F.broadcast(ids), "game_id", "left_semi")
+        return plays_ops.build_plays(chosen, by_range=True), True
+    return plays_ops.build_plays(raw_plays, games=ids), False
+
+
+def plays_for_games(raw_plays: DataFrame, game_ids: DataFrame, broadcast_limit: int = BROADCAST_GAME_IDS) -> DataFrame:
+    """Parsed plays of the chosen games only (see ``parse_games``)."""
+    return parse_games(raw_plays, game_ids, broadcast_limit)[0]
 
 
 def load_plays(feeds: Feeds, wh: Warehouse, start: int = 2001, end: int = 2020) -> DataFrame:
@@ -154,9 +164,9 @@ def load_plays(feeds: Feeds, wh: Warehouse, start: int = 2001, end: int = 2020)
     for t in ("games", "plays"):
         wh.create(t)
     todo = pending_games(wh.read("games"), wh.read("plays"), start, end)
-    batch = plays_for_games(feeds.plays, todo)
+    batch, clustered = parse_games(feeds.plays, todo)
     # The batch holds only games with no stored plays, so no key can clash.
-    wh.append_disjoint(batch, "plays")
+    wh.append_disjoint(batch, "plays", clustered_by_game=clustered)
     return wh.read("plays")
 
 

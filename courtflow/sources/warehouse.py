@@ -93,20 +93,21 @@ class Warehouse:
     def _stored_with_partition(self, spec: TableSpec) -> DataFrame:
         return self._scan(spec)
 
-    def _write(self, df: DataFrame, spec: TableSpec, mode: str, dynamic: bool = False) -> None:
+    def _write(
+        self, df: DataFrame, spec: TableSpec, mode: str, dynamic: bool = False, clustered_by_game: bool = False
+    ) -> None:
         cols = [*spec.column_names, WRITE_TIME]
         writer_df = df.select(*cols)
         if spec.partitioned_by_game:
             # Range partitioning gives each task a contiguous run of games of
             # one season (a large season is split over many tasks), so a task
             # writes about one file, and files do not overlap in game_id,
-            # which keeps min/max pruning on game_id sharp.
+            # which keeps min/max pruning on game_id sharp.  A batch that
+            # already arrives in contiguous game ranges is only sorted.
             writer_df = writer_df.withColumn(GAME_SEASON, game_season(F.col("game_id")))
-            writer = (
-                writer_df.repartitionByRange(GAME_SEASON, "game_id")
-                .sortWithinPartitions(GAME_SEASON, "game_id")
-                .write.partitionBy(GAME_SEASON)
-            )
+            if not clustered_by_game:
+                writer_df = writer_df.repartitionByRange(GAME_SEASON, "game_id")
+            writer = writer_df.sortWithinPartitions(GAME_SEASON, "game_id").write.partitionBy(GAME_SEASON)
         else:
             writer = writer_df.write
         writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -141,11 +142,15 @@ class Warehouse:
         new = batch.join(stored_keys, F.col(spec.key).cast(key_type) == F.col("_stored_key"), "left_anti")
         self._write(self._stamp(new, spec), spec, mode="append")
 
-    def append_disjoint(self, batch: DataFrame, table: str) -> None:
-        """Append a batch that by construction shares no key with the stored rows."""
+    def append_disjoint(self, batch: DataFrame, table: str, clustered_by_game: bool = False) -> None:
+        """Append a batch that by construction shares no key with the stored rows.
+
+        ``clustered_by_game`` says the batch's partitions already hold
+        contiguous ranges of games, so the write needs no exchange.
+        """
         spec = self.spec(table)
         self.create(table)
-        self._write(self._stamp(batch, spec), spec, mode="append")
+        self._write(self._stamp(batch, spec), spec, mode="append", clustered_by_game=clustered_by_game)
 
     def upsert(self, batch: DataFrame, table: str, replace_by: str | None = None, check_unique: bool = True) -> None:
         """Replace stored rows that share a key with the batch; batch rows win.

@@ -126,4 +126,6 @@ def test_chosen_games_parse_like_a_filter_of_all_plays(spark, sf01, limit):
         assert "ShuffledHashJoin" in plan and plan.count("Exchange hashpartitioning") == 2
         assert "REPARTITION_BY_COL" not in plan
     else:
-        assert "BroadcastExchange" in plan and plan.count("Exchange hashpartitioning") == 1
+        # One exchange, by ranges of game id, so the loader writes without another.
+        assert "BroadcastExchange" in plan and plan.count("Exchange rangepartitioning(game_id") == 1
+        assert "Exchange hashpartitioning" not in plan
