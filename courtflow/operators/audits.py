@@ -289,27 +289,36 @@ def repeated_play_rows(raw_plays: DataFrame) -> DataFrame:
     ``landed_again``: a (game, position) that occurs more than once, with its
     number of copies.  ``replayed``: a row whose fields all equal (NULL equal
     to NULL) those of a row at the previous position of the same game.
+
+    One hash exchange by ``game_id`` carries everything: raw rows are counted
+    per distinct field variant, then one window over each game ordered by
+    position gives every variant the copies at its position (a
+    ``rangeBetween(0, 0)`` frame) and the variants one position back (a
+    ``rangeBetween(-1, -1)`` frame, so only the few variants of a single
+    position are held).  Both findings come out of that single pass.
     """
-    again = (
-        raw_plays.groupBy("game_id", "row_pos")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select("game_id", "row_pos", F.lit("landed_again").alias("kind"), "copies")
+    clustered = raw_plays.select("game_id", "row_pos", *REPLAY_COMPARED).repartition("game_id")
+    counted = clustered.groupBy("game_id", "row_pos", *REPLAY_COMPARED).agg(F.count(F.lit(1)).alias("_n"))
+    fields = F.struct(*REPLAY_COMPARED)
+    by_pos = Window.partitionBy("game_id").orderBy("row_pos")
+    windowed = counted.select(
+        "game_id",
+        "row_pos",
+        F.sum("_n").over(by_pos.rangeBetween(0, 0)).alias("_copies"),
+        F.array_contains(F.collect_set(fields).over(by_pos.rangeBetween(-1, -1)), fields).alias("_replayed"),
     )
-    variants = raw_plays.select("game_id", "row_pos", *REPLAY_COMPARED).distinct()
-    prev = variants.select(
-        "game_id", (F.col("row_pos") + 1).alias("row_pos"), *[F.col(c).alias(f"prev_{c}") for c in REPLAY_COMPARED]
+    found = F.array(
+        F.when(
+            F.col("_copies") > 1,
+            F.struct(F.lit("landed_again").alias("kind"), F.col("_copies").cast("bigint").alias("copies")),
+        ),
+        F.when(F.col("_replayed"), F.struct(F.lit("replayed").alias("kind"), F.lit(2).cast("bigint").alias("copies"))),
     )
-    cond = [variants["game_id"] == prev["game_id"], variants["row_pos"] == prev["row_pos"]] + [
-        variants[c].eqNullSafe(prev[f"prev_{c}"]) for c in REPLAY_COMPARED
-    ]
-    replayed = (
-        variants.join(prev, cond, "left_semi")
-        .select("game_id", "row_pos")
+    return (
+        windowed.select("game_id", "row_pos", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("f"))
+        .select("game_id", "row_pos", "f.kind", "f.copies")
         .distinct()
-        .select("game_id", "row_pos", F.lit("replayed").alias("kind"), F.lit(2).cast("bigint").alias("copies"))
     )
-    return again.unionByName(replayed)
 
 
 def final_score_mismatches(plays: DataFrame, games: DataFrame) -> DataFrame:

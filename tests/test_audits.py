@@ -89,3 +89,48 @@ def test_event_counts_reduce_per_game_first(spark):
     games = spark.createDataFrame([("g1", 2019), ("g2", 2019), ("g3", 2020)], "game_id string, season smallint")
     got = [tuple(r) for r in audits.event_counts(plays, games).collect()]
     assert got == [(2019, "", 1, 1), (2019, "FG Make", 3, 2), (2020, "Foul", 1, 1)]
+
+
+def _repeats_by_hand(rows):
+    """Copies per position, and rows equal (NULL equal NULL) to some row one position back."""
+    out = set()
+    copies = Counter((g, p) for g, p, *_ in rows)
+    for (g, p), n in copies.items():
+        if n > 1:
+            out.add((g, p, "landed_again", n))
+    for g, p, *fields in rows:
+        if any(g2 == g and p2 == p - 1 and f2 == fields for g2, p2, *f2 in rows):
+            out.add((g, p, "replayed", 2))
+    return sorted(out)
+
+
+def test_repeated_play_rows(spark):
+    from courtflow.operators.audits import REPLAY_COMPARED
+
+    def row(game, pos, home, period=1, clock="11:00"):
+        values = {c: None for c in REPLAY_COMPARED}
+        values.update(period=period, pctimestring=clock, homedescription=home, eventmsgactiontype=0,
+                      player1_id=0, player2_id=0, player3_id=0)
+        return (game, pos, *[values[c] for c in REPLAY_COMPARED])
+
+    rows = [
+        row("g1", 0, "Jump Ball"),
+        row("g1", 1, "Smith 2' Layup (2 PTS)"),
+        row("g1", 2, "Smith 2' Layup (2 PTS)"),     # replayed at the next position
+        row("g1", 2, "Smith 2' Layup (2 PTS)"),     # and that position landed twice
+        row("g1", 3, None),                         # blank rows: NULL equals NULL
+        row("g1", 4, None),
+        row("g1", 5, "Jones Foul", clock="10:00"),
+        row("g1", 5, "Jones Foul", clock="9:59"),   # two variants at one position
+        row("g1", 6, "Jones Foul", clock="9:59"),   # equals the second variant
+        row("g2", 1, "Jump Ball"),                  # other game: not compared with g1
+        row("g2", 3, "Jump Ball"),                  # a gap of two positions is not a replay
+    ]
+    schema = "game_id string, row_pos int, period int, pctimestring string, score string, " \
+             "eventmsgactiontype int, homedescription string, visitordescription string, " \
+             "neutraldescription string, player1_id bigint, player1_team_id bigint, player2_id bigint, " \
+             "player2_team_id bigint, player3_id bigint, player3_team_id bigint"
+    df = spark.createDataFrame(rows, schema)
+    got = sorted(tuple(r) for r in audits.repeated_play_rows(df).collect())
+    assert got == _repeats_by_hand(rows)
+    assert ("g1", 6, "replayed", 2) in got and ("g1", 4, "replayed", 2) in got
