@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtflow.operators import audits, constraints, plays, quality, relational, repairs, tables
 from courtflow.plans import loads
 from courtflow.schemas import WRITE_TIME
-from courtflow.session import scratch_path
+from courtflow.session import checkpoint_root, scratch_path
 from courtflow.sources import jdbc
 from courtflow.sources.feeds import Feeds
 from courtflow.sources.warehouse import Warehouse
@@ -56,11 +56,29 @@ def corrected_standings(spark: SparkSession, feed_dir: str, corrections=repairs.
     )
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the cluster's shared checkpoint folder.
+
+    A repair job reads the same dimensions (teams, standings, games) in
+    several branches; staging each once keeps the feeds from being read and
+    joined again for every branch, and cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def repair_inputs(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Teams, seed-corrected standings and series-repaired games, each staged once."""
+    teams = staged(built_teams(spark, feed_dir))
+    fixes = repairs.corrections_frame(spark)
+    standings = staged(repairs.correct_seeds(built_standings(spark, feed_dir), teams, fixes))
+    games = staged(repairs.repair_games(staged(built_games(spark, feed_dir)), standings, teams))
+    return teams, standings, games
+
+
 def repaired_games(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Games with missing playoff series inferred from corrected seeds."""
-    return repairs.repair_games(
-        built_games(spark, feed_dir), corrected_standings(spark, feed_dir), built_teams(spark, feed_dir)
-    )
+    return repair_inputs(spark, feed_dir)[2]
 
 
 def events(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -190,10 +208,8 @@ def run_standings_record_mismatches(spark: SparkSession, feed_dir: str) -> DataF
 
 def run_series_results(spark: SparkSession, feed_dir: str) -> DataFrame:
     f = Feeds(spark, feed_dir)
-    games = repaired_games(spark, feed_dir)
-    playoffs = repairs.backfill_series_teams(
-        tables.build_playoffs(f.bracket), games, corrected_standings(spark, feed_dir)
-    )
+    _, standings, games = repair_inputs(spark, feed_dir)
+    playoffs = repairs.backfill_series_teams(tables.build_playoffs(f.bracket), games, standings)
     return audits.series_results(playoffs, games)
 
 
@@ -312,15 +328,15 @@ def run_infer_series(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def run_backfill_series_games(spark: SparkSession, feed_dir: str) -> DataFrame:
-    games = repairs.repair_games(built_games(spark, feed_dir), built_standings(spark, feed_dir), built_teams(spark, feed_dir))
+    games = repairs.repair_games(
+        staged(built_games(spark, feed_dir)), built_standings(spark, feed_dir), built_teams(spark, feed_dir)
+    )
     return games.select("game_id", "series_id", "series_game")
 
 
 def run_backfill_series_teams(spark: SparkSession, feed_dir: str) -> DataFrame:
-    standings = corrected_standings(spark, feed_dir)
-    filled = repairs.backfill_series_teams(
-        tables.build_playoffs(Feeds(spark, feed_dir).bracket), repaired_games(spark, feed_dir), standings
-    )
+    _, standings, games = repair_inputs(spark, feed_dir)
+    filled = repairs.backfill_series_teams(tables.build_playoffs(Feeds(spark, feed_dir).bracket), games, standings)
     return filled.select("series_id", "higher_seed_team_id", "higher_seed", "lower_seed_team_id", "lower_seed")
 
 
