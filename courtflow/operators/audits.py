@@ -77,16 +77,27 @@ def team_box_score(plays: DataFrame) -> DataFrame:
 
 
 def season_player_totals(box: DataFrame, games: DataFrame) -> DataFrame:
-    """Season totals and games played per player and game type."""
+    """Season totals and games played per player and game type.
+
+    Box rows are first merged per game and player (a player listed under
+    both teams of a game played one game); box scores come partitioned by
+    game, so this needs no shuffle, and afterwards each row is one game, so
+    games played is a plain count rather than a distinct count.  The season
+    grouping is then a single exchange with map-side combining.
+    """
     summed = [c for c in STAT_COLUMNS if c not in ("oreb", "dreb")]
+    per_game = box.groupBy("game_id", "player_id").agg(
+        *[F.sum(c).alias(c) for c in summed],
+        F.sum(F.coalesce(F.col("pts"), F.lit(0))).alias("pts"),
+    )
     g = games.select("game_id", "season", "game_type")
     return (
-        box.join(g, "game_id", "inner")
+        per_game.join(g, "game_id", "inner")
         .groupBy("season", "game_type", "player_id")
         .agg(
-            F.count_distinct("game_id").alias("games"),
+            F.count(F.lit(1)).alias("games"),
             *[F.sum(c).cast("bigint").alias(c) for c in summed],
-            F.sum(F.coalesce(F.col("pts"), F.lit(0))).cast("bigint").alias("pts"),
+            F.sum("pts").cast("bigint").alias("pts"),
         )
     )
 

@@ -134,3 +134,30 @@ def test_repeated_play_rows(spark):
     got = sorted(tuple(r) for r in audits.repeated_play_rows(df).collect())
     assert got == _repeats_by_hand(rows)
     assert ("g1", 6, "replayed", 2) in got and ("g1", 4, "replayed", 2) in got
+
+
+def test_season_totals_count_a_game_once_per_player(spark):
+    from courtflow.operators.audits import STAT_COLUMNS
+
+    def box(game, team, player, fgm, pts):
+        stats = {c: 0 for c in STAT_COLUMNS}
+        stats.update(fgm=fgm, fga=fgm)
+        return (game, team, player, *[stats[c] for c in STAT_COLUMNS], pts)
+
+    schema = "game_id string, team_id int, player_id string, " + ", ".join(f"{c} bigint" for c in STAT_COLUMNS) + ", pts bigint"
+    rows = [
+        box("g1", 1, "7", 2, 4),
+        box("g1", 2, "7", 1, None),   # the same player logged for the other team too
+        box("g2", 1, "7", 3, 6),
+        box("g3", 1, "7", 0, None),   # a game in another season
+        box("g9", 1, "7", 5, 10),     # not in games: left out
+        box("g1", 1, "8", 1, 2),
+    ]
+    games = spark.createDataFrame(
+        [("g1", 2019, 0), ("g2", 2019, 0), ("g3", 2020, 2)], "game_id string, season smallint, game_type smallint"
+    )
+    got = {
+        (r.season, r.game_type, r.player_id): (r.games, r.fgm, r.pts)
+        for r in audits.season_player_totals(spark.createDataFrame(rows, schema), games).collect()
+    }
+    assert got == {(2019, 0, "7"): (2, 6, 10), (2020, 2, "7"): (1, 0, 0), (2019, 0, "8"): (1, 1, 2)}
