@@ -407,3 +407,31 @@ def series_game_order(games: DataFrame) -> DataFrame:
     return ranked.where(~F.col("series_game").eqNullSafe(F.col("date_order"))).select(
         "series_id", "game_id", "game_time", "series_game", "date_order"
     )
+
+
+def clock_seconds(clock: Column) -> Column:
+    """Seconds left on an ``M:SS`` game clock; NULL when the text is not in that form."""
+    parts = F.split(clock, ":")
+    well_formed = clock.rlike(r"^\d{1,2}:\d{2}$")
+    return F.when(well_formed, F.get(parts, 0).cast("int") * 60 + F.get(parts, 1).cast("int"))
+
+
+def play_clock_regressions(plays: DataFrame) -> DataFrame:
+    """Plays whose game clock is later than the previous play's within the same period.
+
+    The clock counts down, so within a period it never goes up from one play
+    to the next; where it does, events are out of order or a clock was typed
+    wrong.  Plays are ordered by their position in the game (the digits after
+    the game id in ``play_id``), and a clock that is not ``M:SS`` is not
+    compared.  The window is one game, so no task holds more than a game's
+    plays.
+    """
+    pos = F.substring(F.col("play_id"), F.length(F.col("game_id")) + 1, 10).cast("int")
+    order = Window.partitionBy("game_id").orderBy(pos)
+    prev = F.lag(F.struct(F.col("period").alias("period"), F.col("game_clock").alias("clock"))).over(order)
+    steps = plays.select("play_id", "game_id", "period", "game_clock", prev.alias("_prev"))
+    later = clock_seconds(F.col("game_clock")) > clock_seconds(F.col("_prev.clock"))
+    return steps.where((F.col("_prev.period") == F.col("period")) & later).select(
+        "play_id", "game_id", "period", "game_clock", F.col("_prev.clock").alias("previous_clock")
+    )
+

@@ -131,6 +131,22 @@ QUERIES_OVER_EVENTS = {
         SELECT game_id, row_pos, sub_pos, event_name, event_detail FROM events WHERE kind = 'rebound'""",
     "box_score": BOX_SCORE_SQL,
     "team_box_score": TEAM_BOX_SCORE_SQL,
+    "play_clock_regressions": """
+        WITH timed AS (
+            SELECT play_id, game_id, period, game_clock,
+                   CASE WHEN regexp_matches(game_clock, '^\\d{1,2}:\\d{2}$')
+                        THEN CAST(split_part(game_clock, ':', 1) AS INTEGER) * 60
+                             + CAST(split_part(game_clock, ':', 2) AS INTEGER) END AS secs,
+                   CAST(substr(play_id, length(game_id) + 1) AS INTEGER) AS pos
+            FROM events
+        ), stepped AS (
+            SELECT *, lag(period) OVER (PARTITION BY game_id ORDER BY pos) AS prev_period,
+                      lag(game_clock) OVER (PARTITION BY game_id ORDER BY pos) AS previous_clock,
+                      lag(secs) OVER (PARTITION BY game_id ORDER BY pos) AS prev_secs
+            FROM timed
+        )
+        SELECT play_id, game_id, period, game_clock, previous_clock FROM stepped
+        WHERE prev_period = period AND secs > prev_secs""",
     "team_possessions": """
         SELECT game_id, team_id, CAST(coalesce(sum(possession), 0) AS BIGINT) AS possessions,
                count(*) AS plays

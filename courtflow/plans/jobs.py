@@ -160,6 +160,10 @@ def run_series_game_order(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.series_game_order(built_games(spark, feed_dir))
 
 
+def run_play_clock_regressions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audits.play_clock_regressions(built_plays(spark, feed_dir))
+
+
 def run_unclassified_events(spark: SparkSession, feed_dir: str, season: int = 2005) -> DataFrame:
     return audits.unclassified_events(built_plays(spark, feed_dir), built_games(spark, feed_dir), season)
 

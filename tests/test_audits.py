@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 from courtflow.operators import audits
@@ -161,3 +162,42 @@ def test_season_totals_count_a_game_once_per_player(spark):
         for r in audits.season_player_totals(spark.createDataFrame(rows, schema), games).collect()
     }
     assert got == {(2019, 0, "7"): (2, 6, 10), (2020, 2, "7"): (1, 0, 0), (2019, 0, "8"): (1, 1, 2)}
+
+
+def _clock_regressions_by_hand(rows):
+    def secs(c):
+        m = re.fullmatch(r"(\d{1,2}):(\d{2})", c or "")
+        return int(m.group(1)) * 60 + int(m.group(2)) if m else None
+
+    out = []
+    games: dict[str, list] = {}
+    for r in rows:
+        games.setdefault(r[1], []).append(r)
+    for plays in games.values():
+        plays.sort(key=lambda r: int(r[0][len(r[1]):]))
+        for prev, cur in zip(plays, plays[1:]):
+            a, b = secs(prev[3]), secs(cur[3])
+            if prev[2] == cur[2] and a is not None and b is not None and b > a:
+                out.append((*cur, prev[3]))
+    return sorted(out)
+
+
+def test_play_clock_regressions(spark):
+    g = "0021900001"
+    rows = [
+        (g + "0000", g, "1", "12:00"),
+        (g + "0001", g, "1", "11:40"),
+        (g + "0002", g, "1", "11:45"),    # goes up: reported
+        (g + "0003", g, "1", "11:45"),    # same clock: fine
+        (g + "0004", g, "1", "bad"),      # not M:SS: not compared
+        (g + "0005", g, "1", "11:50"),    # previous clock unreadable: not compared
+        (g + "0006", g, "2", "12:00"),    # new period: clock resets
+        (g + "9999", g, "2", "1:00"),
+        (g + "10000", g, "2", "2:00"),    # position 10000 follows 9999
+        ("g2" + "0000", "g2", "1", "5:00"),
+        ("g2" + "0001", "g2", "1", "5:01"),
+    ]
+    plays = spark.createDataFrame(rows, "play_id string, game_id string, period string, game_clock string")
+    got = sorted(tuple(r) for r in audits.play_clock_regressions(plays).collect())
+    assert got == _clock_regressions_by_hand(rows)
+    assert {r[0] for r in got} == {g + "0002", g + "10000", "g20001"}
