@@ -59,7 +59,25 @@ PLAYS_COLUMNS = (
 )
 
 
-def distinct_raw_plays(raw: DataFrame, games: DataFrame | None = None, by_range: bool = False) -> DataFrame:
+# Raw rows of one game above which exact copies are removed before the game
+# shuffle.  A real game has a few hundred rows; many more means the same
+# response landed over and over, and those copies must not all reach one task.
+GAME_ROWS_LIMIT = 100_000
+
+
+def largest_game_rows(raw: DataFrame) -> int:
+    """Raw rows of the largest game: one job over the ``game_id`` column only,
+    combined map-side, so a hot game costs no more than any other."""
+    top = raw.groupBy("game_id").count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def distinct_raw_plays(
+    raw: DataFrame,
+    games: DataFrame | None = None,
+    by_range: bool = False,
+    game_rows_limit: int | None = GAME_ROWS_LIMIT,
+) -> DataFrame:
     """Raw play rows with exact repeats counted once, clustered by game.
 
     A game landed twice, or a partial landing followed by the full one, gives
@@ -72,7 +90,15 @@ def distinct_raw_plays(raw: DataFrame, games: DataFrame | None = None, by_range:
     instead of hashes: each task then holds a contiguous run of games, which
     a loader can write without another exchange.  The ranges are sampled
     from the raw scan, before any parsing work.
+
+    When the largest game holds more than ``game_rows_limit`` raw rows, exact
+    copies are first removed by a distinct on whole rows: its map-side
+    partial aggregation collapses the copies in each task before anything is
+    shuffled, so a game landed thousands of times reaches its task as one
+    copy.  ``None`` skips the check.
     """
+    if game_rows_limit is not None and largest_game_rows(raw) > game_rows_limit:
+        raw = raw.dropDuplicates()
     if games is None:
         clustered = raw.repartitionByRange("game_id") if by_range else raw.repartition("game_id")
     else:

@@ -107,3 +107,16 @@ def test_play_id_pads_like_printf(spark):
     df = spark.createDataFrame([("0021900001", p) for p in positions], "game_id string, pos int")
     got = [r[0] for r in df.select(plays.play_id(F.col("game_id"), F.col("pos"))).collect()]
     assert got == ["0021900001%04d" % p for p in positions]
+
+
+def test_game_landed_many_times_is_deduplicated_before_the_game_shuffle(spark):
+    once = spark.createDataFrame(WORKED_GAME, RAW_SCHEMA)
+    many = spark.createDataFrame(WORKED_GAME * 60, RAW_SCHEMA)
+    assert plays.largest_game_rows(many) == 60 * len(WORKED_GAME)
+    deduped = plays.distinct_raw_plays(many, game_rows_limit=100)
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    # Whole-row distinct first (copies collapse map-side), then the game exchange.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert sorted(deduped.collect()) == sorted(plays.distinct_raw_plays(once).collect())
+    cols = list(plays.PLAYS_COLUMNS)
+    assert sorted(plays.build_plays(many).select(*cols).collect()) == sorted(plays.build_plays(once).select(*cols).collect())
