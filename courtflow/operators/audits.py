@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtflow.operators.plays import GAME_ROWS_LIMIT, largest_game_rows
 from courtflow.operators.relational import distinct_keys, filter_in
 
 STAT_COLUMNS = (
@@ -294,7 +295,7 @@ REPLAY_COMPARED = (
 )
 
 
-def repeated_play_rows(raw_plays: DataFrame) -> DataFrame:
+def repeated_play_rows(raw_plays: DataFrame, game_rows_limit: int | None = GAME_ROWS_LIMIT) -> DataFrame:
     """Raw play rows landed again, or replayed at the next position.
 
     ``landed_again``: a (game, position) that occurs more than once, with its
@@ -306,10 +307,17 @@ def repeated_play_rows(raw_plays: DataFrame) -> DataFrame:
     position gives every variant the copies at its position (a
     ``rangeBetween(0, 0)`` frame) and the variants one position back (a
     ``rangeBetween(-1, -1)`` frame, so only the few variants of a single
-    position are held).  Both findings come out of that single pass.
+    position are held).  Both findings come out of that single pass.  When
+    one game holds more raw rows than ``game_rows_limit`` (the same response
+    landed over and over), the copies are counted before the game exchange
+    instead, so map-side combining collapses them inside each task.
     """
-    clustered = raw_plays.select("game_id", "row_pos", *REPLAY_COMPARED).repartition("game_id")
-    counted = clustered.groupBy("game_id", "row_pos", *REPLAY_COMPARED).agg(F.count(F.lit(1)).alias("_n"))
+    keys = ["game_id", "row_pos", *REPLAY_COMPARED]
+    projected = raw_plays.select(*keys)
+    if game_rows_limit is not None and largest_game_rows(projected) > game_rows_limit:
+        counted = projected.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).repartition("game_id")
+    else:
+        counted = projected.repartition("game_id").groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     fields = F.struct(*REPLAY_COMPARED)
     by_pos = Window.partitionBy("game_id").orderBy("row_pos")
     windowed = counted.select(
