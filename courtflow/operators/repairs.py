@@ -168,6 +168,13 @@ def backfill_series_teams(playoffs: DataFrame, games: DataFrame, standings: Data
 
 
 def keep_latest_pick(draft: DataFrame) -> DataFrame:
-    """Keep each player's picks from their latest draft season (ties all stay)."""
-    rank = F.rank().over(Window.partitionBy("player_id").orderBy(F.desc("season")))
-    return draft.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    """Keep each player's picks from their latest draft season (ties all stay).
+
+    The latest season is a per-player maximum (combined map-side, so a
+    player with a great many rows costs no more than any other), joined back
+    with NULL-safe equality: a NULL season is kept only when all of the
+    player's seasons are NULL.
+    """
+    latest = draft.groupBy("player_id").agg(F.max("season").alias("_latest")).withColumnRenamed("player_id", "_player")
+    joined = draft.join(latest, draft["player_id"].eqNullSafe(latest["_player"]), "inner")
+    return joined.where(F.col("season").eqNullSafe(F.col("_latest"))).select(*draft.columns)

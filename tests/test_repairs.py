@@ -159,3 +159,16 @@ def test_standings_record_mismatches(spark):
     # Team 2 lost twice (feed says once); team 4 has no counted games (feed says one win).
     assert got == [(20190000000002, 0, 1, 0, 2), (20190000000004, 1, 0, 0, 0)]
     assert audits.standings_record_mismatches(games.where(F.lit(False)), standings).count() == 3
+
+
+def test_keep_latest_pick_equals_a_rank_per_player(spark):
+    from pyspark.sql import Window
+
+    rows = [("a", 2001, 1), ("a", 2003, 2), ("a", 2003, 3), ("a", None, 4), ("b", None, 5), ("b", None, 6),
+            (None, 2000, 7), (None, 2002, 8), ("c", 1999, 9)]
+    draft = spark.createDataFrame(rows, "player_id string, season int, pick int")
+    ranked = draft.withColumn("_r", F.rank().over(Window.partitionBy("player_id").orderBy(F.desc("season"))))
+    expected = sorted((tuple(r) for r in ranked.where("_r = 1").drop("_r").collect()), key=repr)
+    got = sorted((tuple(r) for r in repairs.keep_latest_pick(draft).collect()), key=repr)
+    assert got == expected
+    assert ("b", None, 5) in got and ("a", None, 4) not in got
