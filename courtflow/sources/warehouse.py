@@ -90,6 +90,20 @@ class Warehouse:
         spec = self.spec(table)
         return self._scan(spec).select(*spec.column_names, WRITE_TIME)
 
+    def stored_games(self, table: str, games: DataFrame) -> DataFrame:
+        """The game ids of ``games`` that ``table`` already holds rows for.
+
+        For a table stored by game season only the seasons of ``games`` are
+        read (partition pruning), and only the ``game_id`` column.
+        """
+        spec = self.spec(table)
+        self.create(table)
+        stored = self._scan(spec)
+        if spec.partitioned_by_game:
+            seasons = [r[0] for r in games.select(game_season(F.col("game_id"))).distinct().collect()]
+            stored = stored.where(F.col(GAME_SEASON).isin(seasons))
+        return games.select("game_id").distinct().join(stored.select("game_id"), "game_id", "left_semi")
+
     def _stored_with_partition(self, spec: TableSpec) -> DataFrame:
         return self._scan(spec)
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from courtflow.operators import tables
 from courtflow.operators.relational import one_row_per_key
-from courtflow.plans.loads import plays_for_games
+from courtflow.plans.loads import parse_games, plays_for_games
 from courtflow.sources.warehouse import Warehouse
 
 
@@ -35,7 +35,11 @@ def stream_plays(
 ):
     """Start the plays stream; returns the running query.
 
-    Only games stored in the ``games`` table are loaded.  Use
+    Only games stored in the ``games`` table are loaded.  Games new to the
+    plays table are appended (range-clustered by game, no rewrite); only
+    games that land again replace their stored plays, which rewrites the
+    season partitions they fall in.  A batch replayed after a failure finds
+    its games stored and replaces them with the same plays.  Use
     ``query.awaitTermination()`` (the default trigger processes what has
     landed and stops) or another trigger for a continuous run.
     """
@@ -44,9 +48,13 @@ def stream_plays(
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         batch_games = batch.select("game_id").distinct()
-        known = batch_games.join(wh.read("games").select("game_id"), "game_id", "left_semi")
-        parsed = plays_for_games(batch, known)
-        wh.upsert(parsed, "plays", replace_by="game_id", check_unique=False)
+        known = batch_games.join(wh.read("games").select("game_id"), "game_id", "left_semi").checkpoint(eager=True)
+        again = wh.stored_games("plays", known).checkpoint(eager=True)
+        if not again.isEmpty():
+            wh.upsert(plays_for_games(batch, again), "plays", replace_by="game_id", check_unique=False)
+        fresh = known.join(again, "game_id", "left_anti")
+        parsed, clustered = parse_games(batch, fresh)
+        wh.append_disjoint(parsed, "plays", clustered_by_game=clustered)
 
     source = (
         spark.readStream.schema(raw_schema)

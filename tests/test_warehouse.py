@@ -129,3 +129,19 @@ def test_chosen_games_parse_like_a_filter_of_all_plays(spark, sf01, limit):
         # One exchange, by ranges of game id, so the loader writes without another.
         assert "BroadcastExchange" in plan and plan.count("Exchange rangepartitioning(game_id") == 1
         assert "Exchange hashpartitioning" not in plan
+
+
+def test_stored_games_reads_only_the_batch_seasons(spark, sf001):
+    f = Feeds(spark, sf001)
+    wh = Warehouse(spark, scratch_path(spark, "wh"))
+    loads.load_games(f, wh)
+    games = wh.read("games").select("game_id").orderBy("game_id")
+    some = games.limit(3)
+    wh.append_disjoint(loads.plays_for_games(f.plays, some), "plays")
+    loaded = {r.game_id for r in wh.read("plays").select("game_id").distinct().collect()}
+    assert loaded
+    asked = games.unionByName(spark.createDataFrame([("0029900001",)], "game_id string"))
+    found = wh.stored_games("plays", asked)
+    assert {r.game_id for r in found.collect()} == loaded
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(game_season" in plan or "PartitionFilters: [game_season" in plan
