@@ -2,7 +2,35 @@
 -- cross-check the DataFrame parser.  One row per event with its split
 -- position, carried score, attribution and classification.
 WITH raw AS (
-    SELECT DISTINCT * FROM feed_plays
+    -- Distinct rows that share a game and position are ordered by the whole
+    -- row as text: values in feed column order, NULL as chr(2), joined by chr(1).
+    SELECT *, concat_ws(chr(1),
+        coalesce(CAST(game_id AS VARCHAR), chr(2)),
+        coalesce(CAST(row_pos AS VARCHAR), chr(2)),
+        coalesce(CAST(period AS VARCHAR), chr(2)),
+        coalesce(CAST(pctimestring AS VARCHAR), chr(2)),
+        coalesce(CAST(score AS VARCHAR), chr(2)),
+        coalesce(CAST(eventmsgactiontype AS VARCHAR), chr(2)),
+        coalesce(CAST(homedescription AS VARCHAR), chr(2)),
+        coalesce(CAST(visitordescription AS VARCHAR), chr(2)),
+        coalesce(CAST(neutraldescription AS VARCHAR), chr(2)),
+        coalesce(CAST(player1_id AS VARCHAR), chr(2)),
+        coalesce(CAST(player1_team_id AS VARCHAR), chr(2)),
+        coalesce(CAST(player2_id AS VARCHAR), chr(2)),
+        coalesce(CAST(player2_team_id AS VARCHAR), chr(2)),
+        coalesce(CAST(player3_id AS VARCHAR), chr(2)),
+        coalesce(CAST(player3_team_id AS VARCHAR), chr(2)),
+        coalesce(CAST(eventnum AS VARCHAR), chr(2)),
+        coalesce(CAST(eventmsgtype AS VARCHAR), chr(2)),
+        coalesce(CAST(wctimestring AS VARCHAR), chr(2)),
+        coalesce(CAST(scoremargin AS VARCHAR), chr(2)),
+        coalesce(CAST(player1_name AS VARCHAR), chr(2)),
+        coalesce(CAST(player2_name AS VARCHAR), chr(2)),
+        coalesce(CAST(player3_name AS VARCHAR), chr(2)),
+        coalesce(CAST(player1_team_abbreviation AS VARCHAR), chr(2)),
+        coalesce(CAST(player2_team_abbreviation AS VARCHAR), chr(2)),
+        coalesce(CAST(player3_team_abbreviation AS VARCHAR), chr(2))) AS row_content
+    FROM (SELECT DISTINCT * FROM feed_plays)
 ),
 flags AS (
     SELECT *,
@@ -35,7 +63,7 @@ pairs AS (
     FROM defense
 ),
 events AS (
-    SELECT game_id, row_pos, 0 AS sub_pos, period, pctimestring, score, eventmsgactiontype,
+    SELECT game_id, row_pos, row_content, 0 AS sub_pos, period, pctimestring, score, eventmsgactiontype,
         CASE WHEN (is_block OR is_steal) AND home_def THEN NULL ELSE homedescription END AS h,
         CASE WHEN (is_block OR is_steal) AND NOT home_def THEN NULL ELSE visitordescription END AS v,
         CASE WHEN split_case = 2 AND is_double THEN double_code || '.FOUL' ELSE neutraldescription END AS n,
@@ -45,7 +73,7 @@ events AS (
     FROM pairs
     WHERE split_case <> 3
     UNION ALL
-    SELECT game_id, row_pos, 1 AS sub_pos, period, pctimestring, score, eventmsgactiontype,
+    SELECT game_id, row_pos, row_content, 1 AS sub_pos, period, pctimestring, score, eventmsgactiontype,
         CASE WHEN split_case = 1 THEN (CASE WHEN hp THEN 'AST' ELSE homedescription END)
              WHEN split_case = 2 THEN homedescription
              WHEN home_def THEN homedescription END AS h,
@@ -76,8 +104,8 @@ ordered AS (
         last_value(p1t) OVER wall AS last_p1t,
         last_value(p2) OVER wall AS last_p2
     FROM texts
-    WINDOW w AS (PARTITION BY game_id ORDER BY row_pos, sub_pos),
-           wall AS (PARTITION BY game_id ORDER BY row_pos, sub_pos
+    WINDOW w AS (PARTITION BY game_id ORDER BY row_pos, row_content, sub_pos),
+           wall AS (PARTITION BY game_id ORDER BY row_pos, row_content, sub_pos
                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ),
 previous AS (

@@ -124,6 +124,18 @@ def _event(h, v, n, p1, p1t, p2, p2t) -> Column:
     )
 
 
+def content_key(columns: list[str]) -> Column:
+    """The whole raw row as one text, used to order rows that share a position.
+
+    Each value as text (NULL as ``\x02``), in column order, joined by
+    ``\x01``.  The feed gives no order among distinct rows at the same
+    position of a game; ordering them by this key (byte order) gives the same
+    play numbering in any engine that can state it.  It is compared only
+    when game and position tie.
+    """
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0002")) for c in columns])
+
+
 def split_events(
     raw: DataFrame, dedupe: bool = True, games: DataFrame | None = None, by_range: bool = False
 ) -> DataFrame:
@@ -237,12 +249,10 @@ def split_events(
         .otherwise(case_four)
     )
 
-    # A deterministic order for distinct raw rows that share a position.
-    tiebreak = F.xxhash64(*[F.col(c) for c in src.columns])
     exploded = src.select(
         "game_id",
         "row_pos",
-        tiebreak.alias("row_tiebreak"),
+        content_key(src.columns).alias("row_content"),
         "period",
         "pctimestring",
         "score",
@@ -252,7 +262,7 @@ def split_events(
     return exploded.select(
         "game_id",
         "row_pos",
-        "row_tiebreak",
+        "row_content",
         "sub_pos",
         first_present(F.col("ev.h"), F.col("ev.v"), F.col("ev.n")).alias("text"),
         F.col("ev.p1_id").alias("player1_id"),
@@ -267,7 +277,7 @@ def split_events(
 
 
 def _game_order() -> Window:
-    return Window.partitionBy("game_id").orderBy("row_pos", "row_tiebreak", "sub_pos")
+    return Window.partitionBy("game_id").orderBy("row_pos", "row_content", "sub_pos")
 
 
 def play_id(game_id: Column, pos: Column) -> Column:
