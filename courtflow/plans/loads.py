@@ -117,8 +117,13 @@ def load_transactions(feeds: Feeds, wh: Warehouse, mode: str = "append") -> Data
 def load_lineups(
     feeds: Feeds, wh: Warehouse, start: int = 2001, team_id_offset: int = 1, mode: str = "append"
 ) -> DataFrame:
-    """Load lineups; a player listed twice in one game is stored once."""
-    batch = one_row_per_key(tables.build_lineups(feeds.game_logs, start, team_id_offset), "lineup_id")
+    """Load lineups; a player listed twice in one game is stored once.
+
+    Merging rows per key already absorbs exact repeats (the smallest row of a
+    key is the same however often it repeats), so the logs are not
+    deduplicated separately: one exchange instead of two.
+    """
+    batch = one_row_per_key(tables.build_lineups(feeds.game_logs, start, team_id_offset, dedupe=False), "lineup_id")
     wh.load(batch, "lineups", mode)
     return wh.read("lineups")
 

@@ -81,13 +81,26 @@ def stream_lineups(
 ):
     """Start the lineups stream; returns the running query.
 
-    Keys already stored are skipped, so repeated log rows count once whichever
-    batches they arrive in.
+    Like the batch load, the table keeps the smallest row of each key,
+    whatever order and batches the log rows arrive in: each batch keeps its
+    smallest row per key, replaces a stored row only where the arriving row
+    is smaller (rare: a player logged under two teams of one game), and
+    appends keys not stored yet.  A replayed batch changes nothing.
     """
     wh.create("lineups")
+    row = ["game_id", "team_id", "player_id", "seconds"]
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        built = one_row_per_key(tables.build_lineups(batch, start, team_id_offset), "lineup_id")
+        built = one_row_per_key(tables.build_lineups(batch, start, team_id_offset, dedupe=False), "lineup_id")
+        built = built.checkpoint(eager=True)
+        stored = wh.read("lineups").select("lineup_id", F.struct(*row).alias("_stored"))
+        smaller = (
+            built.join(stored, "lineup_id", "inner")
+            .where(F.struct(*row) < F.col("_stored"))
+            .select("lineup_id", *row)
+        )
+        if not smaller.isEmpty():
+            wh.upsert(smaller, "lineups", check_unique=False)
         wh.append_new(built, "lineups", check_unique=False)
 
     source = (
