@@ -114,6 +114,7 @@ def test_repeated_play_rows(spark):
                       player1_id=0, player2_id=0, player3_id=0)
         return (game, pos, *[values[c] for c in REPLAY_COMPARED])
 
+    # Play texts, names and ids below are made up for this test.
     rows = [
         row("g1", 0, "Jump Ball"),
         row("g1", 1, "Smith 2' Layup (2 PTS)"),
@@ -185,6 +186,7 @@ def _clock_regressions_by_hand(rows):
 
 
 def test_play_clock_regressions(spark):
+    # Game ids and clocks below are made up for this test.
     g = "0021900001"
     rows = [
         (g + "0000", g, "1", "12:00"),

@@ -35,6 +35,7 @@ def _by_hand(rows, table, parent_keys):
 
 
 def test_lineup_rules_match_a_row_by_row_check(spark):
+    # Lineup rows made up for this test, with deliberately broken keys and references.
     rows = [
         ("1", "0021900001", 1, "7", 60),
         ("1", "0021900001", 2, "7", 30),            # key repeated

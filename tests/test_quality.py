@@ -29,6 +29,7 @@ def _player_reasons(rows):
 
 
 def test_player_reasons_on_odd_values(spark):
+    # Players made up for this test, with deliberately malformed heights and weights.
     rows = [
         (1, "Ann", "6-9", "215"),
         (2, "Bo", "7", "215.5"),

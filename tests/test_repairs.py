@@ -33,6 +33,7 @@ def _team(season, team, name, conference="East"):
 
 
 def test_correct_seeds_needs_season_name_and_old_seed(spark):
+    # Standings and team rows are made up for this test.
     standings = spark.createDataFrame(
         [_standing(2001, 1, 4), _standing(2001, 2, 4), _standing(2002, 1, 4), _standing(2001, 3, None)], STANDINGS
     )
