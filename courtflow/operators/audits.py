@@ -230,6 +230,42 @@ def standings_record_mismatches(games: DataFrame, standings: DataFrame) -> DataF
     return joined.where(differs)
 
 
+def team_season_records(games: DataFrame) -> DataFrame:
+    """Games, wins and losses per team, season and game type, split home and away.
+
+    ``games`` should hold final games.  Each game gives one row for the home
+    team and one for the away team; a tie counts as a game for both and a
+    win or loss for neither.  The grouping is combined map-side, so a team
+    that plays a large share of the games costs no more than any other.
+    """
+    home_won = F.col("home_score") > F.col("away_score")
+    away_won = F.col("away_score") > F.col("home_score")
+
+    def side(team: str, at_home: bool, won: Column, lost: Column) -> Column:
+        return F.struct(
+            F.col(team).alias("team_id"),
+            F.lit(at_home).alias("at_home"),
+            F.coalesce(won, F.lit(False)).alias("won"),
+            F.coalesce(lost, F.lit(False)).alias("lost"),
+        )
+
+    sides = games.select(
+        "season",
+        "game_type",
+        F.inline(F.array(side("home_team_id", True, home_won, away_won), side("away_team_id", False, away_won, home_won))),
+    ).where(F.col("team_id").isNotNull())
+    h, a = F.col("at_home"), ~F.col("at_home")
+    return sides.groupBy("season", "game_type", "team_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("won")).alias("wins"),
+        F.count_if(F.col("lost")).alias("losses"),
+        F.count_if(h & F.col("won")).alias("home_wins"),
+        F.count_if(h & F.col("lost")).alias("home_losses"),
+        F.count_if(a & F.col("won")).alias("away_wins"),
+        F.count_if(a & F.col("lost")).alias("away_losses"),
+    )
+
+
 def series_results(playoffs: DataFrame, games: DataFrame) -> DataFrame:
     """Games played and won by each side of every playoff series."""
     g = winners(games.where(F.col("series_id").isNotNull())).select("series_id", "game_id", "winner_id")

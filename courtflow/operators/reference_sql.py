@@ -226,6 +226,28 @@ QUERIES_OVER_EVENTS_AND_GAMES = {
 
 QUERIES_OVER_GAMES = {
     "build_games": "SELECT * FROM games",
+    "team_season_records": """
+        WITH final AS (
+            SELECT * FROM games WHERE game_id IN (
+                SELECT game_id FROM feed_schedule
+                WHERE substr(game_id, 1, 3) IN ('002', '004', '005') AND game_status IN (2, 3)
+                QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY landed_at DESC) = 1
+                    AND game_status = 3)
+        ), sides AS (
+            SELECT season, game_type, home_team_id AS team_id, true AS at_home,
+                   coalesce(home_score > away_score, false) AS won, coalesce(away_score > home_score, false) AS lost
+            FROM final
+            UNION ALL
+            SELECT season, game_type, away_team_id, false,
+                   coalesce(away_score > home_score, false), coalesce(home_score > away_score, false)
+            FROM final
+        )
+        SELECT season, game_type, team_id, count(*) AS games,
+               count_if(won) AS wins, count_if(lost) AS losses,
+               count_if(at_home AND won) AS home_wins, count_if(at_home AND lost) AS home_losses,
+               count_if(NOT at_home AND won) AS away_wins, count_if(NOT at_home AND lost) AS away_losses
+        FROM sides WHERE team_id IS NOT NULL
+        GROUP BY season, game_type, team_id""",
     "series_game_order": """
         SELECT series_id, game_id, game_time, series_game,
                CAST(row_number() OVER (PARTITION BY series_id ORDER BY game_time ASC NULLS LAST, game_id)

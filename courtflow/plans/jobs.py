@@ -224,6 +224,12 @@ def run_standings_record_mismatches(spark: SparkSession, feed_dir: str) -> DataF
     return audits.standings_record_mismatches(finals, built_standings(spark, feed_dir))
 
 
+def run_team_season_records(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Wins and losses per team, season and game type from final games, home and away."""
+    f = Feeds(spark, feed_dir)
+    return audits.team_season_records(tables.build_games(f.schedule, f.series_games, final_only=True))
+
+
 def run_series_results(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Games won by each side of every playoff series, after the series repairs."""
     f = Feeds(spark, feed_dir)

@@ -37,6 +37,7 @@ JOBS = {
     "player_lineup_minutes": jobs.run_player_lineup_minutes,
     "series_game_order": jobs.run_series_game_order,
     "play_clock_regressions": jobs.run_play_clock_regressions,
+    "team_season_records": jobs.run_team_season_records,
     "lineup_play_gaps": jobs.run_lineup_play_gaps,
     "build_games": jobs.run_build_games,
     "game_counts": jobs.run_game_counts,

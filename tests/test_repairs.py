@@ -173,3 +173,25 @@ def test_keep_latest_pick_equals_a_rank_per_player(spark):
     got = sorted((tuple(r) for r in repairs.keep_latest_pick(draft).collect()), key=repr)
     assert got == expected
     assert ("b", None, 5) in got and ("a", None, 4) not in got
+
+
+def test_team_season_records(spark):
+    # Games made up for this test.
+    games = spark.createDataFrame(
+        [
+            ("g1", 1, 100, 2, 90, 2019, 0, None, None),
+            ("g2", 2, 95, 1, 90, 2019, 0, None, None),
+            ("g3", 1, 80, 2, 80, 2019, 0, None, None),     # a tie: a game for both, no result
+            ("g4", 1, 70, 3, 90, 2019, 2, None, None),     # playoffs count apart
+            ("g5", None, 70, 3, 60, 2019, 0, None, None),  # unknown home team: only the away side counts
+        ],
+        GAMES,
+    )
+    got = {(r.season, r.game_type, r.team_id): tuple(r)[3:] for r in audits.team_season_records(games).collect()}
+    assert got == {
+        (2019, 0, 1): (3, 1, 1, 1, 0, 0, 1),
+        (2019, 0, 2): (3, 1, 1, 1, 0, 0, 1),
+        (2019, 0, 3): (1, 0, 1, 0, 0, 0, 1),
+        (2019, 2, 1): (1, 0, 1, 0, 1, 0, 0),
+        (2019, 2, 3): (1, 1, 0, 0, 0, 1, 0),
+    }
