@@ -103,6 +103,26 @@ def season_player_totals(box: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def player_season_minutes(lineups: DataFrame, games: DataFrame) -> DataFrame:
+    """Games, seconds played and rows without seconds per player, season and game type.
+
+    ``lineups`` holds one row per player and game (as stored).  Lineup rows
+    of games not in ``games`` are left out.  The season grouping is combined
+    map-side, so a player in a large share of the games costs no more than
+    any other.
+    """
+    g = games.select("game_id", "season", "game_type")
+    return (
+        lineups.join(g, "game_id", "inner")
+        .groupBy("season", "game_type", "player_id")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.sum("seconds").cast("bigint").alias("seconds"),
+            F.count_if(F.col("seconds").isNull()).alias("null_seconds"),
+        )
+    )
+
+
 def team_possessions(plays: DataFrame) -> DataFrame:
     """Possessions ended and plays per team and game."""
     return (

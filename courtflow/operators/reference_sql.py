@@ -248,6 +248,17 @@ QUERIES_OVER_GAMES = {
                count_if(NOT at_home AND won) AS away_wins, count_if(NOT at_home AND lost) AS away_losses
         FROM sides WHERE team_id IS NOT NULL
         GROUP BY season, game_type, team_id""",
+    "player_season_minutes": f"""
+        WITH l AS ({LINEUPS_SQL}),
+        one AS (
+            SELECT * FROM l
+            QUALIFY row_number() OVER (PARTITION BY lineup_id
+                ORDER BY game_id, team_id NULLS FIRST, player_id, seconds NULLS FIRST) = 1
+        )
+        SELECT g.season, g.game_type, o.player_id, count(*) AS games,
+               CAST(sum(o.seconds) AS BIGINT) AS seconds, count_if(o.seconds IS NULL) AS null_seconds
+        FROM one o JOIN games g ON g.game_id = o.game_id
+        GROUP BY g.season, g.game_type, o.player_id""",
     "series_game_order": """
         SELECT series_id, game_id, game_time, series_game,
                CAST(row_number() OVER (PARTITION BY series_id ORDER BY game_time ASC NULLS LAST, game_id)

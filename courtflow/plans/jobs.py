@@ -230,6 +230,13 @@ def run_team_season_records(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.team_season_records(tables.build_games(f.schedule, f.series_games, final_only=True))
 
 
+def run_player_season_minutes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Seconds played per player, season and game type, from lineups as stored (one row per key)."""
+    logs = Feeds(spark, feed_dir).game_logs
+    lineups = relational.one_row_per_key(tables.build_lineups(logs, dedupe=False), "lineup_id")
+    return audits.player_season_minutes(lineups, built_games(spark, feed_dir))
+
+
 def run_series_results(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Games won by each side of every playoff series, after the series repairs."""
     f = Feeds(spark, feed_dir)

@@ -205,3 +205,17 @@ def test_play_clock_regressions(spark):
     got = sorted(tuple(r) for r in audits.play_clock_regressions(plays).collect())
     assert got == _clock_regressions_by_hand(rows)
     assert {r[0] for r in got} == {g + "0002", g + "10000", "g20001"}
+
+
+def test_player_season_minutes(spark):
+    # Lineup rows and games made up for this test.
+    lineups = spark.createDataFrame(
+        [("g1", "7", 600), ("g2", "7", None), ("g3", "7", 300), ("g9", "7", 100), ("g1", "8", 0)],
+        "game_id string, player_id string, seconds smallint",
+    )
+    games = spark.createDataFrame(
+        [("g1", 2019, 0), ("g2", 2019, 0), ("g3", 2019, 2)], "game_id string, season smallint, game_type smallint"
+    )
+    got = {(r.season, r.game_type, r.player_id): (r.games, r.seconds, r.null_seconds)
+           for r in audits.player_season_minutes(lineups, games).collect()}
+    assert got == {(2019, 0, "7"): (2, 600, 1), (2019, 2, "7"): (1, 300, 0), (2019, 0, "8"): (1, 0, 0)}

@@ -38,6 +38,7 @@ JOBS = {
     "series_game_order": jobs.run_series_game_order,
     "play_clock_regressions": jobs.run_play_clock_regressions,
     "team_season_records": jobs.run_team_season_records,
+    "player_season_minutes": jobs.run_player_season_minutes,
     "lineup_play_gaps": jobs.run_lineup_play_gaps,
     "build_games": jobs.run_build_games,
     "game_counts": jobs.run_game_counts,
