@@ -100,12 +100,15 @@ def literal_map(mapping: dict) -> Column:
 
 
 def game_type_map() -> Column:
+    """Game-id prefix to game type, as a map column."""
     return literal_map(GAME_TYPES)
 
 
 def foul_type_map() -> Column:
+    """Upper-cased foul key to stored foul type, as a map column."""
     return literal_map(FOUL_TYPES)
 
 
 def state_zone_map() -> Column:
+    """State to time zone, as a map column."""
     return literal_map(STATE_ZONES)
