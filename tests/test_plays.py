@@ -120,3 +120,15 @@ def test_game_landed_many_times_is_deduplicated_before_the_game_shuffle(spark):
     assert sorted(deduped.collect()) == sorted(plays.distinct_raw_plays(once).collect())
     cols = list(plays.PLAYS_COLUMNS)
     assert sorted(plays.build_plays(many).select(*cols).collect()) == sorted(plays.build_plays(once).select(*cols).collect())
+
+
+def test_audit_plans_keep_their_shuffles_few(spark, sf01):
+    raw = Feeds(spark, sf01).plays
+    repeated = audits.repeated_play_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    assert repeated.count("Exchange") == 1
+    box = audits.box_score(plays.build_plays(raw))
+    totals = audits.season_player_totals(box, build_games(Feeds(spark, sf01).schedule, Feeds(spark, sf01).series_games))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    # Games played is a plain count after merging per game: no distinct-count expansion.
+    assert "Expand" not in plan
+    assert plan.count("Exchange hashpartitioning(season") == 1
