@@ -173,6 +173,8 @@ def test_keep_latest_pick_equals_a_rank_per_player(spark):
     got = sorted((tuple(r) for r in repairs.keep_latest_pick(draft).collect()), key=repr)
     assert got == expected
     assert ("b", None, 5) in got and ("a", None, 4) not in got
+    # A per-player maximum, not a window holding each player's rows in one task.
+    assert "Window" not in repairs.keep_latest_pick(draft)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_team_season_records(spark):
