@@ -378,6 +378,11 @@ def run_join_plays_games(spark: SparkSession, feed_dir: str, names=("FG Make", "
 # --- repairs -------------------------------------------------------------
 
 
+def run_correct_seeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Standings with the known wrong playoff seeds replaced (the default corrections)."""
+    return corrected_standings(spark, feed_dir).select("team_season_id", "season", "team_id", "playoff_seed")
+
+
 def run_infer_series(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Round and series id inferred from seeds and conferences for playoff games without a series."""
     return repairs.infer_series(built_games(spark, feed_dir), built_standings(spark, feed_dir), built_teams(spark, feed_dir))
