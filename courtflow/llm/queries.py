@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtflow.llm.chat import rotate_perspectives
 from courtflow.llm.exact_dedup import group_equal_texts
+from courtflow.llm.near_dedup import group_near_duplicates
 from courtflow.llm.packing import pack, tokenize
 from courtflow.llm.sharding import shard_by_bytes
 
@@ -49,3 +50,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once with each participant as the assistant."""
     return rotate_perspectives(table(spark, folder, "conversations"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates, on shingles of four words."""
+    return group_near_duplicates(table(spark, folder, "documents"), width=4)
