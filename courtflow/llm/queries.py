@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.chat import rotate_perspectives
 from courtflow.llm.exact_dedup import group_equal_texts
+from courtflow.llm.language_id import fit_languages, language
 from courtflow.llm.near_dedup import group_near_duplicates
 from courtflow.llm.packing import pack, tokenize
 from courtflow.llm.sharding import shard_by_bytes
+from courtflow.llm.toxicity import fit_toxicity, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """The fold of a document, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of equal texts and whether it stays."""
     return group_equal_texts(table(spark, folder, "documents"))
@@ -55,3 +62,23 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates, on shingles of four words."""
     return group_near_duplicates(table(spark, folder, "documents"), width=4)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned on four fifths of the labels; the rest is held out."""
+    docs = table(spark, folder, "documents")
+    model = fit_toxicity(docs, table(spark, folder, "labels").where(fold(5) != 0))
+    scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity(docs, model).alias("found"))
+    score = F.col("found.score")
+    return scored.select(
+        "doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "found.evidence"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned on three quarters of them; the rest is held out."""
+    docs = table(spark, folder, "documents")
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = fit_languages(docs.where(fold(4) != 2), pieces)
+    scored = docs.select("doc_id", (fold(4) == 2).alias("held_out"), language(docs, model).alias("found"))
+    return scored.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
