@@ -13,6 +13,7 @@ from courtflow.llm.language_id import fit_languages, language
 from courtflow.llm.near_dedup import group_near_duplicates
 from courtflow.llm.packing import pack, tokenize
 from courtflow.llm.sharding import shard_by_bytes
+from courtflow.llm.suffix_dedup import remove_repeated_strings
 from courtflow.llm.toxicity import fit_toxicity, toxicity
 
 
@@ -82,3 +83,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.where(fold(4) != 2), pieces)
     scored = docs.select("doc_id", (fold(4) == 2).alias("held_out"), language(docs, model).alias("found"))
     return scored.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100-byte strings from earlier places, and a digest of the rest."""
+    lengths = F.transform("spans", lambda s: s["stop"] - s["start"])
+    return remove_repeated_strings(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
