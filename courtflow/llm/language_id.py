@@ -146,7 +146,7 @@ def fit_languages(
     counts = counts.withColumn("place", F.row_number().over(often)).where(F.col("place") <= most_words)
     models = counts.drop("place").groupBy("lang").applyInPandas(fit, "lang string, chances array<double>").collect()
     models.sort(key=lambda r: r["lang"])
-    chances = np.array([r["chances"] for r in models]).reshape(len(models), -1).T
+    chances = np.array([r["chances"] for r in models]).reshape(len(models), len(known) + 1).T
     return LanguageModel([r["lang"] for r in models], known, chances)
 
 

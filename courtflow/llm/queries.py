@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.chat import rotate_perspectives
+from courtflow.llm.chunk_dedup import repeated_passages
+from courtflow.llm.decontamination import find_benchmark_items
 from courtflow.llm.exact_dedup import group_equal_texts
 from courtflow.llm.language_id import fit_languages, language
 from courtflow.llm.near_dedup import group_near_duplicates
@@ -95,3 +97,13 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def passages_to_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of the documents that repeat earlier ones, with the document of the first copy."""
+    return repeated_passages(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

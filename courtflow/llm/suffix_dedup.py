@@ -10,7 +10,7 @@ the suffixes of the others are sorted.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -208,10 +208,16 @@ def equal_strings(body: bytes, at: np.ndarray, group: np.ndarray, length: int) -
     cuts = np.flatnonzero(np.diff(tied)) + 1
     places = (at + SHALLOW).tolist()
     rest = length - SHALLOW
-    for members in np.split(order, cuts):
+    members, cuts = order.tolist(), [0, *cuts.tolist(), len(order)]
+    for start, stop in zip(cuts, cuts[1:], strict=False):
+        own = members[start:stop]
+        strings = [body[places[m] : places[m] + rest] for m in own]
+        if strings.count(strings[0]) == len(own):
+            yield own
+            continue
         trie = BlindTrie()
-        for m in members.tolist():
-            trie.add(body[places[m] : places[m] + rest], m)
+        for m, string in zip(own, strings, strict=True):
+            trie.add(string, m)
         yield from (own for own in trie.leaves() if len(own) > 1)
 
 
@@ -227,11 +233,13 @@ def _sort_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         group = mix(gram.view(np.uint64)[owner] + (back[owner] - nth).astype(np.uint64) * np.uint64(BASE))
         places = start[owner] + nth
         again = np.zeros(len(owner), bool)
-        for members in equal_strings(b"".join(bodies), first[owner] + nth, group, length):
-            found = np.array(members)
-            docs, starts = doc[owner[found]], places[found]
-            least = docs == docs.min()
-            again[found] = ~(least & (starts == starts[least].min()))
+        sets = list(equal_strings(b"".join(bodies), first[owner] + nth, group, length))
+        if sets:
+            found = np.fromiter(chain.from_iterable(sets), np.int64)
+            own_set = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            found = found[np.lexsort((places[found], doc[owner[found]], own_set))]
+            least = found[np.flatnonzero(np.diff(own_set, prepend=-1))][own_set]
+            again[found] = (doc[owner[found]] != doc[owner[least]]) | (places[found] != places[least])
         marked = owner[again]
         ones = np.ones(len(marked), np.int64)
         return _batch([doc[marked], places[again], ones, gram[marked], ones, ones > 0], MARKS)
@@ -256,15 +264,12 @@ def _sort_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         yield settle(pa.Table.from_batches(held))
 
 
-def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Spans ``(start, stop)`` as disjoint ones that do not touch."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(stop, out[-1][1])
-        else:
-            out.append((start, stop))
-    return out
+def merge(start: np.ndarray, stop: np.ndarray) -> list[tuple[int, int]]:
+    """Spans as disjoint ones that do not touch, in order."""
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(stop[order])
+    new = np.flatnonzero(np.append(True, start[1:] > reach[:-1])[: len(start)])
+    return list(zip(start[new].tolist(), reach[np.append(new[1:], len(start)) - 1][: len(new)].tolist(), strict=True))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -303,7 +308,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             for doc, text, found in zip(batch["doc"].to_pylist(), batch["text"], batch["spans"], strict=True):
                 body = (text.as_py() or "").encode()
-                gone = merge([(s["start"], s["start"] + s["n"] + length - 1) for s in found.as_py() or []])
+                gone = []
+                if found.is_valid:
+                    start, n = (c.to_numpy() for c in found.values.flatten())
+                    gone = merge(start, start + n + length - 1)
                 edges = [0, *(x for span in gone for x in span), len(body)]
                 kept = b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 ranges = pa.array([[{"start": a, "stop": b} for a, b in gone]], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))

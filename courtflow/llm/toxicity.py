@@ -37,7 +37,7 @@ class BlockMaxIndex:
         new = np.flatnonzero(np.diff(self.term * (self.blocks + 1) + self.block, prepend=-1))
         self.max_block, self.max_weight = self.block[new], np.maximum.reduceat(self.weight, new) if len(new) else new
         terms, at = np.unique(self.term, return_index=True)
-        at, ends = at, np.append(at[1:], len(self.term))
+        ends = np.append(at, len(self.term))[1:]
         tops, top_ends = np.searchsorted(new, at), np.searchsorted(new, ends)
         rows = zip(terms.tolist(), at, ends, tops, top_ends, strict=True)
         self.terms = {t: (slice(a, b), slice(c, d)) for t, a, b, c, d in rows}

@@ -49,17 +49,23 @@ class Words:
     hash: np.ndarray
 
 
-def find_words(texts: list[bytes], parts: np.ndarray = SPACE, fold: np.ndarray = LOWER) -> Words:
-    """Split texts at the bytes that ``parts`` marks, and hash their words as ``fold`` maps their bytes."""
+def find_words(texts: list[bytes], parts: np.ndarray = SPACE, points: bool = False) -> Words:
+    """Split texts at the bytes that ``parts`` marks, and hash their lower-cased words.
+
+    With ``points`` a point or comma between digits belongs to the number.
+    """
     raw = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     ends = np.cumsum(lengths)
     inside = np.zeros(len(raw) + 1, np.int8)
     inside[1:] = ~parts[raw]
+    if points:
+        digit = (raw >= 48) & (raw <= 57)
+        inside[2:-1] |= digit[:-2] & digit[2:] & ((raw[1:-1] == 44) | (raw[1:-1] == 46))
     inside[ends] = 0
     edges = np.diff(inside)
     start, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    folded = fold[raw]
+    folded = LOWER[raw]
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(raw)), out=sums[1:])
     hashes = mix((sums[stop] - sums[start]) * powers(INVERSE, len(raw))[start])
