@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -17,26 +19,55 @@ from courtflow.llm.staging import stage
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+#: Stands between words that are encoded together; a token of its own.
+BETWEEN = "\x01"
+#: Punctuation that the tokenizer parts from the word before it.
+TAIL = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+
+
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit bytes, remembered for the first ``most`` words met."""
+    """Token ids of words as little-endian 32-bit bytes; forgets all after ``most`` words."""
 
     def __init__(self, tokenizer: str, most: int):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) < self.most:
-            self[word] = ids
-        return ids
+        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words in one call, which costs half of a call for each."""
+        together = [w for w in words if BETWEEN.encode() not in w]
+        self.update({w: self.encode(w.decode()).tobytes() for w in words if BETWEEN.encode() in w})
+        for at in range(0, len(together), 500):
+            part = together[at : at + 500]
+            ids = self.encode("".join(f" {w.decode()} {BETWEEN}" for w in part))
+            cuts = np.flatnonzero(ids == self.between).tolist()
+            ids = ids.tobytes()
+            starts = [0, *(4 * c + 4 for c in cuts)]
+            self.update({w: ids[a : 4 * b] for w, a, b in zip(part, starts, cuts, strict=False)})
 
     def text(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if len(self) > self.most:
+            self.clear()
+        # Only ASCII letters are lowered here; the tokenizer lowers all.
+        words = TAIL.sub(rb" \1", text.encode().lower()).replace(b"\n", b" ").split(b" ")
+        new = [w for w in set(words) if w not in self]
+        if new:
+            self.learn(new)
+        return b"".join(map(self.__getitem__, words))
+
+
+@cache
+def word_ids(tokenizer: str, most: int) -> WordIds:
+    """The words that a Python worker remembers from task to task."""
+    return WordIds(tokenizer, most)
 
 
 def tokenize(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, cached_words: int = 400_000
+    docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, cached_words: int = 600_000
 ) -> DataFrame:
     """Each document's token ids followed by ``end_id``, cut into pieces of at most ``capacity``.
 
@@ -49,7 +80,7 @@ def tokenize(
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(vocabulary, cached_words), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(vocabulary, cached_words), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):

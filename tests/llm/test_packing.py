@@ -35,6 +35,7 @@ def check_places(rows, capacity):
 
 def test_pieces_hold_the_tokenizers_ids(spark):
     texts = [None, "", "It's  A\ttest.\r\nOf words and Ünïcode, ΣΑΣ 12 é ́x", "<|endoftext|> a<|startoftext|>", "long words " * 3000]
+    texts += ["It's. x's, y.. z., a,b\x01c \x01 \x01\x01, 5. É. é, K. \u212a. e\u0301. E\u0301, .\n, end."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = defaultdict(list)
     for r in tokenize(docs, VOCABULARY, 1000, cached_words=3).orderBy("doc_id", "piece").collect():
