@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -16,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from courtflow.llm.words import BASE
+
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Longer runs of letters are scored in parts of this length, which keeps products in a double's range.
 LONGEST = 24
@@ -51,14 +52,45 @@ def pieces_of(word: str, known: dict[str, int], longest: int) -> list[tuple[int,
     return found
 
 
-def forward(word: str, known: dict[str, int], chances: np.ndarray, longest: int) -> list[np.ndarray]:
-    """For every position, the probability of all segmentations up to it; one column per language."""
-    sums = [np.ones(chances.shape[1])] + [np.zeros(chances.shape[1])] * len(word)
-    for start, stop, piece in pieces_of(word, known, longest):
-        sums[stop] = sums[stop] + sums[start] * chances[piece]
+def _hashes(words: list[str]) -> np.ndarray:
+    """Hashes of all prefixes of words of up to ``LONGEST`` letters, one row per word."""
+    letters = np.array(words, f"<U{LONGEST}").view(np.uint32).reshape(len(words), LONGEST)
+    sums = np.zeros((LONGEST + 1, len(words)), np.uint64)
+    for at in range(LONGEST):
+        sums[at + 1] = sums[at] * np.uint64(BASE) + letters[:, at]
     return sums
 
 
+class Segmentations:
+    """The forward algorithm for many words at once."""
+
+    def __init__(self, known: dict[str, int], chances: np.ndarray):
+        pieces = [p for p in known if len(p) <= LONGEST]
+        sizes = np.array([len(p) for p in pieces], int)
+        hashes = _hashes(pieces)[sizes, np.arange(len(pieces))]
+        order = np.argsort(hashes)
+        self.hashes, self.longest = np.append(hashes[order], np.uint64(0)), int(sizes.max(initial=1))
+        # The last rows stand for what is no piece: nothing, or an unknown letter.
+        places = np.array([known[p] for p in pieces], int)[order]
+        self.chances = np.vstack([chances[places], np.zeros(chances.shape[1]), chances[-1]])
+
+    def chance(self, words: list[str]) -> np.ndarray:
+        """Each word's probability in each language, summed over all ways to cut it; longest words first."""
+        words = sorted(words, key=len, reverse=True)
+        sizes, prefix = np.array([len(w) for w in words], int), _hashes(words)
+        none = len(self.hashes) - 1
+        sums = np.zeros((LONGEST + 1, len(words), self.chances.shape[1]))
+        sums[0] = 1
+        for stop in range(1, int(sizes.max(initial=0)) + 1):
+            on = np.searchsorted(-sizes, -stop, side="right")  # words that reach this far
+            for size in range(1, min(stop, self.longest) + 1):
+                part = prefix[stop, :on] - prefix[stop - size, :on] * np.uint64(pow(BASE, size, 1 << 64))
+                piece = np.searchsorted(self.hashes[:none], part)
+                piece = np.where(self.hashes[piece] == part, piece, none + (size == 1))
+                sums[stop, :on] += sums[stop - size, :on] * self.chances[piece]
+        return sums[sizes, np.arange(len(words))]
+
+
 def expected_counts(counts: dict[str, int], known: dict[str, int], chances: np.ndarray) -> np.ndarray:
     """How often each piece is used in the words, over all their segmentations by probability."""
     used, longest = np.zeros(len(chances)), max(map(len, known), default=1)
@@ -81,28 +113,37 @@ class LanguageModel:
     languages: list[str]
     known: dict[str, int]
     chances: np.ndarray
-    remembered: int = 300_000
+    remembered: int = 1_000_000
 
     def __post_init__(self) -> None:
-        self.longest, self.rows, self.logs = max(map(len, self.known), default=1), {}, array("d")
-
-    def row(self, word: str) -> int:
-        self.rows[word] = at = len(self.rows)
-        self.logs.extend(np.log(forward(word, self.known, self.chances, self.longest)[-1]))
-        return at
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its probability; ``und`` and 0 without letters."""
-        words = words_of(text)
-        if not words or not self.languages:
-            return "und", 0.0
+        self.segmentations = Segmentations(self.known, self.chances) if self.languages else None
+        self.rows: dict[str, int] = {}
+        self.logs = np.empty((0, len(self.languages)))
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the log probabilities of new words; forget the old ones when there are too many."""
         if len(self.rows) > self.remembered:
-            self.rows, self.logs = {}, array("d")
-        known, row = self.rows.get, self.row
-        at = [i if (i := known(w)) is not None else row(w) for w in words]
-        total = np.frombuffer(self.logs).reshape(-1, len(self.languages))[at].sum(0)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+            self.rows, self.logs = {}, self.logs[:0]
+        new = sorted((w for w in words if w not in self.rows), key=len, reverse=True)
+        found = [np.log(self.segmentations.chance(new[at : at + 5000])) for at in range(0, len(new), 5000)]
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+        self.logs = np.concatenate([self.logs, *found])
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Each text's most likely language and its probability; ``und`` and 0 without letters."""
+        found = []
+        for at in range(0, len(texts), 500):
+            words = [words_of(t) for t in texts[at : at + 500]]
+            if self.languages:
+                self.learn(set().union(*words))
+            for own in words:
+                if not own or not self.languages:
+                    found.append(("und", 0.0))
+                    continue
+                total = self.logs[list(map(self.rows.__getitem__, own))].sum(0)
+                best = int(total.argmax())
+                found.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return found
 
 
 def fit_languages(
@@ -162,6 +203,6 @@ def language(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
 
     @F.pandas_udf("struct<lang: string, score: double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(shared.value.predict, texts), columns=["lang", "score"], index=texts.index)
+        return pd.DataFrame(shared.value.predict(list(texts)), columns=["lang", "score"], index=texts.index)
 
     return predict(docs[text])

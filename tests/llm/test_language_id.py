@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from courtflow.llm.language_id import expected_counts, fit_languages, forward, language
+from courtflow.llm.language_id import Segmentations, expected_counts, fit_languages, language
 from courtflow.llm.queries import document_languages, table
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -26,7 +26,7 @@ def test_sums_equal_all_segmentations():
     for word in ("▁a", "▁abab", "▁bbaba"):
         ways = {tuple(s): np.prod(chances[s]) for s in segmentations(word, known)}
         column = np.append(chances, 0)[:, None]
-        assert forward(word, known, column, 3)[-1][0] == pytest.approx(sum(ways.values()))
+        assert Segmentations(known, column).chance([word])[0, 0] == pytest.approx(sum(ways.values()))
         used = sum(np.bincount(s, minlength=len(known) + 1) * p for s, p in ways.items()) / sum(ways.values())
         assert expected_counts({word: 1}, known, np.append(chances, 0)) == pytest.approx(used)
 
