@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtflow.operators.plays import GAME_ROWS_LIMIT, largest_game_rows
 from courtflow.operators.relational import distinct_keys, filter_in
 
 STAT_COLUMNS = (
@@ -184,7 +183,7 @@ def game_counts(games: DataFrame) -> DataFrame:
 
 def lineup_coverage(games: DataFrame, lineups: DataFrame) -> DataFrame:
     """Distinct games per season and type that have lineups."""
-    return _count_games(games.join(lineups.select("game_id"), "game_id", "left_semi"))
+    return _count_games(games.join(lineups.select("game_id").distinct(), "game_id", "left_semi"))
 
 
 def playoff_coverage(games: DataFrame, playoffs: DataFrame) -> DataFrame:
@@ -351,29 +350,23 @@ REPLAY_COMPARED = (
 )
 
 
-def repeated_play_rows(raw_plays: DataFrame, game_rows_limit: int | None = GAME_ROWS_LIMIT) -> DataFrame:
+def repeated_play_rows(raw_plays: DataFrame) -> DataFrame:
     """Raw play rows landed again, or replayed at the next position.
 
     ``landed_again``: a (game, position) that occurs more than once, with its
     number of copies.  ``replayed``: a row whose fields all equal (NULL equal
     to NULL) those of a row at the previous position of the same game.
 
-    One hash exchange by ``game_id`` carries everything: raw rows are counted
-    per distinct field variant, then one window over each game ordered by
+    Raw rows are counted per distinct field variant, combined map-side, so copies
+    of a game landed over and over collapse inside each task.  After the exchange
+    by ``game_id`` one window over each game ordered by
     position gives every variant the copies at its position (a
     ``rangeBetween(0, 0)`` frame) and the variants one position back (a
     ``rangeBetween(-1, -1)`` frame, so only the few variants of a single
-    position are held).  Both findings come out of that single pass.  When
-    one game holds more raw rows than ``game_rows_limit`` (the same response
-    landed over and over), the copies are counted before the game exchange
-    instead, so map-side combining collapses them inside each task.
+    position are held).  Both findings come out of that single pass.
     """
     keys = ["game_id", "row_pos", *REPLAY_COMPARED]
-    projected = raw_plays.select(*keys)
-    if game_rows_limit is not None and largest_game_rows(projected) > game_rows_limit:
-        counted = projected.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).repartition("game_id")
-    else:
-        counted = projected.repartition("game_id").groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counted = raw_plays.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).repartition("game_id")
     fields = F.struct(*REPLAY_COMPARED)
     by_pos = Window.partitionBy("game_id").orderBy("row_pos")
     windowed = counted.select(

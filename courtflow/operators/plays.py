@@ -59,51 +59,20 @@ PLAYS_COLUMNS = (
 )
 
 
-# Raw rows of one game above which exact copies are removed before the game
-# shuffle.  A real game has a few hundred rows; many more means the same
-# response landed over and over, and those copies must not all reach one task.
-GAME_ROWS_LIMIT = 100_000
-
-
-def largest_game_rows(raw: DataFrame) -> int:
-    """Raw rows of the largest game: one job over the ``game_id`` column only,
-    combined map-side, so a hot game costs no more than any other."""
-    top = raw.groupBy("game_id").count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def distinct_raw_plays(
-    raw: DataFrame,
-    games: DataFrame | None = None,
-    by_range: bool = False,
-    game_rows_limit: int | None = GAME_ROWS_LIMIT,
-) -> DataFrame:
+def distinct_raw_plays(raw: DataFrame, by_range: bool = False) -> DataFrame:
     """Raw play rows with exact repeats counted once, clustered by game.
 
     A game landed twice, or a partial landing followed by the full one, gives
-    rows that repeat exactly.  Hash-partitioning by ``game_id`` first lets the
-    de-duplication and every later per-game window reuse one exchange.
-    ``games`` (a ``game_id`` column, too long to broadcast) keeps only those
-    games: a shuffled hash semi join does the ``game_id`` exchange itself, so
-    the raw rows still move once and the hash table per task holds only that
-    task's share of the ids.  ``by_range`` clusters by ranges of ``game_id``
-    instead of hashes: each task then holds a contiguous run of games, which
-    a loader can write without another exchange.  The ranges are sampled
-    from the raw scan, before any parsing work.
-
-    When the largest game holds more than ``game_rows_limit`` raw rows, exact
-    copies are first removed by a distinct on whole rows: its map-side
-    partial aggregation collapses the copies in each task before anything is
-    shuffled, so a game landed thousands of times reaches its task as one
-    copy.  ``None`` skips the check.
+    rows that repeat exactly.  They are removed by a distinct on whole rows,
+    whose map-side partial aggregation collapses the copies in each task before
+    anything is shuffled: a game landed thousands of times reaches its task as
+    one copy.  The exchange on ``game_id`` that follows serves every later
+    per-game window.  ``by_range`` clusters by ranges of ``game_id`` instead of
+    hashes: each task then holds a contiguous run of games, which a loader can
+    write without another exchange.
     """
-    if game_rows_limit is not None and largest_game_rows(raw) > game_rows_limit:
-        raw = raw.dropDuplicates()
-    if games is None:
-        clustered = raw.repartitionByRange("game_id") if by_range else raw.repartition("game_id")
-    else:
-        clustered = raw.join(games.select("game_id").hint("shuffle_hash"), "game_id", "left_semi")
-    return clustered.dropDuplicates()
+    distinct = raw.dropDuplicates()
+    return distinct.repartitionByRange("game_id") if by_range else distinct.repartition("game_id")
 
 
 _EVENT_ARRAY = (
@@ -136,9 +105,7 @@ def content_key(columns: list[str]) -> Column:
     return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0002")) for c in columns])
 
 
-def split_events(
-    raw: DataFrame, dedupe: bool = True, games: DataFrame | None = None, by_range: bool = False
-) -> DataFrame:
+def split_events(raw: DataFrame, dedupe: bool = True, by_range: bool = False) -> DataFrame:
     """Split each raw row into zero, one or two events.
 
     The first matching case applies:
@@ -158,13 +125,9 @@ def split_events(
 
     Returns one row per event with ``sub_pos`` (0 or 1) and ``text``, the
     first present of the event's home, visitor and neutral descriptions.
-    ``games`` optionally keeps only those games and ``by_range`` picks range
-    clustering (see ``distinct_raw_plays``).
+    ``by_range`` picks range clustering (see ``distinct_raw_plays``).
     """
-    if dedupe:
-        src = distinct_raw_plays(raw, games, by_range)
-    else:
-        src = raw if games is None else raw.join(games.select("game_id"), "game_id", "left_semi")
+    src = distinct_raw_plays(raw, by_range) if dedupe else raw
     h, v, n = F.col("homedescription"), F.col("visitordescription"), F.col("neutraldescription")
     p1, p1t = F.col("player1_id"), F.col("player1_team_id")
     p2, p2t = F.col("player2_id"), F.col("player2_team_id")
@@ -581,10 +544,9 @@ def plays_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def build_plays(raw_plays: DataFrame, games: DataFrame | None = None, by_range: bool = False) -> DataFrame:
+def build_plays(raw_plays: DataFrame, by_range: bool = False) -> DataFrame:
     """The plays table: split, numbered, score-filled, attributed and classified.
 
-    ``games`` (a ``game_id`` column) optionally keeps only those games;
     ``by_range`` clusters the result by contiguous ranges of games.
     """
-    return plays_from_events(split_events(raw_plays, games=games, by_range=by_range))
+    return plays_from_events(split_events(raw_plays, by_range=by_range))

@@ -36,10 +36,15 @@ def bad_player_rows(players: DataFrame) -> DataFrame:
     )
 
 
-def bad_schedule_rows(schedule: DataFrame) -> DataFrame:
+def has_bad_time() -> F.Column:
+    """A schedule row whose start time cannot be read."""
     utc_bad = ~F.coalesce(F.col("game_date_time_utc").rlike(FEED_TIME_PATTERN), F.lit(False))
     home_missing = (F.col("season") >= HOME_TIME_FROM) & ~present(F.col("home_team_time"))
-    return _report(schedule.where(utc_bad | home_missing), "feed_schedule", "game_id", "bad_time")
+    return F.coalesce(utc_bad | home_missing, F.lit(False))
+
+
+def bad_schedule_rows(schedule: DataFrame) -> DataFrame:
+    return _report(schedule.where(has_bad_time()), "feed_schedule", "game_id", "bad_time")
 
 
 def is_unknown_foul() -> F.Column:

@@ -7,15 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lists longer than this are joined as a DataFrame instead of an IN list.
-IN_LIST_LIMIT = 1000
-
 
 def filter_in(df: DataFrame, column: str, values: Iterable | DataFrame | None) -> DataFrame:
     """Rows whose ``column`` is in ``values``; ``None`` means no filter.
 
-    A short Python list becomes an ``IN`` predicate that reaches the Parquet
-    scan; a long list, or a DataFrame of values, becomes a left-semi join.
+    A Python list becomes an ``IN`` predicate that reaches the Parquet scan; a
+    DataFrame of values becomes a left-semi join.
     NULL never matches, and repeated values change nothing.
     """
     if values is None:
@@ -24,11 +21,7 @@ def filter_in(df: DataFrame, column: str, values: Iterable | DataFrame | None) -
         keys = values.select(F.col(values.columns[0]).alias("_key")).distinct()
         return df.join(keys, F.col(column) == F.col("_key"), "left_semi")
     vals = list(dict.fromkeys(values))
-    if len(vals) <= IN_LIST_LIMIT:
-        return df.where(F.col(column).isin(vals)) if vals else df.where(F.lit(False))
-    spark = df.sparkSession
-    keys = spark.createDataFrame([(v,) for v in vals], [column]).withColumnRenamed(column, "_key")
-    return df.join(keys, F.col(column) == F.col("_key"), "left_semi")
+    return df.where(F.col(column).isin(vals)) if vals else df.where(F.lit(False))
 
 
 def skip_existing(batch: DataFrame, stored: DataFrame, batch_key: str, key: str) -> DataFrame:
@@ -45,7 +38,7 @@ def skip_existing(batch: DataFrame, stored: DataFrame, batch_key: str, key: str)
 
 def pending_games(games: DataFrame, plays: DataFrame, start: int = 2001, end: int = 2020) -> DataFrame:
     """Games in the season range that have no stored plays yet."""
-    stored = plays.select("game_id")
+    stored = plays.select("game_id").distinct()
     return (
         games.where(F.col("season").between(start, end))
         .join(stored, "game_id", "left_anti")

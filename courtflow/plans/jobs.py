@@ -192,7 +192,9 @@ def run_play_clock_regressions(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def run_unclassified_events(spark: SparkSession, feed_dir: str, season: int = 2005) -> DataFrame:
     """Audit: a season's plays with a team and a player but no event name."""
-    return audits.unclassified_events(built_plays(spark, feed_dir), built_games(spark, feed_dir), season)
+    games = built_games(spark, feed_dir).where(F.col("season") == season)
+    raw = Feeds(spark, feed_dir).plays.join(games.select("game_id"), "game_id", "left_semi")
+    return audits.unclassified_events(plays.build_plays(raw), games, season)
 
 
 def run_repeated_play_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -453,7 +455,8 @@ def quarantine_and_load(spark: SparkSession, feed_dir: str, warehouse_root: str
         return stored_report.where(F.col("table_name") == table).select("row_key").distinct()
 
     players = f.players.join(rejected("feed_players"), F.col("person_id").cast("string") == F.col("row_key"), "left_anti")
-    schedule = f.schedule.join(rejected("feed_schedule"), F.col("game_id") == F.col("row_key"), "left_anti")
+    # Another landing of the same game may be good, so rows are judged one by one.
+    schedule = f.schedule.where(~quality.has_bad_time())
     wh.load(tables.build_players(players), "players")
     wh.load(tables.build_games(schedule, f.series_games), "games")
     good_plays = parsed.where(~quality.is_unknown_foul())

@@ -12,14 +12,15 @@ Every job can run again on the same feeds without changing any table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtflow.operators import plays as plays_ops
 from courtflow.operators import repairs, tables
 from courtflow.operators.relational import one_row_per_key, pending_games
-from courtflow.schemas import LOAD_ORDER, WRITE_TIME
+from courtflow.schemas import LOAD_ORDER
 from courtflow.sources.feeds import Feeds
 from courtflow.sources.warehouse import Warehouse
 
@@ -128,61 +129,45 @@ def load_lineups(
     return wh.read("lineups")
 
 
-# Most game ids broadcast to every task when choosing the games to parse: a
-# million ids of about ten characters is a hashed relation of a few tens of MB.
-BROADCAST_GAME_IDS = 1_000_000
+def plays_for_games(raw_plays: DataFrame, game_ids: DataFrame) -> DataFrame:
+    """Parsed plays of the chosen games only, clustered by ranges of games.
 
-
-def parse_games(
-    raw_plays: DataFrame, game_ids: DataFrame, broadcast_limit: int = BROADCAST_GAME_IDS
-) -> tuple[DataFrame, bool]:
-    """Parsed plays of the chosen games, and whether they come clustered by game range.
-
-    The chosen ids are staged with ``checkpoint()`` (so the count and the
-    join see the same games) and counted.  Up to ``broadcast_limit`` ids are
-    broadcast and drop other games' raw rows before the parser's exchange,
-    so a daily load or a resumed load moves only the rows it parses; that
-    exchange is then by ranges of ``game_id``, so the result can be written
-    without another shuffle.  A longer list (a first load of many seasons)
-    is joined by the parser's shuffled hash join, so the raw rows still move
-    only once, and the writer arranges the ranges itself.
+    Other games' raw rows are dropped before the parser moves any, by a semi join
+    that Spark broadcasts where the list of ids is small.
     """
-    ids = game_ids.select("game_id").distinct().checkpoint(eager=True)
-    if ids.count() <= broadcast_limit:
-        chosen = raw_plays.join(F.broadcast(ids), "game_id", "left_semi")
-        return plays_ops.build_plays(chosen, by_range=True), True
-    return plays_ops.build_plays(raw_plays, games=ids), False
-
-
-def plays_for_games(raw_plays: DataFrame, game_ids: DataFrame, broadcast_limit: int = BROADCAST_GAME_IDS) -> DataFrame:
-    """Parsed plays of the chosen games only (see ``parse_games``)."""
-    return parse_games(raw_plays, game_ids, broadcast_limit)[0]
+    ids = game_ids.select("game_id").distinct()
+    return plays_ops.build_plays(raw_plays.join(ids, "game_id", "left_semi"), by_range=True)
 
 
-def load_plays(feeds: Feeds, wh: Warehouse, start: int = 2001, end: int = 2020) -> DataFrame:
-    """Parse and append the plays of stored games that have none yet.
+def load_plays(feeds: Feeds, wh: Warehouse, start: int = 2001, end: int = 2020, mode: str = "append") -> DataFrame:
+    """Parse and store the plays of the stored games in the season range.
 
-    Pending games are found from the stored tables before any play is
-    parsed, so finished games are never parsed again and a load stopped part
-    way resumes where it stopped: each write commits whole games.
+    ``append`` takes the games that have no plays yet.  They are found from the
+    stored tables before any play is parsed, so a load stopped part way resumes
+    where it stopped: each write commits whole games.  ``upsert`` replaces the
+    plays of all games in the range, so a game first stored in progress ends
+    complete.
     """
     for t in ("games", "plays"):
         wh.create(t)
-    todo = pending_games(wh.read("games"), wh.read("plays"), start, end)
-    batch, clustered = parse_games(feeds.plays, todo)
+    games = wh.read("games")
+    if mode == "upsert":
+        return reload_game_plays(feeds, wh, games.where(F.col("season").between(start, end)))
+    # Later reads of the id list must not see the plays that this load adds.
+    todo = pending_games(games, wh.read("plays"), start, end).checkpoint(eager=True)
     # The batch holds only games with no stored plays, so no key can clash.
-    wh.append_disjoint(batch, "plays", clustered_by_game=clustered)
+    wh.append_disjoint(plays_for_games(feeds.plays, todo), "plays", clustered_by_game=True)
     return wh.read("plays")
 
 
 def reload_game_plays(feeds: Feeds, wh: Warehouse, game_ids: DataFrame) -> DataFrame:
     """Replace the stored plays of ``game_ids`` by freshly parsed plays.
 
-    Plays are replaced per game, so a game whose feed got shorter keeps no
-    stale plays.
+    All stored plays of these games go, so a game whose feed got shorter, or
+    gives no plays any more, keeps no stale ones.
     """
-    batch = plays_for_games(feeds.plays, game_ids)
-    wh.upsert(batch, "plays", replace_by="game_id", check_unique=False)
+    ids = game_ids.select("game_id").distinct().checkpoint(eager=True)
+    wh.upsert(plays_for_games(feeds.plays, ids), "plays", replace_by="game_id", check_unique=False, replaced=ids)
     return wh.read("plays")
 
 
@@ -203,22 +188,14 @@ def load_warehouse(
     load_draft(feeds, wh, mode)
     load_transactions(feeds, wh, mode)
     load_lineups(feeds, wh, start, 1, mode)
-    load_plays(feeds, wh, start, end)
+    load_plays(feeds, wh, start, end, mode)
     return row_counts(wh, LOAD_ORDER)
 
 
 def row_counts(wh: Warehouse, names: Iterable[str]) -> DataFrame:
-    """One row per table with its stored row count, computed in one Spark job."""
-    parts = [wh.read(t).select(F.lit(t).alias("table_name")) for t in names]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def stored_without_write_time(wh: Warehouse, table: str) -> DataFrame:
-    return wh.read(table).drop(WRITE_TIME)
-
-
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
+    """One row per table with its stored row count, 0 for an empty table, computed in one Spark job."""
+    counts = [
+        wh.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+        for t in names
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -7,12 +7,14 @@ shapes:
 - **append** (default load): anti-join the batch against the stored keys
   (only the key column is read) and append what is new;
 - **upsert** (replace load): the affected part of the table, minus the
-  batch's keys, plus the batch; cut from its source with ``checkpoint()`` in
-  the cluster's shared checkpoint folder, then written back.  Tables stored
-  by game season are rewritten one season partition at a time (dynamic
-  partition overwrite), so a daily load rewrites the current season only;
-- **replace**: a repair computed from the whole stored table, staged the
-  same way, then written back.
+  batch's keys, plus the batch.  Tables stored by game season are staged with
+  ``checkpoint()`` in the cluster's shared checkpoint folder and rewritten one
+  season partition at a time (dynamic partition overwrite), so a daily load
+  rewrites the current season only;
+- **replace**: a repair computed from the whole stored table.
+
+Whole tables are rewritten into a new version folder, which becomes current
+when it is complete, so a write that fails loses nothing.
 
 Every written row gets ``utc_written_at``, the write time.  One writer per
 table is assumed.
@@ -20,7 +22,8 @@ table is assumed.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,8 +52,27 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     # -- layout ---------------------------------------------------------
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def _versions(self, table: str) -> dict[int, bool]:
+        """Numbers of the table's version folders, and whether each was written to its end."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return {}
+        found = [s.getPath() for s in files.listStatus(folder) if re.fullmatch(r"v\d+", s.getPath().getName())]
+        done = self.spark._jvm.org.apache.hadoop.fs.Path
+        return {int(p.getName()[1:]): files.exists(done(p, "_SUCCESS")) for p in found}
+
+    def path(self, table: str) -> str | None:
+        """The folder of the table's current content: its last complete version.
+
+        A rewrite goes to a new version, so the rows stored before stay current if
+        it fails.  Older versions are left for the warehouse's owner to remove.
+        """
+        done = [n for n, complete in self._versions(table).items() if complete]
+        return f"{self.root}/{table}/v{max(done):06d}" if done else None
+
+    def _next_path(self, table: str) -> str:
+        return f"{self.root}/{table}/v{max(self._versions(table), default=0) + 1:06d}"
 
     def spec(self, table: str) -> TableSpec:
         return TABLES[table]
@@ -67,19 +89,14 @@ class Warehouse:
         return self.spark.read.schema(self.storage_schema(spec)).parquet(self.path(spec.name))
 
     def exists(self, table: str) -> bool:
-        try:
-            self._scan(self.spec(table))
-            return True
-        except AnalysisException:
-            return False
+        return self.path(table) is not None
 
     def create(self, table: str) -> bool:
         """Create ``table`` empty if it is absent; returns True when created."""
         if self.exists(table):
             return False
         spec = self.spec(table)
-        empty = self.spark.createDataFrame([], spec.schema())
-        self._write(empty, spec, mode="overwrite")
+        self._write(self.spark.createDataFrame([], spec.schema()), spec, mode="new")
         return True
 
     def create_all(self, tables=None) -> list[str]:
@@ -124,6 +141,9 @@ class Warehouse:
             writer = writer_df.sortWithinPartitions(GAME_SEASON, "game_id").write.partitionBy(GAME_SEASON)
         else:
             writer = writer_df.write
+        if mode == "new":
+            writer.mode("error").parquet(self._next_path(spec.name))
+            return
         writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         writer.parquet(self.path(spec.name))
 
@@ -166,33 +186,49 @@ class Warehouse:
         self.create(table)
         self._write(self._stamp(batch, spec), spec, mode="append", clustered_by_game=clustered_by_game)
 
-    def upsert(self, batch: DataFrame, table: str, replace_by: str | None = None, check_unique: bool = True) -> None:
+    def upsert(
+        self,
+        batch: DataFrame,
+        table: str,
+        replace_by: str | None = None,
+        check_unique: bool = True,
+        replaced: DataFrame | None = None,
+    ) -> None:
         """Replace stored rows that share a key with the batch; batch rows win.
 
         ``replace_by`` names the column whose values are replaced as a whole
         (plays are replaced by ``game_id``, so a game that got shorter keeps
-        no stale plays).  It defaults to the primary key.
+        no stale plays).  It defaults to the primary key.  ``replaced`` gives the
+        values whose stored rows go even if the batch has no row for them.
         """
         spec = self.spec(table)
         self.create(table)
         if check_unique:
             self.assert_unique(batch, spec.key)
         by = replace_by or spec.key
-        stamped = self._stamp(batch, spec)
+        stamped = self._stage(self._stamp(batch, spec))
         stored = self.read(table)
-        batch_keys = batch.select(F.col(by).cast(stored.schema[by].dataType).alias(by)).distinct()
+        batch_keys = stamped.select(by)
+        if replaced is not None:
+            batch_keys = batch_keys.union(replaced.select(F.col(by).cast(stored.schema[by].dataType)))
+        batch_keys = batch_keys.distinct()
         if spec.partitioned_by_game:
-            seasons = [r[0] for r in batch.select(game_season(F.col("game_id"))).distinct().collect()]
+            seasons = [r[0] for r in (stamped if by != "game_id" else batch_keys).select(game_season(F.col("game_id"))).distinct().collect()]
             stored = (
                 self._stored_with_partition(spec).where(F.col(GAME_SEASON).isin(seasons)).drop(GAME_SEASON)
             )
             kept = stored.join(batch_keys, by, "left_anti").select(*spec.column_names, WRITE_TIME)
             staged = self._stage(kept.unionByName(stamped))
-            self._write(staged, spec, mode="overwrite", dynamic=True)
+            left = staged.select(game_season(F.col("game_id"))).distinct().count()
+            if left == len(seasons):
+                self._write(staged, spec, mode="overwrite", dynamic=True)
+            else:
+                # A season that ends without rows has nothing to overwrite it with.
+                others = self._stored_with_partition(spec).where(~F.col(GAME_SEASON).isin(seasons)).drop(GAME_SEASON)
+                self._write(others.unionByName(staged), spec, mode="new")
         else:
             kept = stored.join(batch_keys, by, "left_anti")
-            staged = self._stage(kept.unionByName(stamped))
-            self._write(staged, spec, mode="overwrite")
+            self._write(kept.unionByName(stamped), spec, mode="new")
 
     def load(self, batch: DataFrame, table: str, mode: str = "append", **kw) -> None:
         """Load a batch in ``append`` (skip stored keys) or ``upsert`` mode."""
@@ -219,13 +255,7 @@ class Warehouse:
         prepared = content.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in cols.fields], time.alias(WRITE_TIME)
         )
-        self._write(self._stage(prepared), spec, mode="overwrite")
-
-    def delete_where_not_in(self, table: str, keep: DataFrame) -> None:
-        """Keep only the stored rows whose key is in ``keep`` (a key column)."""
-        spec = self.spec(table)
-        stored = self.read(table)
-        self.replace(table, stored.join(keep.select(spec.key).distinct(), spec.key, "left_semi"))
+        self._write(prepared, spec, mode="new")
 
     def describe(self, tables=None) -> list[tuple[str, int, str, str]]:
         """(table, ordinal, column, type) of each stored table, in declared order."""

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from courtflow.operators import tables
 from courtflow.operators.relational import one_row_per_key
-from courtflow.plans.loads import parse_games, plays_for_games
+from courtflow.plans.loads import plays_for_games
 from courtflow.sources.warehouse import Warehouse
 
 
@@ -51,10 +51,9 @@ def stream_plays(
         known = batch_games.join(wh.read("games").select("game_id"), "game_id", "left_semi").checkpoint(eager=True)
         again = wh.stored_games("plays", known).checkpoint(eager=True)
         if not again.isEmpty():
-            wh.upsert(plays_for_games(batch, again), "plays", replace_by="game_id", check_unique=False)
+            wh.upsert(plays_for_games(batch, again), "plays", replace_by="game_id", check_unique=False, replaced=again)
         fresh = known.join(again, "game_id", "left_anti")
-        parsed, clustered = parse_games(batch, fresh)
-        wh.append_disjoint(parsed, "plays", clustered_by_game=clustered)
+        wh.append_disjoint(plays_for_games(batch, fresh.checkpoint(eager=True)), "plays", clustered_by_game=True)
 
     source = (
         spark.readStream.schema(raw_schema)

@@ -135,8 +135,6 @@ def test_repeated_play_rows(spark):
     df = spark.createDataFrame(rows, schema)
     got = sorted(tuple(r) for r in audits.repeated_play_rows(df).collect())
     assert got == _repeats_by_hand(rows)
-    # The same answer when copies are counted before the game exchange.
-    assert sorted(tuple(r) for r in audits.repeated_play_rows(df, game_rows_limit=2).collect()) == got
     assert ("g1", 6, "replayed", 2) in got and ("g1", 4, "replayed", 2) in got
 
 

@@ -85,9 +85,10 @@ def test_sample_feed_laws(spark, sf01):
     assert dense.where((F.col("n") != F.col("ids")) | (F.col("last") != F.col("n") - 1)).count() == 0
 
 
-def test_parser_plan_has_one_exchange_and_no_python(spark, sf01):
+def test_parser_plan_has_two_exchanges_and_no_python(spark, sf01):
     plan = plays.build_plays(Feeds(spark, sf01).plays)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    # One removes exact copies, map-side first; the other brings games together.
+    assert plan.count("Exchange") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
 
@@ -112,8 +113,7 @@ def test_play_id_pads_like_printf(spark):
 def test_game_landed_many_times_is_deduplicated_before_the_game_shuffle(spark):
     once = spark.createDataFrame(WORKED_GAME, RAW_SCHEMA)
     many = spark.createDataFrame(WORKED_GAME * 60, RAW_SCHEMA)
-    assert plays.largest_game_rows(many) == 60 * len(WORKED_GAME)
-    deduped = plays.distinct_raw_plays(many, game_rows_limit=100)
+    deduped = plays.distinct_raw_plays(many)
     plan = deduped._jdf.queryExecution().executedPlan().toString()
     # Whole-row distinct first (copies collapse map-side), then the game exchange.
     assert plan.count("Exchange hashpartitioning") == 2
@@ -125,7 +125,7 @@ def test_game_landed_many_times_is_deduplicated_before_the_game_shuffle(spark):
 def test_audit_plans_keep_their_shuffles_few(spark, sf01):
     raw = Feeds(spark, sf01).plays
     repeated = audits.repeated_play_rows(raw)._jdf.queryExecution().executedPlan().toString()
-    assert repeated.count("Exchange") == 1
+    assert repeated.count("Exchange") == 2
     box = audits.box_score(plays.build_plays(raw))
     totals = audits.season_player_totals(box, build_games(Feeds(spark, sf01).schedule, Feeds(spark, sf01).series_games))
     plan = totals._jdf.queryExecution().executedPlan().toString()

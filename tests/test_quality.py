@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtflow.operators import quality
 from courtflow.plans import jobs
 from courtflow.session import scratch_path
+from courtflow.sources.feeds import Feeds
 from courtflow.sources.warehouse import Warehouse
 
 PLAYERS = "person_id bigint, player_first_name string, height string, weight string"
@@ -73,3 +74,11 @@ def test_quarantine_report_and_load(spark, sf01):
     parsed = jobs.built_plays(spark, sf01).join(wh.read("games").select("game_id"), "game_id", "left_semi")
     kept = parsed.where(~F.col("play_id").isin(sorted(bad_plays))) if bad_plays else parsed
     assert stored_plays.count() == kept.count()
+
+
+def test_a_bad_landing_leaves_the_good_ones(spark, sf001):
+    schedule = Feeds(spark, sf001).schedule.where(~quality.has_bad_time()).limit(1)
+    broken = schedule.withColumn("game_date_time_utc", F.lit("yesterday"))
+    both = schedule.unionByName(broken)
+    assert quality.bad_schedule_rows(both).count() == 1
+    assert both.where(~quality.has_bad_time()).collect() == schedule.collect()

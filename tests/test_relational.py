@@ -22,9 +22,8 @@ def test_short_list_filter_ignores_repeats_and_null(spark, games):
     assert _ids(got) == ["g2", "g3"]
 
 
-def test_long_list_and_frame_become_semi_joins(spark, games):
+def test_long_list_and_frame_filter_alike(spark, games):
     long_list = list(range(1000, 3001))
-    assert len(long_list) > relational.IN_LIST_LIMIT
     assert _ids(relational.filter_in(games, "season", long_list)) == ["g1", "g2", "g3"]
     values = spark.createDataFrame([(2001,), (2001,), (None,)], "season int")
     assert _ids(relational.filter_in(games, "season", values)) == ["g1"]

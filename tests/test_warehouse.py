@@ -109,26 +109,57 @@ def test_load_plays_resumes_without_duplicates(spark, sf001):
     assert resumed.groupBy("play_id").count().where("count > 1").count() == 0
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_chosen_games_parse_like_a_filter_of_all_plays(spark, sf01, limit):
+def test_chosen_games_parse_like_a_filter_of_all_plays(spark, sf01):
     from courtflow.operators.plays import build_plays
 
     raw = Feeds(spark, sf01).plays
     ids = raw.select("game_id").distinct().where(F.substring("game_id", -1, 1).isin("1", "4", "7"))
-    got = loads.plays_for_games(raw, ids, broadcast_limit=limit)
+    got = loads.plays_for_games(raw, ids)
     plan = got._jdf.queryExecution().executedPlan().toString()
     expected = build_plays(raw).join(ids, "game_id", "left_semi").select(*got.columns)
     assert sorted(got.collect()) == sorted(expected.collect())
-    feed_scans = plan.count("feed_plays.parquet")
-    assert feed_scans == 1
-    if limit == 0:
-        # One exchange of raw rows by game id (the join's), one of the ids.
-        assert "ShuffledHashJoin" in plan and plan.count("Exchange hashpartitioning") == 2
-        assert "REPARTITION_BY_COL" not in plan
-    else:
-        # One exchange, by ranges of game id, so the loader writes without another.
-        assert "BroadcastExchange" in plan and plan.count("Exchange rangepartitioning(game_id") == 1
-        assert "Exchange hashpartitioning" not in plan
+    # Clustered by ranges of game id, so the loader writes without another exchange.
+    assert plan.count("Exchange rangepartitioning(game_id") == 1
+
+
+@pytest.mark.parametrize("change", ["replace", "upsert"])
+def test_failed_rewrite_keeps_the_stored_rows(spark, tmp_path, change):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    batch = _players(spark, [("1", "Ann")])
+    wh.append_new(batch, "players")
+    broken = batch.withColumn("player_id", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        wh.replace("players", broken) if change == "replace" else wh.upsert(broken, "players", check_unique=False)
+    assert _names(wh) == {"1": "Ann"}
+
+
+def test_upsert_completes_a_game_and_clears_a_blank_one(spark, sf001, tmp_path):
+    f = Feeds(spark, sf001)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert loads.row_counts(wh_created(wh), ["plays"]).collect()[0].row_count == 0
+    loads.load_games(f, wh)
+    whole = {r.game_id: r["count"] for r in loads.load_plays(f, wh).groupBy("game_id").count().collect()}
+    first, second = sorted(whole)[:2]
+    stored = wh.read("plays").where(F.col("game_id") == first)
+    wh.upsert(stored.limit(3).drop("utc_written_at"), "plays", replace_by="game_id", check_unique=False)
+    assert wh.read("plays").where(F.col("game_id") == first).count() == 3
+
+    class Blank(Feeds):
+        """Feeds in which the second game's rows have lost their texts."""
+
+        @property
+        def plays(self):
+            texts = ("homedescription", "visitordescription", "neutraldescription")
+            raw = Feeds(spark, sf001).plays
+            return raw.withColumns({t: F.when(F.col("game_id") != second, F.col(t)) for t in texts})
+
+    left = loads.load_plays(Blank(spark, sf001), wh, mode="upsert").groupBy("game_id").count().collect()
+    assert {r.game_id: r["count"] for r in left} == {g: n for g, n in whole.items() if g != second}
+
+
+def wh_created(wh):
+    wh.create_all()
+    return wh
 
 
 def test_stored_games_reads_only_the_batch_seasons(spark, sf001):
