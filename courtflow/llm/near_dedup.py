@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtflow.llm.staging import stage
+from courtflow.llm.staging import stage, stored
 from courtflow.llm.words import BASE, blocks, find_words, mix, powers, shingles
 
 
@@ -95,13 +95,13 @@ def connect(links: DataFrame) -> DataFrame:
     Every round a node takes the smallest label among its neighbours and then
     that label's own label, until none changes.
     """
-    edges = stage(links.union(links.select("b", "a")).toDF("node", "next").distinct())
-    labels = stage(edges.groupBy("node").agg(F.min("next").alias("n")).select("node", F.least("node", "n").alias("component")))
+    edges = stored(links.union(links.select("b", "a")).toDF("node", "next").distinct())
+    labels = stored(edges.groupBy("node").agg(F.min("next").alias("n")).select("node", F.least("node", "n").alias("component")))
     while True:
         near = edges.join(labels.toDF("next", "label"), "next").groupBy("node").agg(F.min("label").alias("label"))
         pulled = labels.join(near, "node").withColumn("pulled", F.least("component", "label"))
         jumped = pulled.join(labels.toDF("pulled", "further"), "pulled", "left")
-        moved = stage(jumped.select("node", "component", F.least("pulled", "further").alias("target")))
+        moved = stored(jumped.select("node", "component", F.least("pulled", "further").alias("target")))
         labels = moved.select("node", F.col("target").alias("component"))
         if moved.where("target < component").isEmpty():
             return labels
@@ -153,7 +153,7 @@ def group_near_duplicates(
         )
         both = candidates.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
         common = both.select("a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("n"), (F.size("a_set") + F.size("b_set")).alias("total"))
-        links = stage(common.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b"))
+        links = stored(common.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b"))
         if links.isEmpty():
             break
         found.append(links)

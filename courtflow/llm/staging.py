@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from courtflow.session import checkpoint_root
+from courtflow.session import checkpoint_root, scratch_path
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -15,3 +15,15 @@ def stage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table beside the checkpoints, for steps that repeat.
+
+    A checkpoint hands on what the optimizer knows of its columns, order and
+    partitions.  In a loop that grows with every round, until planning takes
+    minutes and fills the driver; a table starts without it.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
