@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.operators import audits, constraints, plays, quality, relational, repairs, tables
+from courtflow.operators import audits, constraints, plays, quality, relational, repairs, shooting, tables
 from courtflow.plans import loads
 from courtflow.schemas import WRITE_TIME
 from courtflow.session import scratch_path
@@ -190,6 +190,11 @@ def run_play_clock_regressions(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.play_clock_regressions(built_plays(spark, feed_dir))
 
 
+def run_next_shot_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How likely each player is to take and make the next shot after a make or a miss."""
+    return shooting.next_shot_rates(plays.build_plays(Feeds(spark, feed_dir).rotation_plays))
+
+
 def run_unclassified_events(spark: SparkSession, feed_dir: str, season: int = 2005) -> DataFrame:
     """Audit: a season's plays with a team and a player but no event name."""
     games = built_games(spark, feed_dir).where(F.col("season") == season)

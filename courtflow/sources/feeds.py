@@ -21,6 +21,7 @@ FEEDS = (
     "feed_movements",
     "feed_game_logs",
     "feed_plays",
+    "feed_rotation_plays",
 )
 
 
