@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.operators import audits, constraints, plays, quality, relational, repairs, shooting, tables
+from courtflow.operators import audits, constraints, on_court, plays, quality, relational, repairs, shooting, tables
 from courtflow.plans import loads
 from courtflow.schemas import WRITE_TIME
 from courtflow.session import scratch_path
@@ -591,6 +591,13 @@ def run_load_plays(spark: SparkSession, feed_dir: str, warehouse_root: str | Non
     return loads.load_plays(f, wh, SEASON_START, SEASON_END)
 
 
+def run_load_plays_players(spark: SparkSession, feed_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Work out the players on court at each play and load them; returns the stored table."""
+    wh = _warehouse(spark, warehouse_root)
+    wh.load(on_court.players_on_court(plays.build_plays(Feeds(spark, feed_dir).rotation_plays)), "plays_players")
+    return wh.read("plays_players").drop(WRITE_TIME)
+
+
 def run_load_warehouse(spark: SparkSession, feed_dir: str, warehouse_root: str | None = None, mode: str = "append") -> DataFrame:
     """Build, repair and load all nine tables; returns each table's row count."""
     wh = _warehouse(spark, warehouse_root)
