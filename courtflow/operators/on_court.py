@@ -68,3 +68,37 @@ def players_on_court(plays: DataFrame) -> DataFrame:
         listed(F.filter(here, lambda s: s["team"] == F.col("team_id"))).alias("players"),
         listed(F.filter(here, lambda s: s["team"] != F.col("team_id"))).alias("opp_players"),
     )
+
+
+def player_plus_minus(plays: DataFrame) -> DataFrame:
+    """Points that a player's team scores and concedes per game while the player is on court.
+
+    One row per game, team and player on court at one play or more.  Made shots of
+    a play without a team do not count.  Shots and spans meet by period, each as
+    one row.
+    """
+    make = F.col("event_name").isin("FG Make", "FT Make") & F.col("team_id").isNotNull()
+    shot = F.struct(_position().alias("pos"), F.col("team_id").alias("team"), F.col("event_value").cast("long").alias("points"))
+    periods = plays.groupBy("game_id", "period").agg(
+        F.min(_position()).alias("opening"), F.collect_list(F.when(make, shot)).alias("shots")
+    )
+    stints = (
+        periods.join(court_spans(plays), ["game_id", "period"])
+        .select("game_id", "opening", "shots", F.explode("spans").alias("span"))
+        .where("span.stop is null or span.stop > greatest(span.start, opening)")
+    )
+    seen = F.filter(
+        "shots",
+        lambda s: (s["pos"] >= F.col("span.start")) & (F.col("span.stop").isNull() | (s["pos"] < F.col("span.stop"))),
+    )
+
+    def points(own: bool) -> Column:
+        side = F.filter(seen, lambda s: (s["team"] == F.col("span.team")) == F.lit(own))
+        return F.aggregate(side, F.lit(0).cast("long"), lambda total, s: total + F.coalesce(s["points"], F.lit(0)))
+
+    return (
+        stints.select("game_id", "span.team", "span.player", points(True).alias("scored"), points(False).alias("conceded"))
+        .groupBy("game_id", F.col("team").alias("team_id"), F.col("player").alias("player_id"))
+        .agg(F.sum("scored").alias("points_for"), F.sum("conceded").alias("points_against"))
+        .withColumn("plus_minus", F.col("points_for") - F.col("points_against"))
+    )

@@ -591,6 +591,11 @@ def run_load_plays(spark: SparkSession, feed_dir: str, warehouse_root: str | Non
     return loads.load_plays(f, wh, SEASON_START, SEASON_END)
 
 
+def run_player_plus_minus(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Points scored and conceded per game while each player is on court."""
+    return on_court.player_plus_minus(plays.build_plays(Feeds(spark, feed_dir).rotation_plays))
+
+
 def run_load_plays_players(spark: SparkSession, feed_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Work out the players on court at each play and load them; returns the stored table."""
     wh = _warehouse(spark, warehouse_root)

@@ -39,13 +39,13 @@ def _names(play):
     return [((play.team_id, who), enters) for who, enters in named if who not in (None, "0")]
 
 
-def test_loaded_table_against_a_plain_replay(spark):
+def test_against_a_plain_replay(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plays = jobs.plays.build_plays(jobs.Feeds(spark, folder).rotation_plays).collect()
     periods: dict[tuple, list] = {}
     for play in sorted(plays, key=lambda r: (r.game_id, int(r.play_id[len(r.game_id):]))):
         periods.setdefault((play.game_id, play.period), []).append(play)
-    expected = {}
+    expected, points = {}, {}
     for period in periods.values():
         first: dict[tuple, bool] = {}
         for play in period:
@@ -56,8 +56,14 @@ def test_loaded_table_against_a_plain_replay(spark):
             if play.event_name == "Substitution":
                 for who, enters in _names(play):
                     (court.add if enters else court.discard)(who)
+            makes = play.event_name in ("FG Make", "FT Make") and play.team_id is not None
+            for team, player in court:
+                totals = points.setdefault((play.game_id, team, player), [0, 0])
+                totals[team != play.team_id] += (play.event_value or 0) if makes else 0
             own = ",".join(sorted({p for t, p in court if t == play.team_id})) or None
             others = ",".join(sorted({p for t, p in court if t != play.team_id})) or None
             expected[play.play_id] = (own, others) if play.team_id is not None else (None, None)
     got = {r.play_id: (r.players, r.opp_players) for r in jobs.run_load_plays_players(spark, folder).collect()}
     assert got == expected and got
+    sums = {(r.game_id, r.team_id, r.player_id): list(r)[3:] for r in jobs.run_player_plus_minus(spark, folder).collect()}
+    assert sums == {key: [a, b, a - b] for key, (a, b) in points.items()}
