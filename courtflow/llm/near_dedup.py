@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from courtflow.llm.staging import stage, stored
 from courtflow.llm.words import BASE, blocks, find_words, mix, powers, shingles
 
+#: Cells in which shingles are counted to tell rare from common ones, and classes whose parity is compared.
+CELLS, PARITY = 1 << 20, 1024
+
 
 @cache
 def probes(bins: int, attempt: int) -> np.ndarray:
@@ -89,6 +92,67 @@ def sketches(docs: DataFrame, width: int, rows: int, bands: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
+def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs (a, b)`` whose sets in ``full`` are at least ``percent`` similar."""
+    both = pairs.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
+    common = both.select("a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("n"), (F.size("a_set") + F.size("b_set")).alias("total"))
+    return common.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b")
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, rep, n, component, left, parity`` of the rarest shingles of ``sets (rep, component, shingles)``.
+
+    Two sets of at least ``percent`` similarity share one of them, as each set
+    gives so many that the others are too few.  ``left`` counts the shingles from
+    this one on, in the order from rare to common.  ``parity`` has a bit for each
+    of ``PARITY`` classes of shingles, set if the set holds an odd number of them.
+    """
+    cell = F.col("shingle").bitwiseAND(CELLS - 1)
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(cell.alias("cell")).count().toArrow()
+    often = np.zeros(CELLS, np.int64)
+    often[counted["cell"].to_numpy()] = counted["count"].to_numpy()  # at most CELLS rows
+
+    def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rep, component, own in zip(batch["rep"].to_pylist(), batch["component"].to_pylist(), batch["shingles"], strict=True):
+                values = own.values.to_numpy().view(np.uint64)
+                times = often[(values & np.uint64(CELLS - 1)).astype(int)]
+                n = len(values)
+                at = np.lexsort((values, times))[: n + 1 - -(-n * percent // 100)]
+                left = n - np.flatnonzero(times[at] > 1)
+                at = at[times[at] > 1]
+                odd = np.bincount((values >> np.uint64(40)).astype(int) % PARITY, minlength=PARITY) % 2 == 1
+                parity = pa.array([np.packbits(odd).view(np.int64)] * len(at), pa.list_(pa.int64()))
+                same = [pa.array(np.full(len(at), v), pa.int64()) for v in (rep, n, component)]
+                columns = [pa.array(values[at].view(np.int64)), *same, pa.array(left, pa.int64()), parity]
+                yield pa.record_batch(columns, ["shingle", "rep", "n", "component", "left", "parity"])
+
+    schema = "shingle long, rep long, n long, component long, left long, parity array<long>"
+    return sets.select("rep", "component", "shingles").mapInArrow(rarest, schema)
+
+
+def similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``sets`` in different components, with all that are at least ``percent`` similar.
+
+    Pairs are left out only where counts prove them less similar: by the shingles
+    left after the first common one, and by the classes in which the sets differ.
+    """
+    rare = stage(rare_shingles(sets, percent))
+    a, b = rare.alias("a"), rare.alias("b")
+    need = (F.col("a.n") + F.col("b.n")) * percent
+    differ = F.aggregate(
+        F.zip_with("a.parity", "b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    near = (
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.rep") < F.col("b.rep"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (F.least("a.left", "b.left") * (100 + percent) >= need)
+        & ((F.col("a.n") + F.col("b.n") - differ) * (100 + percent) >= 2 * need)
+    )
+    return a.join(b, near).select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for all nodes of ``links (a, b)``.
 
@@ -117,8 +181,10 @@ def group_near_duplicates(
     centre only, so the number of candidates follows the number of documents and
     not the square of a group's size.  Candidates are confirmed on their full
     sets.  Later rounds draw other centres for buckets that still hold several
-    groups, until a round confirms no further link.  With 7 rows and 36 bands a
-    pair of exactly 80 % shares a bucket with a probability of 0.9997.
+    groups, while at least a tenth of the candidates is confirmed.  Then the sets in
+    such buckets are joined on their rarest shingles, which finds every link that is left
+    between two groups.  With 7 rows and 36 bands a pair of exactly 80 % shares a
+    bucket with a probability of 0.9997.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id, n_shingles, component_id``
     (the smallest ``doc_id`` of the group) and ``kept``, true for that document.
@@ -135,14 +201,16 @@ def group_near_duplicates(
     wanted = members.select(F.col("rep").alias("wanted")).distinct()
     full = stage(shingle_sets(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi"), width))
 
+    def grouped(labels: DataFrame | None) -> DataFrame:
+        if labels is None:
+            return members.withColumn("component", F.col("rep"))
+        now = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
+        return now.withColumn("component", F.coalesce("component", "rep"))
+
     found, labels = [], None
     while True:
-        if labels is None:
-            now, turn = members.withColumn("component", F.col("rep")), F.col("rep")
-        else:
-            now = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-            now = now.withColumn("component", F.coalesce("component", "rep"))
-            turn = F.xxhash64("rep", "bucket", F.lit(len(found)))
+        now = grouped(labels)
+        turn = F.xxhash64("rep", "bucket", F.lit(len(found))) if found else F.col("rep")
         centres = now.groupBy("bucket").agg(F.min(F.struct(turn.alias("turn"), "rep", "n", "component")).alias("centre"))
         candidates = (
             now.join(centres, "bucket")
@@ -151,13 +219,22 @@ def group_near_duplicates(
             .select(F.least("rep", "centre.rep").alias("a"), F.greatest("rep", "centre.rep").alias("b"))
             .distinct()
         )
-        both = candidates.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
-        common = both.select("a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("n"), (F.size("a_set") + F.size("b_set")).alias("total"))
-        links = stored(common.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b"))
-        if links.isEmpty():
+        candidates = stored(candidates)
+        links = stored(confirmed(candidates, full, percent))
+        n_links = links.count()
+        if n_links:
+            found.append(links)
+            labels = connect(reduce(DataFrame.union, found))
+        if n_links * 10 <= candidates.count():
             break
-        found.append(links)
-        labels = connect(reduce(DataFrame.union, found))
+
+    now = grouped(labels)
+    mixed = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_sets = now.join(mixed, "bucket", "left_semi").select("rep", "component").distinct()
+    open_sets = stored(open_sets.join(full.withColumnRenamed("doc_id", "rep"), "rep"))
+    links = stored(confirmed(similar_pairs(open_sets, percent), full, percent))
+    if not links.isEmpty():
+        labels = connect(reduce(DataFrame.union, [*found, links]))
 
     groups = sets.select("set_key", "rep")
     if labels is not None:

@@ -53,6 +53,16 @@ def test_edited_copies_and_odd_texts(spark):
     assert group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_close_pair_among_many_texts_of_one_form(spark):
+    draw = random.Random(5)
+    words = lambda n: ["".join(draw.choices("abcdefgh", k=8)) for _ in range(n)]
+    form = words(160)
+    rows = [(i, " ".join(form + words(17 if i in (250, 280) else 45))) for i in range(300)]
+    groups = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, groups)) == expected(rows, 5)
+    assert [(r.component_id, r.doc_id) for r in groups if not r.kept] == [(250, 280)]
+
+
 def test_chains_connect(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 50), (60, 100), (60, 50)]
     found = connect(spark.createDataFrame(links, "a long, b long")).collect()
