@@ -23,23 +23,25 @@ UNITS = (
 UNIT_HASHES = find_words([UNITS.encode()]).hash
 #: Size of the table of bits that spares most windows the join.
 BITS = 1 << 22
-WINDOWS = "id long, at int, key long, slots array<long>"
+WINDOWS = "id long, at int, key long, same boolean, slots array<long>"
 
 
 def windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``width`` words of ``rows (id, text)`` with numbers, names and units as typed placeholders.
-
-    A name has a capital first letter only and does not open a sentence.
-    ``slots`` has the hash of each replaced word, 0 for the others.  A window with
-    fewer words than placeholders is keyed by its own words.  With ``wanted``, a
-    table of bits, windows whose bit is not set are left out.
+    """Windows of ``width`` words of ``rows (id, text)``: as they are, and with typed placeholders.
+
+    Every window has a key of its lower-cased words, with ``same`` true.  One that
+    holds numbers, names or units has another key with placeholders for them,
+    unless they outnumber the other words.  A name has a capital first letter only
+    and does not open a sentence, so only the first key finds texts in other case.
+    ``slots`` has the hash of each replaced word, 0 for the others.  With
+    ``wanted``, a table of bits, windows whose bit is not set are left out.
     """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["id"].to_pylist(), (t.as_py() for t in batch["text"]), strict=True)
             for ids, texts in blocks(pairs):
-                words = find_words(texts, PARTS, points=True)
+                words = find_words(texts, PARTS, points=True, accents=True)
                 count = len(words.start) - width + 1
                 if count < 1:
                     continue
@@ -59,21 +61,23 @@ def windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None) -> Da
                     typed = (typed + template[k : k + count]) * np.uint64(BASE)
                     plain = (plain + words.hash[k : k + count]) * np.uint64(BASE)
                     literal += kind[k : k + count] == 0
-                key = mix(np.where(2 * literal >= width, typed, plain))
                 text = np.searchsorted(words.first, np.arange(count), side="right") - 1
-                found = np.arange(count) + width <= words.first[text + 1]
-                if wanted is not None:
-                    found &= wanted[(key % np.uint64(BITS)).astype(np.int64)]
-                at = np.flatnonzero(found)
-                own = np.lib.stride_tricks.sliding_window_view(slots, width)[at]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * width, pa.int32()), pa.array(own.ravel().view(np.int64)))
-                columns = [
-                    pa.array(ids, pa.int64()).take(pa.array(text[at])),
-                    pa.array(at - words.first[text[at]], pa.int32()),
-                    pa.array(key[at].view(np.int64)),
-                    lists,
-                ]
-                yield pa.record_batch(columns, ["id", "at", "key", "slots"])
+                inside = np.arange(count) + width <= words.first[text + 1]
+                replaced = inside & (literal < width) & (2 * literal >= width)
+                for key, found, same in ((mix(plain), inside, True), (mix(typed), replaced, False)):
+                    if wanted is not None:
+                        found = found & wanted[(key % np.uint64(BITS)).astype(np.int64)]
+                    at = np.flatnonzero(found)
+                    own = np.lib.stride_tricks.sliding_window_view(slots, width)[at[: 0 if same else None]]
+                    ends = np.arange(len(at) + 1) * (0 if same else width)
+                    columns = [
+                        pa.array(ids, pa.int64()).take(pa.array(text[at])),
+                        pa.array(at - words.first[text[at]], pa.int32()),
+                        pa.array(key[at].view(np.int64)),
+                        pa.array(np.full(len(at), same)),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own.ravel().view(np.int64))),
+                    ]
+                    yield pa.record_batch(columns, ["id", "at", "key", "same", "slots"])
 
     return rows.mapInArrow(find, WINDOWS)
 
@@ -81,8 +85,8 @@ def windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None) -> Da
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_windows: int = 6) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
-    Both sides' windows are joined on their templates.  A document contains an
-    item if ``least_windows`` windows in the same order and distance match (with
+    Both sides' windows are joined on their words and on their templates.  A
+    document contains an item if ``least_windows`` windows in the same order and distance match (with
     the defaults 13 words in a row), or all windows of a shorter item, and if each
     number, name or unit of the item has one and the same replacement in all of
     them.
@@ -98,16 +102,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     table = np.zeros(BITS, bool)
     table[marks.distinct().toPandas()["bit"].to_numpy(int)] = True  # at most BITS rows
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    asked = asked.toDF("item_id", "item_at", "key", "item_slots")
-    totals = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
+    asked = asked.drop("same").toDF("item_id", "item_at", "key", "item_slots")
+    totals = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("total"))
     met = windows(texts, width, table).join(asked, "key")
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     runs = (
         met.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
-        .agg(F.count_distinct("at").alias("n_windows"), pairs.alias("pairs"))
+        .agg(
+            F.count_distinct("at").alias("n_windows"),
+            F.count_distinct(F.when(F.col("same"), F.col("at"))).alias("n_same"),
+            pairs.alias("pairs"),
+        )
         .withColumn("pairs", F.filter("pairs", lambda p: p["item_slots"] != 0))
         .where(F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs"))
-        .withColumn("verbatim", F.forall("pairs", lambda p: p["item_slots"] == p["slots"]))
+        .withColumn("verbatim", F.col("n_same") == F.col("n_windows"))
     )
     best = runs.groupBy("id", "item_id").agg(
         F.max(F.struct("n_windows", "verbatim", (-F.col("first_word")).alias("before"))).alias("best")

@@ -49,10 +49,11 @@ class Words:
     hash: np.ndarray
 
 
-def find_words(texts: list[bytes], parts: np.ndarray = SPACE, points: bool = False) -> Words:
+def find_words(texts: list[bytes], parts: np.ndarray = SPACE, points: bool = False, accents: bool = False) -> Words:
     """Split texts at the bytes that ``parts`` marks, and hash their lower-cased words.
 
-    With ``points`` a point or comma between digits belongs to the number.
+    With ``points`` a point or comma between digits belongs to the number.  With
+    ``accents`` the capitals from À to Þ are lower-cased as well.
     """
     raw = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
@@ -66,6 +67,8 @@ def find_words(texts: list[bytes], parts: np.ndarray = SPACE, points: bool = Fal
     edges = np.diff(inside)
     start, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     folded = LOWER[raw]
+    if accents:
+        folded[1:] += 32 * ((raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] <= 0x9E) & (raw[1:] != 0x97)).astype(np.uint8)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(raw)), out=sums[1:])
     hashes = mix((sums[stop] - sums[start]) * powers(INVERSE, len(raw))[start])

@@ -29,6 +29,17 @@ def test_items_with_other_values(spark):
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0
 
 
+def found_in(spark, texts, item):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return {r.doc_id: (r.n_windows, r.verbatim) for r in found.collect()}
+
+
+def test_items_in_other_case(spark):
+    item = "In April Natalia sold clips to Ángel and Maria, and then in May Natalia sold half as many clips to Óscar."
+    assert found_in(spark, [item.lower(), item.upper(), item.title()], item) == {i: (14, True) for i in range(3)}
+
+
 def test_documents_that_hold_whole_items(spark, sf01):
     docs = {r.doc_id: " ".join((r.text or "").split()) for r in table(spark, sf01, "documents").collect()}
     items = [" ".join(r.text.split()) for r in table(spark, sf01, "benchmark").collect() if r.text]
