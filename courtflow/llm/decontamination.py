@@ -33,7 +33,7 @@ def windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None) -> Da
     holds numbers, names or units has another key with placeholders for them,
     unless they outnumber the other words.  A name has a capital first letter only
     and does not open a sentence, so only the first key finds texts in other case.
-    ``slots`` has the hash of each replaced word, 0 for the others.  With
+    ``slots`` has the hash of each name, 0 for the other words.  With
     ``wanted``, a table of bits, windows whose bit is not set are left out.
     """
 
@@ -55,7 +55,7 @@ def windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None) -> Da
                 unit = np.append(False, number[:-1]) & np.isin(words.hash, UNIT_HASHES)
                 kind = np.select([number, unit, capital & ~opens], [1, 2, 3], 0).astype(np.uint64)
                 template = np.where(kind > 0, mix(kind), words.hash)
-                slots = np.where(kind > 0, words.hash, np.uint64(0))
+                slots = np.where(kind == 3, words.hash, np.uint64(0))
                 typed, plain, literal = np.zeros(count, np.uint64), np.ones(count, np.uint64), np.zeros(count, int)
                 for k in range(width):
                     typed = (typed + template[k : k + count]) * np.uint64(BASE)
@@ -87,9 +87,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 8,
 
     Both sides' windows are joined on their words and on their templates.  A
     document contains an item if ``least_windows`` windows in the same order and distance match (with
-    the defaults 13 words in a row), or all windows of a shorter item, and if each
-    number, name or unit of the item has one and the same replacement in all of
-    them.
+    the defaults 13 words in a row), or all windows of a shorter item.  Where a name
+    of the item has several replacements, only windows with the item's own words
+    count.  Equal numbers may be different quantities, so each may have its own.
 
     Takes ``doc_id, text`` and ``item_id, text``; returns ``doc_id, item_id,
     n_windows, share`` (of the item's windows), ``verbatim`` and ``first_word``, the
@@ -114,7 +114,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 8,
             pairs.alias("pairs"),
         )
         .withColumn("pairs", F.filter("pairs", lambda p: p["item_slots"] != 0))
-        .where(F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs"))
+        .withColumn("one_each", F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs"))
+        .withColumn("n_windows", F.when(F.col("one_each"), F.col("n_windows")).otherwise(F.col("n_same")))
         .withColumn("verbatim", F.col("n_same") == F.col("n_windows"))
     )
     best = runs.groupBy("id", "item_id").agg(

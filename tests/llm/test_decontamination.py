@@ -40,6 +40,13 @@ def test_items_in_other_case(spark):
     assert found_in(spark, [item.lower(), item.upper(), item.title()], item) == {i: (14, True) for i in range(3)}
 
 
+def test_equal_values_with_different_replacements(spark):
+    start = "Every morning the baker carries all of the fresh bread from the old oven to the front of the shop where"
+    item = start + " Orla buys 2 loaves for 2 days and Orla pays with coins."
+    texts = [item.replace("2 days", "5 days"), item.replace("2 l", "3 l").replace("2 d", "7 d"), item.replace("and Orla", "and Penn")]
+    assert found_in(spark, texts, item) == {0: (26, False), 1: (26, False), 2: (22, True)}
+
+
 def test_documents_that_hold_whole_items(spark, sf01):
     docs = {r.doc_id: " ".join((r.text or "").split()) for r in table(spark, sf01, "documents").collect()}
     items = [" ".join(r.text.split()) for r in table(spark, sf01, "benchmark").collect() if r.text]
