@@ -23,27 +23,34 @@ UNITS = (
 UNIT_HASHES = find_words([UNITS.encode()]).hash
 #: Size of the table of bits that spares most windows the join.
 BITS = 1 << 22
-WINDOWS = "id long, at int, key long, same boolean, slots array<long>"
+WINDOWS = "id long, at int, key long, size int, same boolean, slots array<long>"
 
 
-def windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None) -> DataFrame:
+def windows(
+    rows: DataFrame, width: int, wanted: np.ndarray | None = None, lengths: list[int] | None = None
+) -> DataFrame:
     """Windows of ``width`` words of ``rows (id, text)``: as they are, and with typed placeholders.
 
     Every window has a key of its lower-cased words, with ``same`` true.  One that
     holds numbers, names or units has another key with placeholders for them,
     unless they outnumber the other words.  A name has a capital first letter only
     and does not open a sentence, so only the first key finds texts in other case.
-    ``slots`` has the hash of each name, 0 for the other words.  With
-    ``wanted``, a table of bits, windows whose bit is not set are left out.
+    A window's own first word needs the capital only: what stands before it differs
+    between texts.  ``slots`` has the hash of each name, 0 for the other words.
+
+    Texts of fewer than ``width`` words are one window, without placeholders.  With
+    ``lengths`` all texts have windows of these lengths too, and ``slots`` has the
+    hash of every word.  With ``wanted``, a table of bits, windows whose bit is not
+    set are left out.
     """
+    sizes = [width, *(range(1, width) if lengths is None else lengths)]
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["id"].to_pylist(), (t.as_py() for t in batch["text"]), strict=True)
             for ids, texts in blocks(pairs):
                 words = find_words(texts, PARTS, points=True, accents=True)
-                count = len(words.start) - width + 1
-                if count < 1:
+                if not len(words.start):
                     continue
                 lead, second = words.data[words.start], words.data[np.minimum(words.start + 1, len(words.data) - 1)]
                 number = (lead >= 48) & (lead <= 57)
@@ -55,29 +62,38 @@ def windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None) -> Da
                 unit = np.append(False, number[:-1]) & np.isin(words.hash, UNIT_HASHES)
                 kind = np.select([number, unit, capital & ~opens], [1, 2, 3], 0).astype(np.uint64)
                 template = np.where(kind > 0, mix(kind), words.hash)
-                slots = np.where(kind == 3, words.hash, np.uint64(0))
-                typed, plain, literal = np.zeros(count, np.uint64), np.ones(count, np.uint64), np.zeros(count, int)
-                for k in range(width):
-                    typed = (typed + template[k : k + count]) * np.uint64(BASE)
-                    plain = (plain + words.hash[k : k + count]) * np.uint64(BASE)
-                    literal += kind[k : k + count] == 0
-                text = np.searchsorted(words.first, np.arange(count), side="right") - 1
-                inside = np.arange(count) + width <= words.first[text + 1]
-                replaced = inside & (literal < width) & (2 * literal >= width)
-                for key, found, same in ((mix(plain), inside, True), (mix(typed), replaced, False)):
-                    if wanted is not None:
-                        found = found & wanted[(key % np.uint64(BITS)).astype(np.int64)]
-                    at = np.flatnonzero(found)
-                    own = np.lib.stride_tricks.sliding_window_view(slots, width)[at[: 0 if same else None]]
-                    ends = np.arange(len(at) + 1) * (0 if same else width)
-                    columns = [
-                        pa.array(ids, pa.int64()).take(pa.array(text[at])),
-                        pa.array(at - words.first[text[at]], pa.int32()),
-                        pa.array(key[at].view(np.int64)),
-                        pa.array(np.full(len(at), same)),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own.ravel().view(np.int64))),
-                    ]
-                    yield pa.record_batch(columns, ["id", "at", "key", "same", "slots"])
+                opening = np.where(capital, mix(np.full(1, 3, np.uint64)), template)
+                slots = np.where(kind == 3, words.hash, np.uint64(0)) if lengths is None else words.hash
+                for size in sizes:
+                    count = len(words.start) - size + 1
+                    if count < 1:
+                        continue
+                    typed, plain, literal = np.zeros(count, np.uint64), np.ones(count, np.uint64), np.zeros(count, int)
+                    for k in range(size):
+                        typed = (typed + (template if k else opening)[k : k + count]) * np.uint64(BASE)
+                        plain = (plain + words.hash[k : k + count]) * np.uint64(BASE)
+                        literal += kind[k : k + count] == 0
+                    text = np.searchsorted(words.first, np.arange(count), side="right") - 1
+                    inside = np.arange(count) + size <= words.first[text + 1]
+                    if lengths is None and size < width:
+                        inside &= words.first[text + 1] - words.first[text] == size
+                    literal += capital[:count] & (kind[:count] > 0)
+                    replaced = inside & ((literal < size) | capital[:count]) & (2 * literal >= size) & (size == width)
+                    for key, found, same in ((mix(plain), inside, True), (mix(typed), replaced, False)):
+                        if wanted is not None:
+                            found = found & wanted[(key % np.uint64(BITS)).astype(np.int64)]
+                        at = np.flatnonzero(found)
+                        own = np.lib.stride_tricks.sliding_window_view(slots, size)[at[: 0 if same else None]]
+                        ends = np.arange(len(at) + 1) * (0 if same else size)
+                        columns = [
+                            pa.array(ids, pa.int64()).take(pa.array(text[at])),
+                            pa.array(at - words.first[text[at]], pa.int32()),
+                            pa.array(key[at].view(np.int64)),
+                            pa.array(np.full(len(at), size), pa.int32()),
+                            pa.array(np.full(len(at), same)),
+                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own.ravel().view(np.int64))),
+                        ]
+                        yield pa.record_batch(columns, ["id", "at", "key", "size", "same", "slots"])
 
     return rows.mapInArrow(find, WINDOWS)
 
@@ -94,17 +110,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     Takes ``doc_id, text`` and ``item_id, text``; returns ``doc_id, item_id,
     n_windows, share`` (of the item's windows), ``verbatim`` and ``first_word``, the
     item's place in the document.  Of equal items the smallest id is reported.
-    Items and texts of fewer than ``width`` words, null ones too, match nothing.
+    Items of fewer than ``width`` words match as a whole and with their own words
+    only.  Texts without words, null ones too, match nothing.
     """
     items = benchmark.where("text is not null").groupBy("text").agg(F.min(F.col("item_id").cast("long")).alias("id"))
     asked = windows(items.select("id", "text"), width)
-    marks = asked.select(F.col("key").bitwiseAND(BITS - 1).alias("bit"))
+    marks = asked.select("size", F.col("key").bitwiseAND(BITS - 1).alias("bit")).distinct().toPandas()
     table = np.zeros(BITS, bool)
-    table[marks.distinct().toPandas()["bit"].to_numpy(int)] = True  # at most BITS rows
+    table[marks["bit"].to_numpy(int)] = True  # at most BITS rows for each size
+    lengths = sorted({int(n) for n in marks["size"]} - {width})
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    asked = asked.drop("same").toDF("item_id", "item_at", "key", "item_slots")
+    asked = asked.drop("size", "same").toDF("item_id", "item_at", "key", "item_slots")
     totals = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("total"))
-    met = windows(texts, width, table).join(asked, "key")
+    met = windows(texts, width, table, lengths).join(asked, "key")
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     runs = (
         met.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))

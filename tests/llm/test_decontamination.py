@@ -47,6 +47,14 @@ def test_equal_values_with_different_replacements(spark):
     assert found_in(spark, texts, item) == {0: (26, False), 1: (26, False), 2: (22, True)}
 
 
+def test_short_items(spark):
+    texts = ["From the quiz What is the capital of France", "What is, the capital of france?", "the capital of France"]
+    assert found_in(spark, texts, "What is the capital of France?") == {0: (1, True), 1: (1, True)}
+    item = "Natalia has 12 green apples and eats one every day."
+    texts = [f"From the quiz {item}", "So. " + item.replace("Natalia", "Maria"), "the quiz " + item.replace("Natalia", "Maria")]
+    assert found_in(spark, texts, item) == {0: (3, True), 1: (3, False), 2: (3, False)}
+
+
 def test_documents_that_hold_whole_items(spark, sf01):
     docs = {r.doc_id: " ".join((r.text or "").split()) for r in table(spark, sf01, "documents").collect()}
     items = [" ".join(r.text.split()) for r in table(spark, sf01, "benchmark").collect() if r.text]
