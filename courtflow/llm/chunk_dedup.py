@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtflow.llm.staging import stage
 from courtflow.llm.words import BASE, blocks, mix
 
 #: The rolling hash sees this many bytes, one for each of its bits.
@@ -54,8 +55,22 @@ def cut_points(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, starts - first[text], stops - first[text]
 
 
+def reach(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes before and after each chunk can equal those around a copy of it.
+
+    Equal bytes have equal boundaries, so after the chunk that is the next chunk at
+    most.  Before it, boundaries are the same from two windows on; pieces of
+    ``MOST`` bytes without a boundary count as one chunk.
+    """
+    after = np.append(np.where(text[1:] == text[:-1], (stop - start)[1:], 0), 0)[: len(text)]
+    opens = np.append(True, (text[1:] != text[:-1]) | ((stop - start)[:-1] < MOST))[: len(text)]
+    stretch = start[np.maximum.accumulate(np.where(opens, np.arange(len(text)), 0))]
+    back = np.append(0, stretch[:-1])[: len(text)]
+    return np.where(start > 0, np.minimum(start - back + 2 * WINDOW, start), 0), after
+
+
 def chunks(docs: DataFrame) -> DataFrame:
-    """``digest, doc_id, start, stop`` of every chunk of every text, in bytes."""
+    """``digest, doc_id, start, stop`` of every chunk of every text, in bytes, and its ``reach``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,19 +81,61 @@ def chunks(docs: DataFrame) -> DataFrame:
                 digests = [blake2b(texts[t][a:b], digest_size=16).digest() for t, a, b in places]
                 own = pa.array(ids, pa.int64()).take(pa.array(text))
                 columns = [pa.array(digests, pa.binary()), own, pa.array(start, pa.int32()), pa.array(stop, pa.int32())]
-                yield pa.record_batch(columns, ["digest", "doc_id", "start", "stop"])
+                columns += [pa.array(n, pa.int32()) for n in reach(text, start, stop)]
+                yield pa.record_batch(columns, ["digest", "doc_id", "start", "stop", "before", "after"])
 
-    schema = "digest binary, doc_id long, start int, stop int"
+    schema = "digest binary, doc_id long, start int, stop int, before int, after int"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
+def equal_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The length of what ``own`` and ``other`` share at their start, or at their end where ``side`` is -1."""
+    for batch in batches:
+        more = []
+        for side, own, other in zip(*(batch[c].to_pylist() for c in ("side", "own", "other")), strict=True):
+            n = min(len(own), len(other))
+            a, b = (np.frombuffer(x, np.uint8)[::side][:n] for x in (own, other))
+            more.append(int(np.argmax(np.append(a != b, True))))
+        yield pa.record_batch([batch["doc_id"], batch["start"], batch["side"], pa.array(more, pa.int32())], ["doc_id", "start", "side", "more"])
+
+
+def extended(passages: DataFrame, docs: DataFrame) -> DataFrame:
+    """``passages`` with the bytes on both sides that equal those around their first copy."""
+    side = lambda n, at, other: F.struct(F.lit(n).alias("side"), F.col(at).alias("at"), F.col(other).alias("other"))
+    sides = passages.select("doc_id", "start", F.explode(F.array(side(-1, "start", "left"), side(1, "stop", "right"))).alias("s"))
+    sides = sides.select("doc_id", "start", "s.side", "s.at", "s.other.*").where("size > 0")
+    asked = sides.select("doc_id", "at", "side", "size").union(sides.select("other_id", "other_at", "side", "size"))
+    asked = asked.groupBy("doc_id", "at", "side").agg(F.max("size").alias("size"))
+    lists = asked.groupBy(F.col("doc_id").alias("piece_id")).agg(F.collect_list(F.struct("at", "side", "size")).alias("asked"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes"))
+    low = lambda a: F.when(a["side"] > 0, a["at"]).otherwise(F.greatest(a["at"] - a["size"], F.lit(0)))
+    size = lambda a: F.when(a["side"] > 0, a["size"]).otherwise(F.least(a["size"], a["at"]))
+    piece = lambda a: F.struct(a["at"].alias("at"), a["side"].alias("side"), F.substring("bytes", low(a) + 1, size(a)).alias("piece"))
+    pieces = texts.join(lists, F.col("doc_id") == F.col("piece_id")).select("piece_id", F.explode(F.transform("asked", piece)).alias("p"))
+    pieces = stage(pieces.groupBy("piece_id", "p.at", "p.side").agg(F.min("p.piece").alias("piece")))
+    both = sides.join(pieces.toDF("doc_id", "at", "side", "own"), ["doc_id", "at", "side"])
+    both = both.join(pieces.toDF("other_id", "other_at", "side", "other"), ["other_id", "other_at", "side"])
+    more = both.select("doc_id", "start", "side", "own", "other").mapInArrow(equal_bytes, "doc_id long, start int, side int, more int")
+    more = more.groupBy("doc_id", "start").agg(
+        F.sum(F.when(F.col("side") < 0, F.col("more")).otherwise(0)).cast("int").alias("more_left"),
+        F.sum(F.when(F.col("side") > 0, F.col("more")).otherwise(0)).cast("int").alias("more_right"),
+    )
+    return (
+        passages.join(more, ["doc_id", "start"], "left")
+        .withColumn("start", F.col("start") - F.coalesce("more_left", F.lit(0)))
+        .withColumn("stop", F.col("stop") + F.coalesce("more_right", F.lit(0)))
+        .select("doc_id", "start", "stop", "first_doc_id", "n_chunks")
+    )
+
+
 def repeated_passages(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """Passages whose chunks all occur earlier: in a smaller ``doc_id``, or further left in the same text.
+    """Passages that occur earlier: in a smaller ``doc_id``, or further left in the same text.
 
     Chunks end where their own content says so, hence an insertion changes the
     chunks that it touches and no other.  Of chunks with one digest the earliest
-    stays.  Adjacent repeated chunks form a passage; those under ``least_bytes``
-    bytes are common phrases and stay too.
+    stays.  Adjacent repeated chunks form a passage, which goes on to both sides as
+    far as its bytes equal those around the first copy; those under ``least_bytes``
+    bytes are common phrases and stay too.  Passages that then touch are one.
 
     Takes ``doc_id`` and ``text`` and returns one row per passage: ``doc_id, start,
     stop`` in UTF-8 bytes, ``first_doc_id`` with the earliest copy of the first
@@ -95,7 +152,8 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     again = cut.join(copies, "digest").where(F.struct("doc_id", "start") != F.col("first")).drop("digest").distinct()
     in_text = Window.partitionBy("doc_id").orderBy("start")
     new = F.coalesce(F.col("start") != F.lag("stop").over(in_text), F.lit(True)).cast("int")
-    return (
+    near = lambda at, size: F.struct(F.col("first.doc_id").alias("other_id"), at.alias("other_at"), F.col(size).alias("size"))
+    passages = (
         again.withColumn("new", new)
         .withColumn("passage", F.sum("new").over(in_text))
         .groupBy("doc_id", "passage")
@@ -104,7 +162,22 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
             F.max("stop").alias("stop"),
             F.min_by("first.doc_id", "start").alias("first_doc_id"),
             F.count(F.lit(1)).alias("n_chunks"),
+            F.min_by(near(F.col("first.start"), "before"), "start").alias("left"),
+            F.max_by(near(F.col("first.start") + F.col("stop") - F.col("start"), "after"), "start").alias("right"),
+        )
+        .drop("passage")
+    )
+    whole = extended(stage(passages), docs).where(F.col("stop") - F.col("start") >= least_bytes)
+    earlier = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        whole.withColumn("new", F.coalesce(F.col("start") > earlier, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "passage")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+            F.min_by("first_doc_id", "start").alias("first_doc_id"),
+            F.sum("n_chunks").alias("n_chunks"),
         )
-        .where(F.col("stop") - F.col("start") >= least_bytes)
         .drop("passage")
     )

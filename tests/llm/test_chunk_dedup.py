@@ -44,6 +44,17 @@ def test_planted_passages_are_found(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_are_found_in_full(spark):
+    draw = random.Random(8)
+    words = lambda n: " ".join("".join(draw.choices("abcdefghijklm", k=draw.randint(2, 9))) for _ in range(n))
+    passages = [f"<{words(51)}>" for _ in range(60)]
+    texts = [f"{words(30)} {k // 60}{passages[k % 60]}{k // 60} {words(30)}" for k in range(120)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    cut = {r.doc_id: (r.first_doc_id, texts[r.doc_id][r.start : r.stop]) for r in found}
+    assert len(cut) == len(found) >= 58
+    assert all(cut[k] == (k - 60, passages[k - 60]) for k in cut)
+
+
 def test_copies_are_passages_as_a_whole(spark, sf001):
     copies = {}
     for r in table(spark, sf001, "documents").orderBy("doc_id").collect():
