@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,15 @@ from courtflow.llm.chunk_dedup import repeated_passages
 from courtflow.llm.decontamination import find_benchmark_items
 from courtflow.llm.exact_dedup import group_equal_texts
 from courtflow.llm.language_id import fit_languages, language
+from courtflow.llm.manifest import build_manifest
 from courtflow.llm.near_dedup import group_near_duplicates
 from courtflow.llm.packing import pack, tokenize
 from courtflow.llm.sharding import shard_by_bytes
+from courtflow.llm.staging import stage
 from courtflow.llm.suffix_dedup import remove_repeated_strings
+from courtflow.llm.token_counts import count_tokens
 from courtflow.llm.toxicity import fit_toxicity, toxicity
+from courtflow.llm.vector_codes import compress
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +112,36 @@ def passages_to_cut(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of four bytes, with its error and the error of all vectors of its label."""
+    codes, codebooks = compress(table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    rows = stage(codes.select("row.vec_id", "row.label", F.array_join(digits, "").alias("code"), "error"))
+    labels = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    written = ",".join(map(str, codebooks.ravel().tolist()))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        "code",
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(written.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its proof in the manifest, checked after a fifth of the texts lost their capitals."""
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    text = F.when(fold(5) == 0, F.translate("text", capitals, small)).otherwise(F.col("text"))
+    return build_manifest(table(spark, folder, "documents"), text=text)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and in tokens, and whether it exceeds 512 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = table(spark, folder, "documents").select(
+        "doc_id", size.alias("n_bytes"), count_tokens(F.col("text"), vocabulary).alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
