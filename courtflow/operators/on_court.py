@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _position() -> Column:
+def play_position() -> Column:
+    """The place of a play in its game, from 0."""
     return F.substring(F.col("play_id"), F.length(F.col("game_id")) + 1, 10).cast("int")
 
 
@@ -26,7 +27,7 @@ def court_spans(plays: DataFrame) -> DataFrame:
     enters = F.struct(other.alias("player"), F.lit("in").alias("move"))
     named = (
         plays.where(player.isNotNull() & F.col("team_id").isNotNull() & ~bench)
-        .select("game_id", "period", "team_id", _position().alias("pos"), F.explode(F.array(leaves, enters)).alias("who"))
+        .select("game_id", "period", "team_id", play_position().alias("pos"), F.explode(F.array(leaves, enters)).alias("who"))
         .select("game_id", "period", "team_id", "pos", "who.*")
         .where("player is not null and player != '0'")
     )
@@ -55,7 +56,7 @@ def players_on_court(plays: DataFrame) -> DataFrame:
     between them are not recorded, so players whom a period never names are
     missing.  A period's spans are few and travel as one row to its plays.
     """
-    pos = _position()
+    pos = play_position()
 
     def listed(side: Column) -> Column:
         ids = F.array_join(F.array_sort(F.array_distinct(F.transform(side, lambda s: s["player"]))), ",")
@@ -78,9 +79,9 @@ def player_plus_minus(plays: DataFrame) -> DataFrame:
     one row.
     """
     make = F.col("event_name").isin("FG Make", "FT Make") & F.col("team_id").isNotNull()
-    shot = F.struct(_position().alias("pos"), F.col("team_id").alias("team"), F.col("event_value").cast("long").alias("points"))
+    shot = F.struct(play_position().alias("pos"), F.col("team_id").alias("team"), F.col("event_value").cast("long").alias("points"))
     periods = plays.groupBy("game_id", "period").agg(
-        F.min(_position()).alias("opening"), F.collect_list(F.when(make, shot)).alias("shots")
+        F.min(play_position()).alias("opening"), F.collect_list(F.when(make, shot)).alias("shots")
     )
     stints = (
         periods.join(court_spans(plays), ["game_id", "period"])

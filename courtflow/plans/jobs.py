@@ -9,17 +9,35 @@ a fresh folder under the cluster's shared checkpoint folder is used.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.operators import audits, constraints, on_court, plays, quality, relational, repairs, shooting, tables
+from courtflow.operators import (
+    audits,
+    constraints,
+    on_court,
+    plays,
+    possessions,
+    predictions,
+    quality,
+    ratings,
+    relational,
+    repairs,
+    shooting,
+    tables,
+)
 from courtflow.plans import loads
 from courtflow.schemas import WRITE_TIME
-from courtflow.session import scratch_path
+from courtflow.session import scratch_path, stored
 from courtflow.sources import jdbc
 from courtflow.sources.feeds import Feeds
+from courtflow.sources.landed_json import JsonFeeds
 from courtflow.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SEASON_START = 2001
 SEASON_END = 2020
 
@@ -596,6 +614,37 @@ def run_player_plus_minus(spark: SparkSession, feed_dir: str) -> DataFrame:
     return on_court.player_plus_minus(plays.build_plays(Feeds(spark, feed_dir).rotation_plays))
 
 
+def run_adjusted_plus_minus(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What each player adds per 100 possessions, with the other players on court taken into account."""
+    return ratings.adjusted_plus_minus(stored(plays.build_plays(Feeds(spark, feed_dir).rotation_plays)))
+
+
+def run_possession_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every possession with its team, start, end and points."""
+    return possessions.possession_log(plays.build_plays(Feeds(spark, feed_dir).rotation_plays))
+
+
+def run_game_importance(spark: SparkSession, feed_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """How far each game's chance of a home win moved; the chances of all plays are stored as ``play_chances``."""
+    wh = _warehouse(spark, warehouse_root)
+    parsed = stored(plays.build_plays(Feeds(spark, feed_dir).rotation_plays))
+    wh.keep("play_chances", possessions.play_chances(parsed))
+    return possessions.game_importance(wh.kept("play_chances"))
+
+
+def run_build_game_logs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each team's record, rest and missing players before every final game, with the result."""
+    f = Feeds(spark, feed_dir)
+    return predictions.build_game_logs(f.schedule, f.game_logs)
+
+
+def run_predict_games(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The chance of a home win for every game; the log loss of the held-out season is logged."""
+    found = predictions.predict_games(run_build_game_logs(spark, feed_dir))
+    log.info("mean log loss of the held-out games: %s", predictions.held_out_loss(found))
+    return found
+
+
 def run_load_plays_players(spark: SparkSession, feed_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Work out the players on court at each play and load them; returns the stored table."""
     wh = _warehouse(spark, warehouse_root)
@@ -609,6 +658,15 @@ def run_load_warehouse(spark: SparkSession, feed_dir: str, warehouse_root: str |
     return loads.load_warehouse(Feeds(spark, feed_dir), wh, SEASON_START, SEASON_END, mode)
 
 
+def load_json_feeds(spark: SparkSession, landing: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load games and plays from JSON responses alone; returns the games with their plays counted."""
+    wh = _warehouse(spark, warehouse_root)
+    f = JsonFeeds(spark, landing)
+    wh.load(tables.build_games(f.schedule, f.series_games), "games")
+    loads.load_plays(f, wh, SEASON_START, SEASON_END)
+    return loads.games_with_plays(wh).drop("max_play_id")
+
+
 def run_refresh_games_upsert(spark: SparkSession, feed_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Replay the schedule's landings: earlier landings appended, latest upserted."""
     wh = _warehouse(spark, warehouse_root)

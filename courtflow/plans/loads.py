@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courtflow.operators import plays as plays_ops
 from courtflow.operators import repairs, tables
 from courtflow.operators.relational import one_row_per_key, pending_games
-from courtflow.schemas import LOAD_ORDER
+from courtflow.schemas import LOAD_ORDER, WRITE_TIME
 from courtflow.sources.feeds import Feeds
 from courtflow.sources.warehouse import Warehouse
 
@@ -171,6 +171,60 @@ def reload_game_plays(feeds: Feeds, wh: Warehouse, game_ids: DataFrame) -> DataF
     return wh.read("plays")
 
 
+def refresh_games_and_plays(feeds: Feeds, wh: Warehouse, start: int = 2001, end: int = 2020) -> DataFrame:
+    """Load games and plays again in place of what is stored; returns ``games_with_plays``.
+
+    Games first stored in progress end with their final score and all of their
+    plays, whatever earlier loads stored, and running it again changes nothing.
+    """
+    load_games(feeds, wh, mode="upsert")
+    load_plays(feeds, wh, start, end, mode="upsert")
+    return games_with_plays(wh)
+
+
+def games_with_plays(wh: Warehouse) -> DataFrame:
+    """The stored games with the number, points and greatest id of their stored plays."""
+    made = F.when(F.col("event_name").isin("FG Make", "FT Make"), F.col("event_value"))
+    totals = wh.read("plays").groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("play_count"), F.sum(made).alias("play_points"), F.max("play_id").alias("max_play_id")
+    )
+    return wh.read("games").drop(WRITE_TIME).join(totals, "game_id", "left").fillna(0, ["play_count", "play_points"])
+
+
+def landing_digests(raw_plays: DataFrame) -> DataFrame:
+    """``game_id, digest`` of the distinct rows that each game landed with.
+
+    Neither repeated rows nor their order make a difference.  Copies are merged
+    within each task, so a game that landed many times over arrives as one.
+    """
+    row = F.sha2(plays_ops.content_key(raw_plays.columns), 256)
+    rows = raw_plays.select("game_id", row.alias("row")).distinct()
+    return rows.groupBy("game_id").agg(F.sha2(F.array_join(F.array_sort(F.collect_list("row")), ""), 256).alias("digest"))
+
+
+def load_changed_games(feeds: Feeds, wh: Warehouse) -> DataFrame:
+    """Parse and store the plays of those games only whose landed rows are new or have changed.
+
+    Returns ``game_id`` and ``status`` (``new``, ``changed`` or ``unchanged``) of every
+    competitive game that has landed plays.  What tells changes the next time is
+    stored after the plays, so a load that stops part way is done again.
+    """
+    competitive = tables.competitive_games(feeds.schedule).select("game_id")
+    landed = landing_digests(feeds.plays.join(competitive, "game_id", "left_semi"))
+    before = wh.kept("play_digests")
+    if before is None:
+        before = wh.spark.createDataFrame([], landed.schema)
+    known = before.withColumnRenamed("digest", "known")
+    status = F.when(F.col("known").isNull(), "new").when(F.col("known") != F.col("digest"), "changed").otherwise("unchanged")
+    found = landed.join(known, "game_id", "left").select("game_id", "digest", status.alias("status")).checkpoint()
+    todo = found.where("status != 'unchanged'")
+    if not todo.isEmpty():
+        reload_game_plays(feeds, wh, todo)
+        gone = before.join(found, "game_id", "left_anti")
+        wh.keep("play_digests", found.select("game_id", "digest").unionByName(gone))
+    return found.select("game_id", "status")
+
+
 def load_warehouse(
     feeds: Feeds,
     wh: Warehouse,

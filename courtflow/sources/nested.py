@@ -31,14 +31,14 @@ def flatten_records(
 
 
 def flatten_schedule_payloads(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Schedule documents to one row per game: dates first, then games.
+    """Schedule documents to one row per game with its ``gameDate``: dates first, then games.
 
     Exploding one level at a time keeps a date with a NULL game list from
     dropping the whole schedule (``flatten`` would return NULL).
     """
     keep = list(keep or [])
     dates = payloads.select(*keep, F.explode(F.col("leagueSchedule.gameDates")).alias("_d"))
-    return dates.select(*keep, F.inline(F.col("_d.games")))
+    return dates.select(*keep, "_d.gameDate", F.inline(F.col("_d.games")))
 
 
 def coerce_float_ids(df: DataFrame, columns: list[str], to: str = "int") -> DataFrame:

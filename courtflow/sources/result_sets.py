@@ -9,7 +9,7 @@ text such as ``1.610612737E9``, so integers are read through double.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,16 +24,6 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField("resultSets", T.ArrayType(RESULT_SE
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Landed JSON responses (one document per file) with their file name."""
-    return (
-        spark.read.schema(PAYLOAD_SCHEMA)
-        .option("multiLine", True)
-        .json(path)
-        .withColumn("source_file", F.input_file_name())
-    )
-
-
 def _cell(cells: F.Column, field: T.StructField) -> F.Column:
     value = cells[field.name]
     if isinstance(field.dataType, _INTEGRAL):
@@ -43,7 +33,9 @@ def _cell(cells: F.Column, field: T.StructField) -> F.Column:
     return value.try_cast(field.dataType).alias(field.name)
 
 
-def decode_result_sets(payloads: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
+def decode_result_sets(
+    payloads: DataFrame, schema: T.StructType, keep: list[str] | None = None, positions: str | None = None
+) -> DataFrame:
     """One typed row per response row, with ``row_pos``.
 
     ``payloads`` has a ``resultSets`` column; the first result set is used.
@@ -51,6 +43,8 @@ def decode_result_sets(payloads: DataFrame, schema: T.StructType, keep: list[str
     repeated header names, or a row whose cell count differs from the header
     count, is rejected whole and yields no rows; an empty row set yields none.
     ``keep`` lists payload columns (such as a response id) to carry along.
+    ``row_pos`` is the row's place in its response, or what the payload's array
+    column ``positions`` gives for that place.
     """
     keep = list(keep or [])
     rs = F.get(F.col("resultSets"), 0)
@@ -59,9 +53,11 @@ def decode_result_sets(payloads: DataFrame, schema: T.StructType, keep: list[str
     well_formed = (F.size(F.array_distinct(headers)) == F.size(headers)) & F.forall(
         rows, lambda r: F.size(r) == F.size(headers)
     )
-    valid = payloads.select(*keep, headers.alias("_headers"), rows.alias("_rows")).where(
+    given = [F.col(positions).alias("_positions")] if positions else []
+    valid = payloads.select(*keep, headers.alias("_headers"), rows.alias("_rows"), *given).where(
         F.coalesce(well_formed, F.lit(False))
     )
-    exploded = valid.select(*keep, "_headers", F.posexplode("_rows").alias("row_pos", "_cells"))
+    places = F.inline(F.arrays_zip("_positions", "_rows")) if positions else F.posexplode("_rows")
+    exploded = valid.select(*keep, "_headers", places.alias("row_pos", "_cells"))
     named = exploded.select(*keep, "row_pos", F.map_from_arrays("_headers", "_cells").alias("_m"))
     return named.select(*keep, F.col("row_pos").cast("int"), *[_cell(F.col("_m"), f) for f in schema.fields])

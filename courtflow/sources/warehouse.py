@@ -257,6 +257,16 @@ class Warehouse:
         )
         self._write(prepared, spec, mode="new")
 
+    # -- side tables --------------------------------------------------------
+    def keep(self, name: str, content: DataFrame) -> None:
+        """Store ``content`` under ``name`` beside the typed tables, in place of what was there."""
+        content.write.mode("error").parquet(self._next_path(name))
+
+    def kept(self, name: str) -> DataFrame | None:
+        """What was last stored under ``name``; None if nothing was."""
+        path = self.path(name)
+        return self.spark.read.parquet(path) if path else None
+
     def describe(self, tables=None) -> list[tuple[str, int, str, str]]:
         """(table, ordinal, column, type) of each stored table, in declared order."""
         out = []
