@@ -14,7 +14,7 @@ def play_position() -> Column:
 def court_spans(plays: DataFrame) -> DataFrame:
     """``game_id, period`` and its ``spans``: who was on court for which team, from one play up to another.
 
-    A player whom a period first names in any way but as coming in has started
+    A player whom a period first names in any way but as coming in has ``started``
     it.  A play names its player for its team; a substitution also names, in
     ``event_detail``, the player who comes in.  Technical fouls, ejections and
     taunting name nobody, as players on the bench get them too.
@@ -44,6 +44,7 @@ def court_spans(plays: DataFrame) -> DataFrame:
         "player",
         F.when(came, F.col("pos")).otherwise(0).alias("start"),
         F.when(F.col("move") == "out", F.col("pos")).otherwise(F.col("next_move")).alias("stop"),
+        (~came).alias("started"),
     )
     return moves.where(came | (F.col("nth") == 1)).groupBy("game_id", "period").agg(F.collect_list(span).alias("spans"))
 

@@ -25,6 +25,7 @@ from courtflow.operators import (
     ratings,
     relational,
     repairs,
+    rotations,
     shooting,
     tables,
 )
@@ -632,6 +633,35 @@ def run_game_importance(spark: SparkSession, feed_dir: str, warehouse_root: str
     return possessions.game_importance(wh.kept("play_chances"))
 
 
+def run_shot_action_names(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The name that play texts use most for each action code of made shots."""
+    return shooting.shot_action_names(Feeds(spark, feed_dir).plays)
+
+
+def run_shot_making(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each player's points from field goals beside the mean of the same kinds of shots."""
+    return shooting.shot_making(plays.split_events(Feeds(spark, feed_dir).rotation_plays))
+
+
+def run_lineup_combinations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Groups of two to five teammates who often play together, with points scored and conceded."""
+    return rotations.lineup_combinations(stored(plays.build_plays(Feeds(spark, feed_dir).rotation_plays)))
+
+
+def run_lineup_roles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Starter, bench or did not play, for every player logged or seen in a game."""
+    f = Feeds(spark, feed_dir)
+    minutes = tables.build_lineups(f.game_logs, SEASON_START, team_id_offset=0)
+    return rotations.lineup_roles(minutes, stored(plays.build_plays(f.rotation_plays)), f.rotation_plays)
+
+
+def run_draft_outcomes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Players, games, seconds and points by draft position."""
+    picks = repairs.keep_latest_pick(run_build_draft(spark, feed_dir))
+    minutes = tables.build_lineups(Feeds(spark, feed_dir).game_logs)
+    return rotations.draft_outcomes(picks, minutes, run_box_score(spark, feed_dir))
+
+
 def run_build_game_logs(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's record, rest and missing players before every final game, with the result."""
     f = Feeds(spark, feed_dir)
