@@ -17,7 +17,9 @@ from sentencepiece import SentencePieceProcessor
 
 from courtflow.llm.words import BASE
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: What counts as part of a word in a pattern but is no letter, such as ² or ½.
+SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{SIGNS}]+")
 #: Longer runs of letters are scored in parts of this length, which keeps products in a double's range.
 LONGEST = 24
 #: Probability of a letter that the vocabulary lacks, the same for every language.
@@ -147,22 +149,26 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, vocabulary_file: str, examples: int = 1000, most_words: int = 20_000, rounds: int = 3
+    docs: DataFrame, vocabulary_file: str, examples: int = 200, rounds: int = 3
 ) -> LanguageModel:
     """Learn piece probabilities for every value of ``lang`` from ``text``.
 
     At most ``examples`` documents of a language are read, those with the smallest
-    hashes of their ids, and of their words the ``most_words`` most frequent.
-    Expectation maximisation over all segmentations runs in one task per language.
+    hashes of their ids.  Expectation maximisation over all segmentations of all
+    their words runs in one task per language.
     Rows without a language are left out.
     """
     known = vocabulary(vocabulary_file)
-    first = Window.partitionBy("lang").orderBy("order", "chosen")
-    ids = docs.where("lang is not null and doc_id is not null").select(
+    docs = docs.where("lang is not null").select("doc_id", "lang", "text")
+    ids = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("chosen"), "lang", F.xxhash64("doc_id").alias("order")
     )
-    ids = ids.withColumn("place", F.row_number().over(first)).where(F.col("place") <= examples).select("chosen")
-    texts = docs.where("lang is not null").join(ids.distinct(), F.col("doc_id") == F.col("chosen"), "left_semi")
+    # First within parts of a language, so that no task ranks most of the documents.
+    for parts in (["lang", F.pmod("order", F.lit(64))], ["lang"]):
+        first = Window.partitionBy(*parts).orderBy("order", "chosen")
+        ids = ids.withColumn("place", F.row_number().over(first)).where(F.col("place") <= examples).drop("place")
+    ids = ids.select("chosen")
+    texts = docs.join(ids.distinct(), F.col("doc_id") == F.col("chosen"), "left_semi")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,10 +188,8 @@ def fit_languages(
         return pd.DataFrame({"lang": [words.lang.iloc[0]], "chances": [chances]})
 
     counts = texts.select("lang", "text").mapInArrow(count, "lang string, word string, n long")
-    often = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("place", F.row_number().over(often)).where(F.col("place") <= most_words)
-    models = counts.drop("place").groupBy("lang").applyInPandas(fit, "lang string, chances array<double>").collect()
+    models = counts.groupBy("lang").applyInPandas(fit, "lang string, chances array<double>").collect()
     models.sort(key=lambda r: r["lang"])
     chances = np.array([r["chances"] for r in models]).reshape(len(models), len(known) + 1).T
     return LanguageModel([r["lang"] for r in models], known, chances)
