@@ -98,12 +98,31 @@ def windows(
     return rows.mapInArrow(find, WINDOWS)
 
 
+def distinctive(asked: DataFrame) -> DataFrame:
+    """``asked`` with ``own``: whether all items that hold a window are variants of one.
+
+    An item is a variant of the smallest id with which it shares most of its
+    windows.  Each window names its smallest holder only, so a phrase that all items
+    share costs one row for each, not one for each two.
+    """
+    holders = asked.groupBy("key").agg(F.min("item_id").alias("holder"))
+    shared = asked.join(holders, "key").groupBy("item_id", "holder").agg(F.count_distinct("item_at").alias("n"))
+    totals = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("of"))
+    most = shared.join(totals, "item_id").where(F.col("n") * 2 > F.col("of"))
+    groups = most.groupBy("item_id").agg(F.min("holder").alias("variant_of"))
+    grouped = asked.join(groups, "item_id", "left").withColumn("variant_of", F.coalesce("variant_of", "item_id"))
+    spread = grouped.groupBy("key").agg((F.min("variant_of") == F.max("variant_of")).alias("own"))
+    return asked.join(spread, "key")
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_windows: int = 6) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     Both sides' windows are joined on their words and on their templates.  A
     document contains an item if ``least_windows`` windows in the same order and distance match (with
-    the defaults 13 words in a row), or all windows of a shorter item.  Where a name
+    the defaults 13 words in a row), or all windows of a shorter item.  As many have to
+    be the item's own: an instruction that opens many items says nothing of any.
+    Where a name
     of the item has several replacements, only windows with the item's own words
     count.  Equal numbers may be different quantities, so each may have its own.
 
@@ -120,8 +139,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     table[marks["bit"].to_numpy(int)] = True  # at most BITS rows for each size
     lengths = sorted({int(n) for n in marks["size"]} - {width})
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    asked = asked.drop("size", "same").toDF("item_id", "item_at", "key", "item_slots")
-    totals = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("total"))
+    asked = distinctive(asked.drop("size", "same").toDF("item_id", "item_at", "key", "item_slots"))
+    own = F.when(F.col("own"), F.col("item_at"))
+    totals = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("total"), F.count_distinct(own).alias("total_own"))
     met = windows(texts, width, table, lengths).join(asked, "key")
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     runs = (
@@ -129,31 +149,37 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 8,
         .agg(
             F.count_distinct("at").alias("n_windows"),
             F.count_distinct(F.when(F.col("same"), F.col("at"))).alias("n_same"),
+            F.count_distinct(F.when(F.col("own"), F.col("at"))).alias("n_own"),
+            F.count_distinct(F.when(F.col("own") & F.col("same"), F.col("at"))).alias("n_own_same"),
             pairs.alias("pairs"),
         )
         .withColumn("pairs", F.filter("pairs", lambda p: p["item_slots"] != 0))
         .withColumn("one_each", F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs"))
         .withColumn("n_windows", F.when(F.col("one_each"), F.col("n_windows")).otherwise(F.col("n_same")))
+        .withColumn("n_own", F.when(F.col("one_each"), F.col("n_own")).otherwise(F.col("n_own_same")))
         .withColumn("verbatim", F.col("n_same") == F.col("n_windows"))
     )
-    best = runs.groupBy("id", "item_id").agg(
+    enough = (F.col("n_windows") >= F.least(F.lit(least_windows), "total")) & (F.col("total_own") > 0)
+    enough &= F.col("n_own") >= F.least(F.lit(least_windows), "total_own")
+    runs = runs.join(totals, "item_id").where(enough | (F.col("n_windows") == F.col("total")))
+    best = runs.groupBy("id", "item_id", "total").agg(
         F.max(F.struct("n_windows", "verbatim", (-F.col("first_word")).alias("before"))).alias("best")
     )
-    return (
-        best.join(totals, "item_id")
-        .where(F.col("best.n_windows") >= F.least(F.lit(least_windows), "total"))
-        .select(
-            F.col("id").alias("doc_id"),
-            "item_id",
-            "best.n_windows",
-            (F.col("best.n_windows") / F.col("total")).alias("share"),
-            "best.verbatim",
-            (-F.col("best.before")).alias("first_word"),
-        )
+    return best.select(
+        F.col("id").alias("doc_id"),
+        "item_id",
+        "best.n_windows",
+        (F.col("best.n_windows") / F.col("total")).alias("share"),
+        "best.verbatim",
+        (-F.col("best.before")).alias("first_word"),
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all columns are kept."""
-    found = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("found_id"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item; all columns are kept.
+
+    Items of fewer than ``least_words`` words are common phrases, which cost no document.
+    """
+    items = benchmark.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= least_words)
+    found = find_benchmark_items(docs, items).select("doc_id").distinct()
+    return docs.alias("all").join(found.alias("found"), F.col("all.doc_id") == F.col("found.doc_id"), "left_anti")

@@ -55,6 +55,26 @@ def test_short_items(spark):
     assert found_in(spark, texts, item) == {0: (3, True), 1: (3, False), 2: (3, False)}
 
 
+def test_shared_instructions_and_variants(spark):
+    # An instruction opens fifty made-up items; one of them has a variant with other values.
+    opening = "Read the question below with care and give the right answer as one short sentence of your own."
+    questions = [f"Why does river{n} bend near rock{n} where tree{n} and tree{n} meet the old road{n} to hill{n} after lake{n}" for n in range(50)]
+    questions.append("How long does Orla walk from the mill to the town if she walks 3 km in an hour and rests for 10 minutes")
+    questions.append(questions[-1].replace("Orla", "Penn").replace("3 km", "4 km"))
+    benchmark = spark.createDataFrame([(n, f"{opening} {q}") for n, q in enumerate(questions)], "item_id long, text string")
+    texts = [opening, f"{opening} And so on.", f"{opening} {questions[7]}", questions[7], questions[50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(2, 7), (3, 7), (4, 50), (4, 51)}
+
+
+def test_common_phrases_cost_no_document(spark):
+    docs = spark.createDataFrame([(1, "Yes, of course.", 0), (2, "What is the capital of France", 0)], "doc_id long, text string, found int")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "What is the capital of France?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()} == {(1, 1), (2, 2)}
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [1]
+
+
 def test_documents_that_hold_whole_items(spark, sf01):
     docs = {r.doc_id: " ".join((r.text or "").split()) for r in table(spark, sf01, "documents").collect()}
     items = [" ".join(r.text.split()) for r in table(spark, sf01, "benchmark").collect() if r.text]
