@@ -189,8 +189,10 @@ def group_near_duplicates(
     Takes ``doc_id`` and ``text``; returns ``doc_id, n_shingles, component_id``
     (the smallest ``doc_id`` of the group) and ``kept``, true for that document.
     Texts of fewer words are one shingle; texts without words, null ones too, are
-    groups of their own.  Rows that repeat an id are kept or dropped together.
+    groups of their own.  Rows that repeat an id are kept or dropped together.  Rows
+    without an id have a null ``kept``, and dropping near duplicates leaves them.
     """
+    docs = docs.select("doc_id", "text")
     sketched = stage(sketches(docs, width, rows, bands))
     sets = sketched.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets")
@@ -248,5 +250,5 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest ``doc_id``."""
-    dropped = group_near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.alias("all").join(dropped.alias("dropped"), F.col("all.doc_id") == F.col("dropped.doc_id"), "left_anti")

@@ -123,6 +123,7 @@ def fit_toxicity(
     toxic examples, ``most_terms`` at most.  Without toxic examples every text
     scores the base rate, 0.
     """
+    docs = docs.select("doc_id", "text")
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     picked = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples) for y in (0, 1)]
