@@ -7,93 +7,101 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
+from struct import pack as pack_numbers
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtflow.llm.staging import stage
+from courtflow.llm.token_counts import WRITTEN
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-#: Stands between words that are encoded together; a token of its own.
-BETWEEN = "\x01"
 #: Punctuation that the tokenizer parts from the word before it.
 TAIL = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+#: Words of lower-case Latin letters only, which the tokenizer leaves in one piece as they are.
+PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+#: Bytes of a word that is remembered, and of token ids that leave a worker together.
+LONG, SENT = 64, 1 << 22
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit bytes; forgets all after ``most`` words."""
+    """Token ids of words as little-endian bytes of ``width`` for each; forgets all after ``most`` words."""
 
-    def __init__(self, tokenizer: str, most: int):
+    def __init__(self, tokenizer: str, most: int, width: int = 4):
         super().__init__()
-        self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
+        self.tokenizer, self.most, self.kind = Tokenizer.from_str(tokenizer), most, {2: "H", 4: "I"}[width]
         self.tokenizer.encode_special_tokens = True
-        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words in one call, which costs half of a call for each."""
-        together = [w for w in words if BETWEEN.encode() not in w]
-        self.update({w: self.encode(w.decode()).tobytes() for w in words if BETWEEN.encode() in w})
-        for at in range(0, len(together), 500):
-            part = together[at : at + 500]
-            ids = self.encode("".join(f" {w.decode()} {BETWEEN}" for w in part))
-            cuts = np.flatnonzero(ids == self.between).tolist()
-            ids = ids.tobytes()
-            starts = [0, *(4 * c + 4 for c in cuts)]
-            self.update({w: ids[a : 4 * b] for w, a, b in zip(part, starts, cuts, strict=False)})
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        if PLAIN.fullmatch(word):
+            written = word.decode() if word.isascii() else word.decode("latin-1").translate(WRITTEN)
+            ids = [token.id for token in self.merge(written)]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        ids = pack_numbers(f"<{len(ids)}{self.kind}", *ids)
+        if len(word) <= LONG:
+            self[word] = ids
+        return ids
 
     def text(self, text: str) -> bytes:
         if len(self) > self.most:
             self.clear()
         # Only ASCII letters are lowered here; the tokenizer lowers all.
         words = TAIL.sub(rb" \1", text.encode().lower()).replace(b"\n", b" ").split(b" ")
-        new = [w for w in set(words) if w not in self]
-        if new:
-            self.learn(new)
         return b"".join(map(self.__getitem__, words))
 
 
 @cache
-def word_ids(tokenizer: str, most: int) -> WordIds:
+def word_ids(tokenizer: str, most: int, width: int) -> WordIds:
     """The words that a Python worker remembers from task to task."""
-    return WordIds(tokenizer, most)
+    return WordIds(tokenizer, most, width)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * 5
+    types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
+    arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+    return pa.record_batch(arrays, ["doc_id", "piece", "start", "length", "ids"])
 
 
 def tokenize(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, cached_words: int = 600_000
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 4096,
+    end_id: int = 1,
+    cached_words: int = 600_000,
+    id_width: int = 4,
 ) -> DataFrame:
     """Each document's token ids followed by ``end_id``, cut into pieces of at most ``capacity``.
 
     The tokenizer must drop white space, so that a text's ids are those of its
     words one after another; words met before are looked up.  Strings of
     special tokens in a text are ordinary text.  Returns ``doc_id, piece, start,
-    length, ids`` (little-endian unsigned 32-bit).  A null or empty text gives one
-    piece with the end id alone.
+    length, ids`` (little-endian unsigned integers of ``id_width`` bytes).  A null or
+    empty text gives one piece with the end id alone.
     """
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_ids(vocabulary, cached_words), np.array([end_id], "<u4").tobytes()
+        words = word_ids(vocabulary, cached_words, id_width)
+        end, size = end_id.to_bytes(id_width, "little"), id_width * capacity
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            rows, held = [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = words.text(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    cut = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(cut) // 4, cut))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
-            yield pa.record_batch(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                ["doc_id", "piece", "start", "length", "ids"],
-            )
+                for piece, at in enumerate(range(0, len(ids), size)):
+                    cut = ids[at : at + size]
+                    rows.append((doc_id.as_py(), piece, at // id_width, len(cut) // id_width, cut))
+                held += len(ids)
+                if held >= SENT:
+                    yield _batch(rows)
+                    rows, held = [], 0
+            yield _batch(rows)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 
