@@ -20,6 +20,8 @@ GEAR = (mix(np.arange(256, dtype=np.uint64) * np.uint64(BASE)) >> np.uint64(48))
 GEAR[0] = 0
 #: Boundaries closer than ``LEAST`` to the one before are passed over; ``MOST`` bytes without one are cut.
 LEAST, MEAN, MOST = 16, 40, 1024
+#: Bytes of a digest; among the chunks of 100 TB, two differing ones share it with a probability of 0.0001.
+DIGEST = 12
 
 
 def cut_points(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +80,7 @@ def chunks(docs: DataFrame) -> DataFrame:
             for ids, texts in blocks(rows):
                 text, start, stop = cut_points(texts)
                 places = zip(text.tolist(), start.tolist(), stop.tolist(), strict=True)
-                digests = [blake2b(texts[t][a:b], digest_size=16).digest() for t, a, b in places]
+                digests = [blake2b(texts[t][a:b], digest_size=DIGEST).digest() for t, a, b in places]
                 own = pa.array(ids, pa.int64()).take(pa.array(text))
                 columns = [pa.array(digests, pa.binary()), own, pa.array(start, pa.int32()), pa.array(stop, pa.int32())]
                 columns += [pa.array(n, pa.int32()) for n in reach(text, start, stop)]
@@ -140,13 +142,15 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     Takes ``doc_id`` and ``text`` and returns one row per passage: ``doc_id, start,
     stop`` in UTF-8 bytes, ``first_doc_id`` with the earliest copy of the first
     chunk, and ``n_chunks``.  Null and empty texts have none.  Rows that repeat an
-    id and a text are one document.
+    id and a text are one document.  Texts without an id are left out, since
+    nothing could name their passages.
     """
+    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     cut = chunks(docs)
     copies = (
         cut.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-        .where("first != last")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("places"))
+        .where("places > 1")
         .select("digest", "first")
     )
     again = cut.join(copies, "digest").where(F.struct("doc_id", "start") != F.col("first")).drop("digest").distinct()
