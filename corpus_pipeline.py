@@ -40,9 +40,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 4,096."""
+    """Every document's token ids (16 bits each, little-endian) with their place in sequences of 4,096."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(tokenize(docs, vocabulary).drop("ids"))
+    return pack(tokenize(docs, vocabulary, id_width=2))
 
 
 STAGES = [
