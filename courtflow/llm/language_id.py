@@ -17,9 +17,8 @@ from sentencepiece import SentencePieceProcessor
 
 from courtflow.llm.words import BASE
 
-#: What counts as part of a word in a pattern but is no letter, such as ² or ½.
-SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{SIGNS}]+")
+#: Runs of letters, and of a few signs such as ² or ½.
+LETTERS = re.compile(r"[^\W\d_]+")
 #: Longer runs of letters are scored in parts of this length, which keeps products in a double's range.
 LONGEST = 24
 #: Probability of a letter that the vocabulary lacks, the same for every language.
@@ -30,12 +29,15 @@ def vocabulary(path: str) -> dict[str, int]:
     """The letter pieces of a public SentencePiece model; a word's first piece starts with its mark."""
     model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return {p: i for i, p in enumerate(sorted(p for p in pieces if LETTERS.fullmatch(p.removeprefix("▁"))))}
+    return {p: i for i, p in enumerate(sorted(p for p in pieces if p.removeprefix("▁").isalpha()))}
 
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased runs of letters with the mark of a word start."""
-    found = ["▁" + w for w in LETTERS.findall((text or "").lower())]
+    found = LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, found)):
+        found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+    found = ["▁" + w for w in found]
     if any(len(w) > LONGEST for w in found):
         found = [w[i : i + LONGEST] for w in found for i in range(0, len(w), LONGEST)]
     return found

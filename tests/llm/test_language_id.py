@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from courtflow.llm.language_id import Segmentations, expected_counts, fit_languages, language
+from courtflow.llm.language_id import Segmentations, expected_counts, fit_languages, language, words_of
 from courtflow.llm.queries import document_languages, table
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -47,3 +47,8 @@ def test_odd_rows(spark):
     assert [(r.doc_id, r.l.lang) for r in found if r.doc_id in (1, 2, 3, 4, 5)] == [(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "en"), (2, "de")]
     none = docs.select(language(docs, fit_languages(docs.limit(0), PIECES)).alias("l")).collect()
     assert {(r.l.lang, r.l.score) for r in none} == {("und", 0.0)}
+
+
+def test_signs_are_no_letters():
+    assert [words_of(t) for t in ("5² = 25", "½ + ¼", "①", None, "")] == [[]] * 5
+    assert words_of("x² is xy, Été") == ["▁x", "▁is", "▁xy", "▁été"]
