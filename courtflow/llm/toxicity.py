@@ -5,65 +5,69 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from math import log
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 
 
-@dataclass
+def spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start up to its stop, and for each place the number of its span."""
+    length = stop - start
+    number = np.repeat(np.arange(len(length)), length)
+    return np.arange(len(number)) + (start - np.cumsum(length) + length)[number], number
+
+
 class BlockMaxIndex:
     """Inverted index of unit vectors that knows each term's largest weight per block of vectors.
 
-    ``owner``, ``term`` and ``weight`` are the vectors' entries, ordered by term and
-    then by owner.
+    ``owner``, ``term`` and ``weight`` are the vectors' entries, with terms from 0
+    to ``terms - 1``.  Vectors that stand together should be alike, so that few
+    blocks can hold the nearest ones.
     """
 
-    owner: np.ndarray
-    term: np.ndarray
-    weight: np.ndarray
-    block_size: int = 64
-    terms: dict[int, tuple[slice, slice]] = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.block = self.owner // self.block_size
-        self.blocks = int(self.block.max(initial=-1)) + 1
-        new = np.flatnonzero(np.diff(self.term * (self.blocks + 1) + self.block, prepend=-1))
-        self.max_block, self.max_weight = self.block[new], np.maximum.reduceat(self.weight, new) if len(new) else new
-        terms, at = np.unique(self.term, return_index=True)
-        ends = np.append(at, len(self.term))[1:]
-        tops, top_ends = np.searchsorted(new, at), np.searchsorted(new, ends)
-        rows = zip(terms.tolist(), at, ends, tops, top_ends, strict=True)
-        self.terms = {t: (slice(a, b), slice(c, d)) for t, a, b, c, d in rows}
-
-    def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` vectors of largest cosine above 0 with the unit vector ``query``, and the cosines.
-
-        Blocks are read in the order of the most that they can hold, until no
-        other block can reach the ``k``-th best.  Equal cosines go by number.
+    def __init__(self, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, block_size: int = 64) -> None:
+        order = np.lexsort((owner, term))
+        self.owner, self.weight, term = owner[order], weight[order], term[order]
+        self.vectors = int(owner.max(initial=-1)) + 1
+        block = self.owner // block_size
+        # A run is the entries of one term in one block.
+        new = np.ones(len(term), bool)
+        new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+        self.start = np.flatnonzero(new)
+        self.stop = np.append(self.start[1:], len(term))
+        self.block = block[self.start]
+        self.most = np.maximum.reduceat(self.weight, self.start) if len(term) else self.weight
+        self.runs = np.searchsorted(term[self.start], np.arange(terms + 1))
+        self.blocks = -(-self.vectors // block_size)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` vectors of largest cosine above 0 with a unit vector, and the cosines.
+
+        The blocks that can hold the most are read first.  Of the others, only those
+        are read that can reach the ``k``-th best so far.  Equal cosines go by number.
         """
-        known = [(*self.terms[t], w) for t, w in query.items() if t in self.terms]
-        most = np.zeros(self.blocks)
-        for _, tops, w in known:
-            most[self.max_block[tops]] += w * self.max_weight[tops]
-        order = np.argsort(-most, kind="stable")
-        order = order[most[order] > 0]
-        scores, least, at, step = np.zeros(self.blocks * self.block_size), 0.0, 0, 4
-        while at < len(order) and most[order[at]] >= least - 1e-9:
-            chosen = np.zeros(self.blocks, bool)
-            chosen[order[at : at + step]] = True
-            for own, _, w in known:
-                mine = chosen[self.block[own]]
-                scores[self.owner[own][mine]] += w * self.weight[own][mine]
-            at, step = at + step, 2 * step
-            if np.count_nonzero(scores) >= k:
-                least = np.partition(scores, -k)[-k]
+        run, number = spans(self.runs[terms], self.runs[terms + 1])
+        weight, block = weights[number], self.block[run]
+        bound = np.bincount(block, weight * self.most[run], self.blocks)
+        scores = np.zeros(self.vectors)
+
+        def read(chosen: np.ndarray) -> None:
+            mine = chosen[block]
+            entry, of = spans(self.start[run[mine]], self.stop[run[mine]])
+            scores[:] += np.bincount(self.owner[entry], weight[mine][of] * self.weight[entry], self.vectors)
+
+        first = np.zeros(self.blocks, bool)
+        first[np.argsort(-bound, kind="stable")[:2]] = True
+        read(first)
+        least = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+        read(~first & (bound > 0) & (bound >= least - 1e-9))
         best = np.lexsort((np.arange(len(scores)), -scores.round(9)))[:k]
         best = best[scores[best] > 0]
         return best, scores[best]
@@ -71,12 +75,13 @@ class BlockMaxIndex:
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples as TF-IDF vectors over the terms that mark toxic ones."""
+    """Labelled examples as TF-IDF vectors."""
 
     ids: np.ndarray
     toxic: np.ndarray
     share: np.ndarray  # how many labelled documents an example stands for
-    idf: dict[str, tuple[int, float]]
+    terms: dict[str, int]
+    idf: np.ndarray
     index: BlockMaxIndex
     base: float
     neighbours: int
@@ -84,33 +89,31 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The chance that ``text`` is toxic, and the ids of the toxic examples nearest to it."""
-        known = self.idf
-        counts = Counter(w for w in WORD.findall((text or "").lower()) if w in known)
-        if not counts:
+        counts = Counter(WORD.findall((text or "").lower()))
+        found = [(self.terms[w], n) for w, n in counts.items() if w in self.terms]
+        if not found:
             return self.base, []
-        vector = {known[w][0]: (1 + log(n)) * known[w][1] for w, n in counts.items()}
-        norm = sum(x * x for x in vector.values()) ** 0.5
-        near, cosine = self.index.nearest({t: x / norm for t, x in vector.items()}, self.neighbours)
-        votes = cosine * self.share[near]
-        prior = self.prior * self.share.min(initial=1)
-        score = (votes[self.toxic[near]].sum() + prior * self.base) / (votes.sum() + prior)
+        terms, times = np.array(found).T
+        vector = (1 + np.log(times)) * self.idf[terms]
+        near, cosine = self.index.nearest(terms, vector / np.sqrt(vector @ vector), self.neighbours)
+        votes = self.share[near] * cosine / (1.001 - np.minimum(cosine, 1))
+        score = (votes[self.toxic[near]].sum() + self.prior * self.base) / (votes.sum() + self.prior)
         return float(score), self.ids[near[self.toxic[near]][:3]].tolist()
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            counts = Counter(WORD.findall((text.as_py() or "").lower()))
-            columns = [doc_id.as_py()] * len(counts), list(counts), list(counts.values())
-            types = pa.int64(), pa.string(), pa.int64()
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "term", "n"])
+        counts = [Counter(WORD.findall((text.as_py() or "").lower())) for text in batch["text"]]
+        terms = pa.array([list(c) for c in counts], pa.list_(pa.string()))
+        times = pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))
+        yield pa.record_batch([batch["doc_id"], batch["toxic"], terms, times], ["doc_id", "toxic", "terms", "times"])
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    examples: int = 5000,
-    most_terms: int = 20_000,
+    examples: int = 2000,
+    marker_weight: float = 10.0,
     neighbours: int = 31,
     prior: float = 1.0,
 ) -> ToxicityModel:
@@ -118,55 +121,50 @@ def fit_toxicity(
 
     Takes ``doc_id, text`` and ``doc_id, toxic`` (0 or 1; rows with nulls are left
     out).  At most ``examples`` documents of either label are used, those with the
-    smallest hashes of their ids; votes are weighted back to the labels' true
-    shares.  The vector space is that of the terms significantly more frequent in
-    toxic examples, ``most_terms`` at most.  Without toxic examples every text
-    scores the base rate, 0.
+    smallest hashes of their ids; of rows that repeat an id, the smallest text.
+    Votes are weighted back to the labels' true shares.  All terms of the examples
+    count, and those significantly more frequent in toxic ones weigh
+    ``marker_weight`` times as much.  Without toxic examples every text scores 0.
     """
-    docs = docs.select("doc_id", "text")
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     picked = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples) for y in (0, 1)]
-    chosen = picked[0].union(picked[1]).withColumnRenamed("doc_id", "chosen").toPandas()
-    ids = docs.sparkSession.createDataFrame(chosen, "chosen long, toxic long").select("chosen")
     # The list holds at most two times ``examples`` ids.
-    texts = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("chosen"), "left_semi")
-    rows = texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(_terms, "doc_id long, term string, n long")
-    marked = set(chosen.loc[chosen.toxic == 1, "chosen"])
-    n1, n0 = max(1, len(marked)), max(1, len(chosen) - len(marked))
-    flagged = rows.join(F.broadcast(docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic long")), "doc_id")
-    share1, share0 = F.col("a") / n1, F.col("b") / n0
-    pooled = (F.col("a") + F.col("b")) / (n0 + n1)
-    terms = (
-        flagged.groupBy("term")
-        .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
-        .where((F.col("a") >= 2) & (share1 > 4 * share0))
-        .withColumn("z", (share1 - share0) / F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1) + 1e-12))
-        .where("z >= 2")
-        .orderBy(F.desc("z"), "term")
-        .limit(most_terms)
-    )
-    entries = flagged.join(terms.select("term", (F.col("a") + F.col("b")).alias("df")), "term").toPandas()
-
-    names = {t: i for i, t in enumerate(sorted(set(entries.term)))}
-    places = {d: i for i, d in enumerate(chosen.chosen)}
-    idf = np.log(1 + (n0 + n1) / entries.df.to_numpy(float))
-    weight = (1 + np.log(entries.n.to_numpy(float))) * idf
-    owner = entries.doc_id.map(places).to_numpy(np.int64)
-    term = entries.term.map(names).to_numpy(np.int64)
-    weight /= np.sqrt(np.bincount(owner, weight**2, len(places)))[owner]
-    order = np.lexsort((owner, term))
-    toxic = chosen.toxic.to_numpy() == 1
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    texts = texts.groupBy(F.col("doc_id").cast("long"), F.col("toxic").cast("long")).agg(F.min("text").alias("text"))
+    schema = "doc_id long, toxic long, terms array<string>, times array<long>"
+    known = texts.toDF("doc_id", "toxic", "text").mapInArrow(_terms, schema).toArrow().sort_by("doc_id").combine_chunks()
+
+    ids, toxic = known["doc_id"].to_numpy(), known["toxic"].to_numpy() == 1
+    coded = pc.list_flatten(known["terms"]).combine_chunks().dictionary_encode()
+    term, times = coded.indices.to_numpy().astype(np.int64), pc.list_flatten(known["times"]).to_numpy()
+    owner = pc.list_parent_indices(known["terms"]).to_numpy().astype(np.int64)
+    size = len(coded.dictionary)
+
+    # Texts of one language and kind mostly share their most frequent word.
+    head = np.full(len(ids), size)
+    order = np.lexsort((term, times, owner))
+    head[owner[order]] = term[order]
+    place = np.lexsort((ids, head))
+    ids, toxic, owner = ids[place], toxic[place], np.argsort(place)[owner]
+
+    n1, n0 = max(1, toxic.sum()), max(1, (~toxic).sum())
+    with_toxic, all_texts = np.bincount(term, toxic[owner], size), np.bincount(term, minlength=size)
+    share1, share0, pooled = with_toxic / n1, (all_texts - with_toxic) / n0, all_texts / (n0 + n1)
+    z = (share1 - share0) / np.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1) + 1e-12)
+    marker = (with_toxic >= 2) & (share1 > 4 * share0) & (z >= 2)
+    idf = np.log(1 + (n0 + n1) / np.maximum(1, all_texts)) * np.where(marker, marker_weight, 1)
+    weight = (1 + np.log(times)) * idf[term]
+    weight /= np.sqrt(np.bincount(owner, weight**2, len(ids)))[owner]
     share = np.where(toxic, totals.get(1, 0) / n1, totals.get(0, 0) / n0)
-    silent = np.ones(len(places), bool)
-    silent[owner] = False
     return ToxicityModel(
-        chosen.chosen.to_numpy(np.int64),
+        ids,
         toxic,
-        share,
-        {t: (names[t], w) for t, w in zip(entries.term, idf, strict=True)},
-        BlockMaxIndex(owner[order], term[order], weight[order]),
-        float(share[silent & toxic].sum() / max(1.0, share[silent].sum())),
+        share / share.min(initial=np.inf),
+        {t: i for i, t in enumerate(coded.dictionary.to_pylist())},
+        idf,
+        BlockMaxIndex(owner, term, weight, size),
+        totals.get(1, 0) / max(1, sum(totals.values())),
         neighbours,
         prior,
     )
@@ -178,7 +176,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Colum
     ``score`` is the distance-weighted share of toxic examples among the nearest
     ones by exact TF-IDF cosine, from 0 to 1; ``evidence`` has the ids of up to
     three of them.  Null texts and texts without a known term get the toxic share
-    of such examples.
+    of all labelled documents.
     """
     # The size of the model is bounded by the limits of fit_toxicity.
     shared = docs.sparkSession.sparkContext.broadcast(model)

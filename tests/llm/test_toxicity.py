@@ -15,11 +15,11 @@ def test_neighbours_equal_all_cosines():
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors /= np.where(norms, norms, 1)
     term, owner = np.nonzero(vectors.T)
-    index = BlockMaxIndex(owner, term, vectors[owner, term], block_size=16)
+    index = BlockMaxIndex(owner, term, vectors[owner, term], terms=40, block_size=16)
     for query in vectors[:80]:
         cosines = vectors @ query
         best = np.lexsort((np.arange(900), -cosines.round(9)))[:12]
-        found, scores = index.nearest({int(t): query[t] for t in np.flatnonzero(query)}, 12)
+        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], 12)
         best = best[cosines[best] > 0]
         assert found.tolist() == best.tolist() and np.allclose(scores, cosines[best])
 
@@ -34,6 +34,16 @@ def test_held_out_labels(spark, data_root):
     assert scores.count() == table(spark, folder, "documents").count()
 
 
+def test_copy_of_toxic_example_without_marked_words(spark):
+    draw = random.Random(4)
+    texts = [" ".join("".join(draw.choices("abcdef", k=3)) for _ in range(40)) for _ in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 50 == 7)) for i in range(300)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_toxicity(docs, labels)
+    assert [i for i, text in enumerate(texts) if model.score(text)[0] >= 0.5] == list(range(7, 300, 50))
+    assert model.score(texts[57])[1][0] == 57
+
+
 def test_odd_rows(spark):
     draw = random.Random(8)
     words = lambda: " ".join("".join(draw.choices("abcd", k=3)) for _ in range(30))
