@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -29,13 +30,20 @@ class BlockMaxIndex:
 
     ``owner``, ``term`` and ``weight`` are the vectors' entries, with terms from 0
     to ``terms - 1``.  Vectors that stand together should be alike, so that few
-    blocks can hold the nearest ones.
+    blocks can hold the nearest ones.  Terms that many vectors share have a row
+    with all of their weights instead of a list, as nearly every block has them.
     """
 
     def __init__(self, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, block_size: int = 64) -> None:
+        self.vectors, self.block_size = int(owner.max(initial=-1)) + 1, block_size
+        frequent = np.bincount(term, minlength=terms) * 10 > self.vectors
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.rows = np.zeros((frequent.sum(), self.vectors))
+        listed = ~frequent[term]
+        self.rows[self.row[term[~listed]], owner[~listed]] = weight[~listed]
+        owner, term, weight = owner[listed], term[listed], weight[listed]
         order = np.lexsort((owner, term))
         self.owner, self.weight, term = owner[order], weight[order], term[order]
-        self.vectors = int(owner.max(initial=-1)) + 1
         block = self.owner // block_size
         # A run is the entries of one term in one block.
         new = np.ones(len(term), bool)
@@ -53,23 +61,33 @@ class BlockMaxIndex:
         The blocks that can hold the most are read first.  Of the others, only those
         are read that can reach the ``k``-th best so far.  Equal cosines go by number.
         """
+        if not self.vectors:
+            return np.empty(0, np.int64), np.empty(0)
+        row = self.row[terms]
+        shared = row >= 0
+        # Unlike a matrix product this stays in one thread, as the tasks share the cores already.
+        scores = np.einsum("t,tv->v", weights[shared], self.rows[row[shared]])
+        terms, weights = terms[~shared], weights[~shared]
         run, number = spans(self.runs[terms], self.runs[terms + 1])
         weight, block = weights[number], self.block[run]
-        bound = np.bincount(block, weight * self.most[run], self.blocks)
-        scores = np.zeros(self.vectors)
+        bound = np.maximum.reduceat(scores, np.arange(0, self.vectors, self.block_size))
+        bound += np.bincount(block, weight * self.most[run], self.blocks)
 
         def read(chosen: np.ndarray) -> None:
             mine = chosen[block]
             entry, of = spans(self.start[run[mine]], self.stop[run[mine]])
             scores[:] += np.bincount(self.owner[entry], weight[mine][of] * self.weight[entry], self.vectors)
 
+        def reached() -> float:
+            return np.partition(scores, -k)[-k] - 1e-8 if self.vectors > k else 0.0
+
         first = np.zeros(self.blocks, bool)
         first[np.argsort(-bound, kind="stable")[:2]] = True
         read(first)
-        least = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
-        read(~first & (bound > 0) & (bound >= least - 1e-9))
-        best = np.lexsort((np.arange(len(scores)), -scores.round(9)))[:k]
-        best = best[scores[best] > 0]
+        # Cosines that lack some terms are never too large, so the k-th best is at least this.
+        read(~first & (bound > 0) & (bound >= reached()))
+        best = np.flatnonzero((scores > 0) & (scores >= reached()))
+        best = best[np.lexsort((best, -scores[best].round(9)))[:k]]
         return best, scores[best]
 
 
@@ -87,18 +105,22 @@ class ToxicityModel:
     neighbours: int
     prior: float
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """The chance that ``text`` is toxic, and the ids of the toxic examples nearest to it."""
+    def _vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         counts = Counter(WORD.findall((text or "").lower()))
-        found = [(self.terms[w], n) for w, n in counts.items() if w in self.terms]
-        if not found:
-            return self.base, []
-        terms, times = np.array(found).T
-        vector = (1 + np.log(times)) * self.idf[terms]
-        near, cosine = self.index.nearest(terms, vector / np.sqrt(vector @ vector), self.neighbours)
-        votes = self.share[near] * cosine / (1.001 - np.minimum(cosine, 1))
-        score = (votes[self.toxic[near]].sum() + self.prior * self.base) / (votes.sum() + self.prior)
-        return float(score), self.ids[near[self.toxic[near]][:3]].tolist()
+        terms = np.fromiter(map(self.terms.get, counts, repeat(-1)), np.int64, len(counts))
+        times = np.fromiter(counts.values(), np.int64, len(counts))[terms >= 0]
+        terms = terms[terms >= 0]
+        weights = (1 + np.log(times)) * self.idf[terms]
+        return terms, weights / np.sqrt(weights @ weights) if len(terms) else weights
+
+    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text the chance that it is toxic, and the ids of the toxic examples nearest to it."""
+        for text in texts:
+            near, cosine = self.index.nearest(*self._vector(text), self.neighbours)
+            toxic = self.toxic[near]
+            votes = self.share[near] * cosine / (1.001 - np.minimum(cosine, 1))
+            score = (votes[toxic].sum() + self.prior * self.base) / (votes.sum() + self.prior)
+            yield float(score), self.ids[near[toxic][:3]].tolist()
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +205,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Colum
 
     @F.pandas_udf("struct<score: double, evidence: array<long>>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(shared.value.score, texts), columns=["score", "evidence"], index=texts.index)
+        return pd.DataFrame(shared.value.score(texts), columns=["score", "evidence"], index=texts.index)
 
     return score(docs[text])
 

@@ -11,15 +11,16 @@ from courtflow.llm.toxicity import BlockMaxIndex, drop_toxic, fit_toxicity, toxi
 def test_neighbours_equal_all_cosines():
     draw = np.random.default_rng(3)
     vectors = draw.random((900, 40)) * (draw.random((900, 40)) < 0.1)
+    vectors[:, :4] *= draw.random((900, 4)) < 0.3
     vectors[5] = vectors[700]
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors /= np.where(norms, norms, 1)
     term, owner = np.nonzero(vectors.T)
     index = BlockMaxIndex(owner, term, vectors[owner, term], terms=40, block_size=16)
     for query in vectors[:80]:
+        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], 12)
         cosines = vectors @ query
         best = np.lexsort((np.arange(900), -cosines.round(9)))[:12]
-        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], 12)
         best = best[cosines[best] > 0]
         assert found.tolist() == best.tolist() and np.allclose(scores, cosines[best])
 
@@ -40,8 +41,8 @@ def test_copy_of_toxic_example_without_marked_words(spark):
     labels = spark.createDataFrame([(i, int(i % 50 == 7)) for i in range(300)], "doc_id long, toxic int")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = fit_toxicity(docs, labels)
-    assert [i for i, text in enumerate(texts) if model.score(text)[0] >= 0.5] == list(range(7, 300, 50))
-    assert model.score(texts[57])[1][0] == 57
+    assert [i for i, (score, _) in enumerate(model.score(texts)) if score >= 0.5] == list(range(7, 300, 50))
+    assert next(model.score([texts[57]]))[1][0] == 57
 
 
 def test_odd_rows(spark):
