@@ -6,8 +6,9 @@ and its assist, a miss and its block, a turnover and its steal, a double
 foul), so rows are first split into events, then numbered, score-filled,
 attributed to a player or team and classified by ordered text rules.
 
-Scale design: the only shuffle is one hash exchange on ``game_id``.  Exact
-duplicate rows are removed on that same partitioning, the split is a
+Scale design: a first exchange on whole rows removes exact duplicates, so
+copies of a game never meet in one task, and a second one brings each game's
+rows together by ``game_id``.  From there on nothing moves: the split is a
 generator, and every ordered step (numbering, score carry, previous event) is
 a window over ``game_id`` that shares one sort.  A game holds a bounded
 number of rows, so no task ever sees an unbounded group, and the per-row text

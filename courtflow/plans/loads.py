@@ -111,7 +111,8 @@ def load_draft(feeds: Feeds, wh: Warehouse, mode: str = "append") -> DataFrame:
 
 def load_transactions(feeds: Feeds, wh: Warehouse, mode: str = "append") -> DataFrame:
     """Load movements; repeated movements hash to one id and are stored once."""
-    wh.load(one_row_per_key(tables.build_transactions(feeds.movements), "transaction_id"), "transactions", mode)
+    batch = one_row_per_key(tables.build_transactions(feeds.movements), "transaction_id")
+    wh.load(batch, "transactions", mode, check_unique=False)
     return wh.read("transactions")
 
 
@@ -125,7 +126,7 @@ def load_lineups(
     deduplicated separately: one exchange instead of two.
     """
     batch = one_row_per_key(tables.build_lineups(feeds.game_logs, start, team_id_offset, dedupe=False), "lineup_id")
-    wh.load(batch, "lineups", mode)
+    wh.load(batch, "lineups", mode, check_unique=False)
     return wh.read("lineups")
 
 

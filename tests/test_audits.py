@@ -217,3 +217,12 @@ def test_player_season_minutes(spark):
     got = {(r.season, r.game_type, r.player_id): (r.games, r.seconds, r.null_seconds)
            for r in audits.player_season_minutes(lineups, games).collect()}
     assert got == {(2019, 0, "7"): (2, 600, 1), (2019, 2, "7"): (1, 300, 0), (2019, 0, "8"): (1, 0, 0)}
+
+
+def test_playoff_coverage_counts_games_of_known_series_once(spark):
+    games = spark.createDataFrame(
+        [(2001, 2, "a", "s1"), (2001, 2, "a", "s1"), (2001, 2, "b", "s1"), (2001, 2, "c", "s9"), (2001, 0, "d", None), (2002, 2, "e", "s2")],
+        "season int, game_type int, game_id string, series_id string",
+    )
+    playoffs = spark.createDataFrame([("s1",), ("s1",), ("s2",), (None,)], "series_id string")
+    assert [tuple(r) for r in audits.playoff_coverage(games, playoffs).collect()] == [(2001, 2, 2), (2002, 2, 1)]

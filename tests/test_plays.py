@@ -132,3 +132,31 @@ def test_audit_plans_keep_their_shuffles_few(spark, sf01):
     # Games played is a plain count after merging per game: no distinct-count expansion.
     assert "Expand" not in plan
     assert plan.count("Exchange hashpartitioning(season") == 1
+
+
+def test_every_foul_key_gives_its_type(spark):
+    # Texts made up for the test, one for each key and way of writing it.
+    cases = [
+        ("Ames C.P.FOUL (P1.T1)", "Clear Path"),
+        ("Hosts Def. 3 Sec", "Defensive 3 second"),
+        ("Ames IN.FOUL (P1.T1)", "Reach-in"),
+        ("Ames L.B.FOUL (P1.T1)", "Loose Ball"),
+        ("Ames OFF.Foul (P1)", "Offensive"),
+        ("Ames P.FOUL (P1.T1)", "Personal"),
+        ("Ames S.FOUL (P1.T1)", "Shooting"),
+        ("Ames T.FOUL (P0.T1)", "Technical"),
+        ("Hosts Excess Timeout", "Technical"),
+        ("Ames AWAY.FROM.PLAY.FOUL (P1.T1)", "Away From Play"),
+        ("Ames Foul: Block (P1)", "Personal"),
+        ("Ames Foul: Charge (P1)", "Offensive"),
+        ("Ames Foul: Elbow (P1)", "Elbowing"),
+        ("Ames Foul: Flagrant (P1)", "Flagrant"),
+        ("Ames HANGING.TECH.FOUL (P0)", "Technical"),
+        ("Ames Non-Unsportsmanlike", "Unsportsmanlike"),
+        ("Ames PUNCH.FOUL (P1.T1)", "Punching"),
+        ("Ames Personal Take Foul (P1)", "Personal"),
+        ("Ames WALK.FOUL (P1)", None),
+    ]
+    texts = spark.createDataFrame([(*case, 101) for case in cases] + [("Hosts T.FOUL", "Team", H)], "t string, want string, p long")
+    found = texts.select("t", "want", plays.foul_detail(F.col("t"), F.col("p")).alias("got")).collect()
+    assert [(r.t, r.got) for r in found] == [(r.t, r.want) for r in found]

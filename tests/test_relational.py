@@ -52,3 +52,11 @@ def test_attach_series_last_row_wins_and_early_seasons_have_none(spark):
         "0040200002": (None, None),
         "0040200003": (None, None),
     }
+
+
+def test_join_on_game_renames_clashing_columns(spark):
+    plays = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")], "game_id string, season int, name string")
+    games = spark.createDataFrame([("a", 7, 0), ("b", 8, 1)], "game_id string, season int, kind int")
+    joined = relational.join_on_game(plays, games, "season", [1, 3])
+    assert joined.columns == ["game_id", "season", "name", "games_season", "kind"]
+    assert [tuple(r) for r in joined.collect()] == [("a", 1, "x", 7, 0)]

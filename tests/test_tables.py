@@ -137,3 +137,48 @@ def test_infer_series_examples(spark):
                                    standings, teams)
     g1 = sorted((r.game_id, r.series_game) for r in numbered.where(F.col("series_id") == "004000010").collect())
     assert g1 == [("g1", 1), ("g1b", 2)]
+
+
+def test_build_teams_takes_first_detail_row(spark):
+    seasons = tables.expand_team_seasons(
+        spark.createDataFrame([(11, "2000", "2001"), (12, "2000", "2000")], "team_id bigint, min_year string, max_year string"),
+        2001,
+        2020,
+    )
+    columns = "team_id, season, row_pos, team_city, team_name, team_abbreviation, team_conference, team_division"
+    details = spark.createDataFrame(
+        [
+            (11, 2001, 0, "Oak", "Owls", "OAK", "East", "North"),
+            (11, 2001, 1, "Elm", "Elks", "ELM", "West", "South"),
+            (11, 2002, 0, "Oak", "Hawks", "OAK", "East", None),
+            (12, 2001, 1, "Fir", "Foxes", "FIR", "West", "South"),
+        ],
+        columns.split(", "),
+    )
+    got = sorted(tuple(r) for r in tables.build_teams(seasons, details).collect())
+    assert got == [
+        (20010000000011, 11, "Oak Owls", "OAK", "East", "North", 2001),
+        (20020000000011, 11, "Oak Hawks", "OAK", "East", None, 2002),
+    ]
+
+
+def test_flatten_schedule_pulls_out_teams_and_broadcasters(spark):
+    side = "struct<team_id: bigint, score: int>"
+    schema = (
+        "season int, game_id string, game_status int, game_status_text string, game_date_time_utc string, "
+        "home_team_time string, arena_name string, arena_state string, "
+        f"home_team {side}, away_team {side}, broadcasters array<struct<broadcaster_display: string>>, landed_at string"
+    )
+    head = (2001, "0020000001", 3, "Final", "2001-04-01T07:30:00Z", None, "Hall", "NY")
+    rows = [
+        (*head, (1, 90), (2, 80), [("One",), ("Two",)], "a"),
+        (*head, (1, None), None, [], "b"),
+        (*head, None, (2, 80), None, "c"),
+    ]
+    got = tables.flatten_schedule(spark.createDataFrame(rows, schema))
+    assert {tuple(r)[8:] for r in got.collect()} == {
+        (1, 90, 2, 80, "One", 2, "a"),
+        (1, None, None, None, None, 0, "b"),
+        (None, None, 2, 80, None, 0, "c"),
+    }
+    assert {tuple(r)[:8] for r in got.collect()} == {head}
