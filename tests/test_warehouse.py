@@ -176,3 +176,16 @@ def test_stored_games_reads_only_the_batch_seasons(spark, sf001):
     assert {r.game_id for r in found.collect()} == loaded
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(game_season" in plan or "PartitionFilters: [game_season" in plan
+
+
+def test_player_with_two_picks_of_one_season_is_loaded_once(spark, tmp_path):
+    class Picks:
+        draft = spark.createDataFrame(
+            [(7, 1990, 2, 17, 47, 20, "North", "Draft"), (7, 1990, 1, 26, 26, 10, "South", "Draft"), (8, 1990, 1, 1, 1, 10, "East", "Draft")],
+            "person_id long, season int, round_number int, round_pick int, overall_pick int, team_id long, organization string, draft_type string",
+        )
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for _ in range(2):
+        stored = loads.load_draft(Picks, wh).orderBy("draft_id").collect()
+        assert [(r.draft_id, r.overall_pick, r.previous_team) for r in stored] == [("19910000007", 26, "South"), ("19910000008", 1, "East")]
