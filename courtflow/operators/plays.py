@@ -6,8 +6,8 @@ and its assist, a miss and its block, a turnover and its steal, a double
 foul), so rows are first split into events, then numbered, score-filled,
 attributed to a player or team and classified by ordered text rules.
 
-Scale design: a first exchange on whole rows removes exact duplicates, so
-copies of a game never meet in one task, and a second one brings each game's
+Scale design: a first exchange on short runs of a game's rows removes exact
+duplicates, so copies of a game never meet in one task, and a second one brings each game's
 rows together by ``game_id``.  From there on nothing moves: the split is a
 generator, and every ordered step (numbering, score carry, previous event) is
 a window over ``game_id`` that shares one sort.  A game holds a bounded
@@ -45,6 +45,9 @@ RAW_PLAY_COLUMNS = (
 # Team ids start here; a foul whose first player id is this large is a team foul.
 TEAM_ID_FLOOR = 1610612700
 
+# Neighbouring rows of a game that move together while copies are removed.
+RUN_ROWS = 32
+
 PLAYS_COLUMNS = (
     "play_id",
     "game_id",
@@ -64,15 +67,23 @@ def distinct_raw_plays(raw: DataFrame, by_range: bool = False) -> DataFrame:
     """Raw play rows with exact repeats counted once, clustered by game.
 
     A game landed twice, or a partial landing followed by the full one, gives
-    rows that repeat exactly.  They are removed by a distinct on whole rows,
-    whose map-side partial aggregation collapses the copies in each task before
-    anything is shuffled: a game landed thousands of times reaches its task as
-    one copy.  The exchange on ``game_id`` that follows serves every later
-    per-game window.  ``by_range`` clusters by ranges of ``game_id`` instead of
-    hashes: each task then holds a contiguous run of games, which a loader can
-    write without another exchange.
+    rows that repeat exactly.  A first exchange on the game and the place of the
+    row in it brings copies together: a game landed thousands of times is spread
+    over tasks in short runs of neighbouring rows, which compress well, and no
+    task needs memory for rows before they are moved.  Columns after the last one
+    that the parser reads only tell rows apart: they travel as one text and end
+    there.  The exchange on ``game_id`` that follows serves every later per-game
+    window.  ``by_range`` clusters by ranges of ``game_id`` instead of hashes:
+    each task then holds a contiguous run of games, which a loader can write
+    without another exchange.
     """
-    distinct = raw.dropDuplicates()
+    last = max(i for i, c in enumerate(raw.columns) if c in RAW_PLAY_COLUMNS) + 1
+    read, rest = raw.columns[:last], raw.columns[last:]
+    run = F.floor(F.col("row_pos") / RUN_ROWS).alias("_run")
+    # A given number of partitions is kept, where others are merged into tasks that need more memory.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = raw.select(*read, content_key(rest).alias("_rest"), run).repartition(parts, "game_id", "_run")
+    distinct = rows.dropDuplicates().select(*read)
     return distinct.repartitionByRange("game_id") if by_range else distinct.repartition("game_id")
 
 
@@ -95,13 +106,14 @@ def _event(h, v, n, p1, p1t, p2, p2t) -> Column:
 
 
 def content_key(columns: list[str]) -> Column:
-    """The whole raw row as one text, used to order rows that share a position.
+    """The given columns of a raw row as one text, used to order rows that share a position.
 
     Each value as text (NULL as ``\x02``), in column order, joined by
     ``\x01``.  The feed gives no order among distinct rows at the same
     position of a game; ordering them by this key (byte order) gives the same
     play numbering in any engine that can state it.  It is compared only
-    when game and position tie.
+    when game and position tie.  Columns that the parser does not read come last in
+    the feed; rows that differ only there give equal events, so their order is free.
     """
     return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0002")) for c in columns])
 

@@ -87,7 +87,7 @@ def test_sample_feed_laws(spark, sf01):
 
 def test_parser_plan_has_two_exchanges_and_no_python(spark, sf01):
     plan = plays.build_plays(Feeds(spark, sf01).plays)._jdf.queryExecution().executedPlan().toString()
-    # One removes exact copies, map-side first; the other brings games together.
+    # One removes exact copies; the other brings games together.
     assert plan.count("Exchange") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
@@ -115,13 +115,28 @@ def test_game_landed_many_times_is_deduplicated_before_the_game_shuffle(spark):
     many = spark.createDataFrame(WORKED_GAME * 60, RAW_SCHEMA)
     deduped = plays.distinct_raw_plays(many)
     plan = deduped._jdf.queryExecution().executedPlan().toString()
-    # Whole-row distinct first (copies collapse map-side), then the game exchange.
+    # Whole-row distinct first (runs of a game's rows apart), then the game exchange.
     assert plan.count("Exchange hashpartitioning") == 2
     assert sorted(deduped.collect()) == sorted(plays.distinct_raw_plays(once).collect())
     cols = list(plays.PLAYS_COLUMNS)
     assert sorted(plays.build_plays(many).select(*cols).collect()) == sorted(plays.build_plays(once).select(*cols).collect())
 
 
+def test_columns_that_only_tell_rows_apart_are_not_moved_with_the_games(spark):
+    # The second landing repeats the first but for one row's wall-clock text, so only that row counts twice.
+    once = spark.createDataFrame(WORKED_GAME, RAW_SCHEMA)
+    first = once.withColumns({"wctimestring": F.lit("8:05 PM"), "player1_name": F.lit(None).cast("string")})
+    again = first.withColumn("wctimestring", F.when(F.col("row_pos") == 3, "8:06 PM").otherwise(F.col("wctimestring")))
+    both = first.union(again)
+    assert plays.distinct_raw_plays(both).columns == once.columns
+    names = [r.event_name for r in plays.build_plays(both).orderBy("play_id").collect()]
+    expected = [r.event_name for r in plays.build_plays(once).orderBy("play_id").collect()]
+    assert names == expected[:6] + ["Offensive Rebound"] + expected[6:]
+    # No rows are held in memory before they are moved.
+    plan = plays.distinct_raw_plays(both)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
 def test_audit_plans_keep_their_shuffles_few(spark, sf01):
     raw = Feeds(spark, sf01).plays
     repeated = audits.repeated_play_rows(raw)._jdf.queryExecution().executedPlan().toString()
