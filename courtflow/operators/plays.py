@@ -72,7 +72,7 @@ def distinct_raw_plays(raw: DataFrame, by_range: bool = False) -> DataFrame:
     over tasks in short runs of neighbouring rows, which compress well, and no
     task needs memory for rows before they are moved.  Columns after the last one
     that the parser reads only tell rows apart: they travel as one text and end
-    there.  The exchange on ``game_id`` that follows serves every later per-game
+    there; ``_twin``, its hash, keeps the events of rows that differ only there together.  The exchange on ``game_id`` that follows serves every later per-game
     window.  ``by_range`` clusters by ranges of ``game_id`` instead of hashes:
     each task then holds a contiguous run of games, which a loader can write
     without another exchange.
@@ -83,7 +83,8 @@ def distinct_raw_plays(raw: DataFrame, by_range: bool = False) -> DataFrame:
     # A given number of partitions is kept, where others are merged into tasks that need more memory.
     parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = raw.select(*read, content_key(rest).alias("_rest"), run).repartition(parts, "game_id", "_run")
-    distinct = rows.dropDuplicates().select(*read)
+    twin = [F.xxhash64("_rest").alias("_twin")] if rest else []
+    distinct = rows.dropDuplicates().select(*read, *twin)
     return distinct.repartitionByRange("game_id") if by_range else distinct.repartition("game_id")
 
 
@@ -113,7 +114,7 @@ def content_key(columns: list[str]) -> Column:
     position of a game; ordering them by this key (byte order) gives the same
     play numbering in any engine that can state it.  It is compared only
     when game and position tie.  Columns that the parser does not read come last in
-    the feed; rows that differ only there give equal events, so their order is free.
+    the feed; rows that differ only there give equal events, so either may come first.
     """
     return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0002")) for c in columns])
 

@@ -126,12 +126,13 @@ def test_columns_that_only_tell_rows_apart_are_not_moved_with_the_games(spark):
     # The second landing repeats the first but for one row's wall-clock text, so only that row counts twice.
     once = spark.createDataFrame(WORKED_GAME, RAW_SCHEMA)
     first = once.withColumns({"wctimestring": F.lit("8:05 PM"), "player1_name": F.lit(None).cast("string")})
-    again = first.withColumn("wctimestring", F.when(F.col("row_pos") == 3, "8:06 PM").otherwise(F.col("wctimestring")))
+    again = first.withColumn("wctimestring", F.when(F.col("row_pos") == 1, "8:06 PM").otherwise(F.col("wctimestring")))
     both = first.union(again)
-    assert plays.distinct_raw_plays(both).columns == once.columns
+    assert plays.distinct_raw_plays(both).columns == [*once.columns, "_twin"]
     names = [r.event_name for r in plays.build_plays(both).orderBy("play_id").collect()]
     expected = [r.event_name for r in plays.build_plays(once).orderBy("play_id").collect()]
-    assert names == expected[:6] + ["Offensive Rebound"] + expected[6:]
+    # A make and its assist stay together.
+    assert names == expected[:3] + ["FG Make", "Assist"] + expected[3:]
     # No rows are held in memory before they are moved.
     plan = plays.distinct_raw_plays(both)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
