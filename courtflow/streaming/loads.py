@@ -51,7 +51,8 @@ def stream_plays(
         known = batch_games.join(wh.read("games").select("game_id"), "game_id", "left_semi").checkpoint(eager=True)
         again = wh.stored_games("plays", known).checkpoint(eager=True)
         if not again.isEmpty():
-            wh.upsert(plays_for_games(batch, again), "plays", replace_by="game_id", check_unique=False, replaced=again)
+            parsed = plays_for_games(batch, again)
+            wh.upsert(parsed, "plays", replace_by="game_id", check_unique=False, replaced=again, clustered_by_game=True)
         fresh = known.join(again, "game_id", "left_anti")
         wh.append_disjoint(plays_for_games(batch, fresh.checkpoint(eager=True)), "plays", clustered_by_game=True)
 

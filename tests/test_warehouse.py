@@ -189,3 +189,19 @@ def test_player_with_two_picks_of_one_season_is_loaded_once(spark, tmp_path):
     for _ in range(2):
         stored = loads.load_draft(Picks, wh).orderBy("draft_id").collect()
         assert [(r.draft_id, r.overall_pick, r.previous_team) for r in stored] == [("19910000007", 26, "South"), ("19910000008", 1, "East")]
+
+
+def test_replaced_games_in_ranges_are_not_moved_again(spark, monkeypatch):
+    from fixtures_plays import RAW_SCHEMA, WORKED_GAME
+
+    wh = Warehouse(spark, scratch_path(spark, "wh"))
+    full = spark.createDataFrame(WORKED_GAME, RAW_SCHEMA)
+    ids = full.select("game_id").distinct()
+    wh.append_disjoint(loads.plays_for_games(full, ids), "plays")
+    batch = loads.plays_for_games(spark.createDataFrame(WORKED_GAME[:5], RAW_SCHEMA), ids)
+    moved = []
+    range_exchange = type(full).repartitionByRange
+    monkeypatch.setattr(type(full), "repartitionByRange", lambda df, *by: moved.append(by) or range_exchange(df, *by))
+    wh.upsert(batch, "plays", replace_by="game_id", check_unique=False, replaced=ids, clustered_by_game=True)
+    assert wh.read("plays").count() == 8
+    assert moved == []
