@@ -205,3 +205,17 @@ def test_replaced_games_in_ranges_are_not_moved_again(spark, monkeypatch):
     wh.upsert(batch, "plays", replace_by="game_id", check_unique=False, replaced=ids, clustered_by_game=True)
     assert wh.read("plays").count() == 8
     assert moved == []
+
+
+def test_landing_digest_is_put_together_without_a_games_rows(spark):
+    from fixtures_plays import RAW_SCHEMA, WORKED_GAME
+
+    def digest(rows):
+        return [tuple(r) for r in loads.landing_digests(spark.createDataFrame(rows, RAW_SCHEMA)).collect()]
+
+    once = digest(WORKED_GAME)
+    assert len(once) == 1
+    assert digest([*reversed(WORKED_GAME), *WORKED_GAME[:3]]) == once
+    assert digest(WORKED_GAME[1:]) != once
+    found = loads.landing_digests(spark.createDataFrame(WORKED_GAME, RAW_SCHEMA))
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
