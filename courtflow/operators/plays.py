@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtflow.functions.lookups import foul_type_map
+from courtflow.functions.lookups import foul_type_map, literal_map
 from courtflow.functions.text import first_present, present, strip_ws, text_or_null
 
 # Raw feed columns that the parser reads.
@@ -88,24 +88,6 @@ def distinct_raw_plays(raw: DataFrame, by_range: bool = False) -> DataFrame:
     return distinct.repartitionByRange("game_id") if by_range else distinct.repartition("game_id")
 
 
-_EVENT_ARRAY = (
-    "array<struct<h:string,v:string,n:string,p1_id:bigint,p1_team_id:bigint,"
-    "p2_id:bigint,p2_team_id:bigint>>"
-)
-
-
-def _event(h, v, n, p1, p1t, p2, p2t) -> Column:
-    return F.struct(
-        h.alias("h"),
-        v.alias("v"),
-        n.alias("n"),
-        p1.alias("p1_id"),
-        p1t.alias("p1_team_id"),
-        p2.alias("p2_id"),
-        p2t.alias("p2_team_id"),
-    )
-
-
 def content_key(columns: list[str]) -> Column:
     """The given columns of a raw row as one text, used to order rows that share a position.
 
@@ -143,90 +125,28 @@ def split_events(raw: DataFrame, dedupe: bool = True, by_range: bool = False) ->
     """
     src = distinct_raw_plays(raw, by_range) if dedupe else raw
     h, v, n = F.col("homedescription"), F.col("visitordescription"), F.col("neutraldescription")
-    p1, p1t = F.col("player1_id"), F.col("player1_team_id")
-    p2, p2t = F.col("player2_id"), F.col("player2_team_id")
-    p3, p3t = F.col("player3_id"), F.col("player3_team_id")
     hp, vp, np_ = present(h), present(v), present(n)
-    null_s = F.lit(None).cast("string")
-
-    row = _event(h, v, n, p1, p1t, p2, p2t)
-
-    side_text = F.when(hp, h).otherwise(v)
-    assist = _event(
-        F.when(hp, F.lit("AST")).otherwise(h),
-        F.when(hp, v).otherwise(F.lit("AST")),
-        n,
-        p2,
-        p2t,
-        p1,
-        p1t,
-    )
-    case_one = F.when(
-        F.upper(side_text).contains("AST"), F.array(row, assist)
-    ).otherwise(F.array(row))
 
     double_re = r"(?U)DOUBLE[ .](\w)"
     n_up = F.upper(n)
-    foul_text = F.concat(F.regexp_extract(n_up, double_re, 1), F.lit(".FOUL"))
-    case_two = F.when(
-        n_up.contains("DOUBLE") & n_up.rlike(double_re),
-        F.array(
-            _event(h, v, foul_text, p1, p1t, p2, p2t),
-            _event(h, v, foul_text, p2, p2t, p1, p1t),
-        ),
-    ).otherwise(F.array(row))
 
     def defends(text: Column) -> Column:
         up = F.upper(text)
         return up.contains("BLOCK") | up.contains("STEAL")
 
-    home_defends = defends(h)
-    defender_text = F.when(home_defends, h).otherwise(v)
-    has_defender = home_defends | defends(v)
-
-    def without_defender(a, b, a_team, b_team):
-        # The defender's text is dropped, so the other side's text remains.
-        return _event(
-            F.when(home_defends, null_s).otherwise(h),
-            F.when(home_defends, v).otherwise(null_s),
-            n,
-            a,
-            a_team,
-            b,
-            b_team,
-        )
-
-    def without_other(a, b, a_team, b_team):
-        return _event(
-            F.when(home_defends, h).otherwise(null_s),
-            F.when(home_defends, null_s).otherwise(v),
-            n,
-            a,
-            a_team,
-            b,
-            b_team,
-        )
-
-    case_four = (
-        F.when(
-            has_defender & defender_text.contains("BLOCK"),
-            F.array(without_defender(p1, p3, p1t, p3t), without_other(p3, p1, p3t, p1t)),
-        )
-        .when(
-            has_defender & defender_text.contains("STEAL"),
-            F.array(without_defender(p1, p2, p1t, p2t), without_other(p2, p1, p2t, p1t)),
-        )
-        .otherwise(F.array(row))
-    )
-
-    events = (
-        F.when(hp != vp, case_one)
-        .when(np_, case_two)
-        .when(~hp & ~vp, F.array().cast(_EVENT_ARRAY))
-        .otherwise(case_four)
+    # The defender's text where home and visitor texts are both present.
+    defender = F.when(defends(h), h).when(defends(v), v)
+    second = (
+        F.when(hp != vp, F.when(F.upper(F.when(hp, h).otherwise(v)).contains("AST"), "assist"))
+        .when(np_, F.when(n_up.contains("DOUBLE") & n_up.rlike(double_re), "double"))
+        .when(defender.contains("BLOCK"), "block")
+        .when(defender.contains("STEAL"), "steal")
     )
 
-    exploded = src.select(
+    # Every second event names the first event's players the other way round, so a row
+    # is repeated first and its texts and players are chosen afterwards.  Few and short
+    # expressions keep the generated methods small enough for the JVM to compile.
+    rows = src.where(hp | vp | np_).select(
         "game_id",
         "row_pos",
         content_key(src.columns).alias("row_content"),
@@ -234,18 +154,37 @@ def split_events(raw: DataFrame, dedupe: bool = True, by_range: bool = False) ->
         "pctimestring",
         "score",
         "eventmsgactiontype",
-        F.posexplode(events).alias("sub_pos", "ev"),
+        h,
+        v,
+        n,
+        *[f"player{i}_{c}" for i in (1, 2, 3) for c in ("id", "team_id")],
+        second.alias("_second"),
     )
-    return exploded.select(
+    repeated = rows.select("*", F.explode(F.when(F.col("_second").isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("sub_pos"))
+    is_first, second = F.col("sub_pos") == 0, F.col("_second")
+    foul_text = F.concat(F.regexp_extract(n_up, double_re, 1), F.lit(".FOUL"))
+    text = (
+        F.when(second.isin("block", "steal"), F.when(defends(h) == is_first, v).otherwise(h))
+        .when((second == "assist") & ~is_first, "AST")
+        .otherwise(first_present(h, v, F.when(second == "double", foul_text).otherwise(n)))
+    )
+
+    def player(column: str) -> tuple[Column, Column]:
+        one = F.col(f"player1_{column}")
+        other = F.when(second == "block", F.col(f"player3_{column}")).otherwise(F.col(f"player2_{column}"))
+        return F.when(is_first, one).otherwise(other), F.when(is_first, other).otherwise(one)
+
+    (p1, p2), (p1_team, p2_team) = player("id"), player("team_id")
+    return repeated.select(
         "game_id",
         "row_pos",
         "row_content",
         "sub_pos",
-        first_present(F.col("ev.h"), F.col("ev.v"), F.col("ev.n")).alias("text"),
-        F.col("ev.p1_id").alias("player1_id"),
-        F.col("ev.p1_team_id").alias("player1_team_id"),
-        F.col("ev.p2_id").alias("player2_id"),
-        F.col("ev.p2_team_id").alias("player2_team_id"),
+        text.alias("text"),
+        p1.alias("player1_id"),
+        p1_team.alias("player1_team_id"),
+        p2.alias("player2_id"),
+        p2_team.alias("player2_team_id"),
         "score",
         "period",
         "pctimestring",
@@ -365,22 +304,38 @@ def event_kind(text: Column) -> Column:
     )
 
 
+# Stored names of the kinds that have one name only.
+EVENT_NAMES = {
+    "assist": "Assist",
+    "turnover": "Turnover",
+    "foul": "Foul",
+    "substitution": "Substitution",
+    "timeout": "Timeout",
+    "short_timeout": "Timeout",
+    "block": "Block",
+    "steal": "Steal",
+    "violation": "Violation",
+    "period_start": "Period Start",
+    "period_end": "Period End",
+    "jump_ball": "Jump Ball",
+    "ejection": "Ejection",
+    "taunting": "Taunting",
+    "none": "",
+}
+
 _SHOT_RE = r"(\d) of (\d)"
 
 
 def shot_columns(text: Column, action_type: Column) -> dict[str, Column]:
     """Shot type, points, detail and possession for a make or a miss."""
     is_ft = text.contains("Free Throw")
-    has_count = text.rlike(_SHOT_RE)
-    first = F.regexp_extract(text, _SHOT_RE, 1)
-    second = F.regexp_extract(text, _SHOT_RE, 2)
+    count = F.regexp_extract(text, _SHOT_RE, 0)
+    first, second = F.substring(count, 1, 1), F.substring(count, 6, 1)
     return {
         "shot_type": F.when(is_ft, F.lit("FT")).otherwise(F.lit("FG")),
         "value": F.when(is_ft, F.lit(1)).when(text.contains("3PT"), F.lit(3)).otherwise(F.lit(2)),
-        "detail": F.when(is_ft, F.when(has_count, first).otherwise(F.lit("1"))).otherwise(
-            action_type.cast("string")
-        ),
-        "possession": F.when(is_ft, F.when(has_count & (first == second), 1).otherwise(0)).otherwise(1),
+        "detail": F.when(is_ft, F.coalesce(text_or_null(first), F.lit("1"))).otherwise(action_type.cast("string")),
+        "possession": (~is_ft | ((count != "") & (first == second))).cast("int"),
     }
 
 
@@ -405,8 +360,7 @@ def foul_detail(text: Column, p1_id: Column) -> Column:
 
 def timeout_detail(text: Column) -> Column:
     """Timeout subtype: the word after ``Timeout:``; NULL when absent."""
-    pattern = r"(?U)Timeout: *(\w+)"
-    return F.when(text.rlike(pattern), strip_ws(F.regexp_extract(text, pattern, 1)))
+    return text_or_null(F.regexp_extract(text, r"(?U)Timeout: *(\w+)", 1))
 
 
 def violation_detail(text: Column) -> Column:
@@ -415,6 +369,17 @@ def violation_detail(text: Column) -> Column:
     return F.when(text.rlike(pattern), strip_ws(F.regexp_extract(text, pattern, 1)))
 
 
+def named_detail(kind: Column, text: Column, p1_id: Column) -> Column:
+    """The detail of an event that its own text names: foul type, timeout or violation subtype."""
+    return (
+        F.when(kind == "foul", foul_detail(text, p1_id))
+        .when(kind == "timeout", timeout_detail(text))
+        .when(kind == "violation", violation_detail(text))
+        .when(kind == "short_timeout", text)
+        .when(kind == "none", "")
+    )
+
+
 def rebound_columns(p1_id: Column, p1_team: Column, prev: Column) -> dict[str, Column]:
     """Offensive or defensive, and the shooter, from the previous event."""
     rebounder_team = F.coalesce(p1_team, p1_id)
@@ -442,47 +407,28 @@ def classify_columns(seq: DataFrame) -> dict[str, Column]:
     p2_text = F.col("player2_id").cast("string")
     shot = shot_columns(t, F.col("eventmsgactiontype"))
     reb = rebound_columns(p1, p1t, F.col("prev"))
-    null_s = F.lit(None).cast("string")
 
+    is_shot = kind.isin("make", "miss")
     name = (
-        F.when(kind == "make", F.concat(shot["shot_type"], F.lit(" Make")))
-        .when(kind == "miss", F.concat(shot["shot_type"], F.lit(" Miss")))
-        .when(kind == "assist", "Assist")
+        F.when(is_shot, F.concat(shot["shot_type"], F.when(kind == "make", " Make").otherwise(" Miss")))
         .when(kind == "rebound", reb["name"])
-        .when(kind == "turnover", "Turnover")
-        .when(kind == "foul", "Foul")
-        .when(kind == "substitution", "Substitution")
-        .when(kind.isin("timeout", "short_timeout"), "Timeout")
-        .when(kind == "block", "Block")
-        .when(kind == "steal", "Steal")
-        .when(kind == "violation", "Violation")
-        .when(kind == "period_start", "Period Start")
-        .when(kind == "period_end", "Period End")
-        .when(kind == "jump_ball", "Jump Ball")
-        .when(kind == "ejection", "Ejection")
-        .when(kind == "taunting", "Taunting")
-        .otherwise("")
+        .otherwise(literal_map(EVENT_NAMES)[kind])
     )
     value = (
-        F.when(kind.isin("make", "miss"), shot["value"])
+        F.when(is_shot, shot["value"])
         .when(kind.isin("period_start", "period_end", "ejection", "taunting"), F.lit(None))
         .when(kind == "none", F.lit(0))
         .otherwise(F.lit(1))
     ).cast("smallint")
     detail = (
-        F.when(kind.isin("make", "miss"), shot["detail"])
+        F.when(is_shot, shot["detail"])
         .when(kind.isin("assist", "substitution", "block", "steal", "jump_ball"), p2_text)
         .when(kind == "rebound", reb["detail"])
         .when(kind == "turnover", F.col("eventmsgactiontype").cast("string"))
-        .when(kind == "foul", foul_detail(t, p1))
-        .when(kind == "timeout", timeout_detail(t))
-        .when(kind == "violation", violation_detail(t))
-        .when(kind == "short_timeout", t)
-        .when(kind == "none", F.lit(""))
-        .otherwise(null_s)
+        .otherwise(F.col("named_detail"))
     )
     possession = (
-        F.when(kind.isin("make", "miss"), shot["possession"])
+        F.when(is_shot, shot["possession"])
         .when(kind == "turnover", F.lit(1))
         .otherwise(F.lit(0))
     ).cast("smallint")
@@ -490,8 +436,14 @@ def classify_columns(seq: DataFrame) -> dict[str, Column]:
 
 
 def classified(events: DataFrame) -> DataFrame:
-    """Sequenced events with ``event_kind`` and the four classified columns."""
-    seq = sequence_events(events).withColumn("event_kind", event_kind(F.col("text")))
+    """Sequenced events with ``event_kind`` and the four classified columns.
+
+    What needs the event's own text only is found before the events are put in
+    order, which keeps the generated methods small enough for the JVM to compile.
+    """
+    text = F.col("text")
+    kinds = events.withColumn("event_kind", event_kind(text))
+    seq = sequence_events(kinds.withColumn("named_detail", named_detail(F.col("event_kind"), text, F.col("player1_id"))))
     cols = classify_columns(seq)
     return seq.select("*", *[c.alias(k) for k, c in cols.items()])
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from courtflow.operators import audits, plays
 from courtflow.operators.tables import build_games
+from courtflow.plans import jobs
 from courtflow.sources.feeds import Feeds
 from fixtures_plays import GAME, H, RAW_SCHEMA, V, WORKED_GAME, WORKED_PLAYS
 
@@ -176,3 +178,15 @@ def test_every_foul_key_gives_its_type(spark):
     texts = spark.createDataFrame([(*case, 101) for case in cases] + [("Hosts T.FOUL", "Team", H)], "t string, want string, p long")
     found = texts.select("t", "want", plays.foul_detail(F.col("t"), F.col("p")).alias("got")).collect()
     assert [(r.t, r.got) for r in found] == [(r.t, r.want) for r in found]
+
+
+def test_parser_is_small_enough_to_be_compiled(spark, sf001, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which takes twice as long."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        jobs.built_plays(spark, sf001).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
