@@ -191,6 +191,20 @@ def test_player_with_two_picks_of_one_season_is_loaded_once(spark, tmp_path):
         assert [(r.draft_id, r.overall_pick, r.previous_team) for r in stored] == [("19910000007", 26, "South"), ("19910000008", 1, "East")]
 
 
+def test_warehouse_load_takes_players_with_two_picks_of_one_season(spark, sf001, tmp_path):
+    class TwicePicked(Feeds):
+        """Feeds in which every player is listed with a second, later pick of the same season."""
+
+        @property
+        def draft(self):
+            picks = Feeds(spark, sf001).draft
+            return picks.unionByName(picks.withColumn("overall_pick", F.col("overall_pick") + 100))
+
+    counts = loads.load_warehouse(TwicePicked(spark, sf001), Warehouse(spark, str(tmp_path / "twice"))).collect()
+    once = loads.load_draft(Feeds(spark, sf001), Warehouse(spark, str(tmp_path / "once"))).count()
+    assert {r.table_name: r.row_count for r in counts}["draft"] == once > 0
+
+
 def test_replaced_games_in_ranges_are_not_moved_again(spark, monkeypatch):
     from fixtures_plays import RAW_SCHEMA, WORKED_GAME
 
