Result sets: find a response's columns once, not for each row

Symptom: load_json_feeds spent more CPU time on taking cells out of its responses than on parsing the plays themselves.
Evidence: The stage that reads the JSON play responses used 46 s of JVM CPU for 3.1 million rows. For every row it built a map of all cells by column name, and lower-cased all the names again to check the row's width.
Fix: Each response's column positions are looked up once, and its rows take their cells by position. The width check counts the names as they came.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2239 -> 1610 s, shuffle 4.56 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 80 -> 57 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 11286 -> 7552 s, shuffle 27.18 -> 27.18 GB, spill 0.08 -> 0.04 GB, read 10.59 -> 10.59 GB, longest task 115 -> 80 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 2145 -> 1500 s, shuffle 4.60 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 79 -> 52 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -24,8 +24,7 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField("resultSets", T.ArrayType(RESULT_SE
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _cell(cells: F.Column, field: T.StructField) -> F.Column:
-    value = cells[field.name]
+def _cell(value: F.Column, field: T.StructField) -> F.Column:
     if isinstance(field.dataType, _INTEGRAL):
         return value.try_cast("double").try_cast(field.dataType).alias(field.name)
     if isinstance(field.dataType, T.StringType):
@@ -45,19 +44,22 @@ def decode_result_sets(
     ``keep`` lists payload columns (such as a response id) to carry along.
     ``row_pos`` is the row's place in its response, or what the payload's array
     column ``positions`` gives for that place.
+
+    Where a response has each column is found once for all of its rows.
     """
     keep = list(keep or [])
     rs = F.get(F.col("resultSets"), 0)
     headers = F.transform(rs["headers"], lambda h: F.lower(h))
     rows = rs["rowSet"]
-    well_formed = (F.size(F.array_distinct(headers)) == F.size(headers)) & F.forall(
-        rows, lambda r: F.size(r) == F.size(headers)
-    )
+    width = F.size(rs["headers"])
+    well_formed = (F.size(F.array_distinct(headers)) == width) & F.forall(rows, lambda r: F.size(r) == width)
     given = [F.col(positions).alias("_positions")] if positions else []
     valid = payloads.select(*keep, headers.alias("_headers"), rows.alias("_rows"), *given).where(
         F.coalesce(well_formed, F.lit(False))
     )
     places = F.inline(F.arrays_zip("_positions", "_rows")) if positions else F.posexplode("_rows")
-    exploded = valid.select(*keep, "_headers", places.alias("row_pos", "_cells"))
-    named = exploded.select(*keep, "row_pos", F.map_from_arrays("_headers", "_cells").alias("_m"))
-    return named.select(*keep, F.col("row_pos").cast("int"), *[_cell(F.col("_m"), f) for f in schema.fields])
+    column = F.map_from_arrays("_headers", F.transform("_headers", lambda _, i: i))
+    found = valid.withColumn("_at", F.struct(*[column[f.name].alias(f.name) for f in schema.fields]))
+    exploded = found.select(*keep, "_at", places.alias("row_pos", "_cells"))
+    cells = [_cell(F.get("_cells", F.col("_at")[f.name]), f) for f in schema.fields]
+    return exploded.select(*keep, F.col("row_pos").cast("int"), *cells)

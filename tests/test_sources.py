@@ -35,6 +35,15 @@ def test_bad_responses_are_rejected(spark):
     assert got == [(3, 3)]
 
 
+def test_columns_are_found_once_per_response(spark):
+    df = _payloads(spark, [(["NAME", "OTHER"], [["a", "x"], ["a", "x"], [None, ""]]), (["PERSON_ID"], [[""], ["7.0"], [None]])])
+    decoded = decode_result_sets(df, SCHEMA, keep=["response_id"])
+    got = [tuple(r) for r in decoded.orderBy("response_id", "row_pos").collect()]
+    assert got == [(0, 0, None, "a"), (0, 1, None, "a"), (0, 2, None, None), (1, 0, None, None), (1, 1, 7, None), (1, 2, None, None)]
+    per_row, generate, per_response = decoded._jdf.queryExecution().optimizedPlan().toString().partition("Generate")
+    assert generate and "map_from_arrays" in per_response and "map_from_arrays" not in per_row
+
+
 def test_flatten_records_keeps_position_and_repeats(spark):
     rec = "struct<transaction_type:string,transaction_date:string,transaction_description:string," \
           "groupsort:string,team_id:double,player_id:double>"
