@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtflow import session
 from courtflow.operators import plays as plays_ops
 from courtflow.operators import repairs, tables
 from courtflow.operators.relational import one_row_per_key, pending_games
@@ -169,9 +170,10 @@ def reload_game_plays(feeds: Feeds, wh: Warehouse, game_ids: DataFrame) -> DataF
     """Replace the stored plays of ``game_ids`` by freshly parsed plays.
 
     All stored plays of these games go, so a game whose feed got shorter, or
-    gives no plays any more, keeps no stale ones.
+    gives no plays any more, keeps no stale ones.  The list of games is stored as a
+    table, whose size Spark knows, so a short one does not make it move all raw rows.
     """
-    ids = game_ids.select("game_id").distinct().checkpoint(eager=True)
+    ids = session.stored(game_ids.select("game_id").distinct())
     batch = plays_for_games(feeds.plays, ids)
     wh.upsert(batch, "plays", replace_by="game_id", check_unique=False, replaced=ids, clustered_by_game=True)
     return wh.read("plays")

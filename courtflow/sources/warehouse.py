@@ -216,6 +216,10 @@ class Warehouse:
         if replaced is not None:
             batch_keys = batch_keys.union(replaced.select(F.col(by).cast(rows.schema[by].dataType)))
         batch_keys = batch_keys.distinct()
+        if replace_by:
+            # Many rows share a value.  Staged, the values are found once and have a known
+            # size, so Spark moves the stored rows to match them only if they are many.
+            batch_keys = self._stage(batch_keys)
         if spec.partitioned_by_game:
             seasons = [r[0] for r in (stamped if by != "game_id" else batch_keys).select(game_season(F.col("game_id"))).distinct().collect()]
             rows = self._stored_with_partition(spec).where(F.col(GAME_SEASON).isin(seasons)).drop(GAME_SEASON)

@@ -233,3 +233,39 @@ def test_landing_digest_is_put_together_without_a_games_rows(spark):
     assert digest(WORKED_GAME[1:]) != once
     found = loads.landing_digests(spark.createDataFrame(WORKED_GAME, RAW_SCHEMA))
     assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_reload_does_not_move_plays_to_match_a_short_list_of_games(spark, sf01, monkeypatch):
+    f = Feeds(spark, sf01)
+    wh = Warehouse(spark, scratch_path(spark, "wh"))
+    wh.create("plays")
+    batches = []
+    monkeypatch.setattr(wh, "upsert", lambda batch, *args, **kw: batches.append(batch))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    # Above the size of the list, below what the plays' size suggests for it.
+    spark.conf.set(limit, "16k")
+    try:
+        loads.reload_game_plays(f, wh, f.plays.select("game_id"))
+        plan = batches[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_replacing_games_keeps_the_others_whatever_the_list_holds(spark):
+    from fixtures_plays import RAW_SCHEMA, WORKED_GAME
+
+    wh = Warehouse(spark, scratch_path(spark, "wh"))
+    one = spark.createDataFrame(WORKED_GAME, RAW_SCHEMA)
+    both = one.unionByName(one.withColumn("game_id", F.lit("0029900002")))
+    wh.append_disjoint(loads.plays_for_games(both, both), "plays")
+
+    class Shorter:
+        plays = spark.createDataFrame(WORKED_GAME[:5], RAW_SCHEMA)
+
+    listed = one.select("game_id").union(spark.createDataFrame([(None,), ("0029900003",)], "game_id string"))
+    for _ in range(2):
+        stored = loads.reload_game_plays(Shorter, wh, listed)
+        assert {r.game_id: r["count"] for r in stored.groupBy("game_id").count().collect()} == {WORKED_GAME[0][0]: 8, "0029900002": 19}
+    assert loads.reload_game_plays(Shorter, wh, listed.limit(0)).count() == 27
