@@ -178,6 +178,19 @@ def test_stored_games_reads_only_the_batch_seasons(spark, sf001):
     assert "PartitionFilters: [isnotnull(game_season" in plan or "PartitionFilters: [game_season" in plan
 
 
+def test_stored_games_joins_one_row_per_game(spark):
+    from fixtures_plays import RAW_SCHEMA, WORKED_GAME
+
+    wh = Warehouse(spark, scratch_path(spark, "wh"))
+    game = spark.createDataFrame(WORKED_GAME, RAW_SCHEMA)
+    wh.append_disjoint(loads.plays_for_games(game, game), "plays")
+    asked = game.select("game_id").union(spark.createDataFrame([(None,), ("0029900001",)], "game_id string"))
+    found = wh.stored_games("plays", asked)
+    assert [r.game_id for r in found.collect()] == [WORKED_GAME[0][0]]
+    stored_side = found._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftSemi")[2]
+    assert stored_side.count("Aggregate [game_id") == 2
+
+
 def test_player_with_two_picks_of_one_season_is_loaded_once(spark, tmp_path):
     class Picks:
         draft = spark.createDataFrame(
